@@ -1,0 +1,45 @@
+"""An exactly-once result table for streaming queries, built from Spark writes.
+
+Each micro-batch writes the rows it changed into a folder named after its
+batch id, replacing that folder if the batch runs again after a restart; the
+query's checkpoint makes Spark replay a batch with the same input and state,
+so the replayed folder holds the same rows.  The current result is, per key,
+the row of the highest batch id.  Readers therefore never see a partial
+batch counted twice, and no batch is lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+
+class UpdateLog:
+    """Rows changed per micro-batch under ``root``/batch_id=N."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def writer(self):
+        """A ``foreachBatch`` function writing each batch idempotently."""
+        root = self.root
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        return write
+
+    def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Every logged row with its ``batch_id``."""
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            return spark.read.schema(full).parquet(self.root)
+        except AnalysisException:
+            return spark.createDataFrame([], full)
+
+    def current(self, spark: SparkSession, schema: T.StructType, key) -> DataFrame:
+        """The latest logged row of every key."""
+        w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+        return (self.rows(spark, schema).withColumn("_r", F.row_number().over(w))
+                .where(F.col("_r") == 1).select(*[f.name for f in schema.fields]))
