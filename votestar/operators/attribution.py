@@ -7,7 +7,7 @@ small totals meet the candidacy and coalition extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from votestar.columns import BLANK_VOTE, CONTEST, ELECTED_CODES, NULL_VOTE
@@ -34,6 +34,18 @@ def valid_totals(totals: DataFrame, keys=CONTEST, name: str = "VOTOS_VALIDOS") -
         F.coalesce(F.sum(F.when(is_valid_number(), F.col("QTDE_VOTOS"))), F.lit(0)).cast("bigint").alias(name))
 
 
+def with_valid_totals(totals: DataFrame, keys=CONTEST, name: str = "VOTOS_VALIDOS") -> DataFrame:
+    """Per-number totals with their group's valid-vote sum alongside.
+
+    A window over the (small) per-number totals instead of a second
+    aggregation, so the vote rows behind ``totals`` are read and deduplicated
+    once even when both figures are needed.
+    """
+    w = Window.partitionBy(*keys)
+    valid = F.coalesce(F.sum(F.when(is_valid_number(), F.col("QTDE_VOTOS"))).over(w), F.lit(0))
+    return totals.withColumn(name, valid.cast("bigint"))
+
+
 def registered_numbers(candidates: DataFrame) -> DataFrame:
     """Distinct (contest, ballot number) pairs with a candidacy row."""
     return candidates.select(*CONTEST, NUM).dropna().distinct()

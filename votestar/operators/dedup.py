@@ -22,10 +22,13 @@ def latest_versions(votes: DataFrame, key=VOTE_KEY) -> DataFrame:
     then the greatest parsed count (null lowest), then the smallest row in
     binary text order over all columns, nulls first.  Input order plays no part."""
     cols = votes.columns
-    order = [stamp().desc_nulls_last(), parse_vote_count().desc_nulls_last()]
+    # Stamp and count are computed once per row in a projection, not inside
+    # every sort comparison.
+    keyed = votes.withColumn("_stamp", stamp()).withColumn("_count", parse_vote_count())
+    order = [F.col("_stamp").desc_nulls_last(), F.col("_count").desc_nulls_last()]
     order += [F.col(c).asc_nulls_first() for c in cols]
     w = Window.partitionBy(*key).orderBy(*order)
-    return (votes.withColumn("_rn", F.row_number().over(w))
+    return (keyed.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).select(*cols))
 
 

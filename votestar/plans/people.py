@@ -12,11 +12,12 @@ from votestar.operators.attribution import (
     elected_flag,
     number_totals,
     numeric_min,
-    valid_totals,
     with_person,
+    with_valid_totals,
 )
 from votestar.operators.dedup import latest_versions
 from votestar.operators.graph import connected_components
+from votestar.session import checkpoint_dir
 from votestar.sources import read_candidates, read_coalitions, read_votes
 
 TITULO = "NUM_TITULO_ELEITORAL_CANDIDATO"
@@ -52,15 +53,18 @@ def party_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candidate_vote_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of a person's first-round vote share between consecutive
     elections (four years apart) for the same office."""
+    checkpoint_dir(spark)
     first = F.col("NUM_TURNO") == "1"
     votes = latest_versions(read_votes(spark, tables_dir).where(first))
-    totals = number_totals(votes)
-    valid = valid_totals(totals).where(F.col("VOTOS_VALIDOS") > 0)
     key = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE", NUM]
-    cands = (with_person(read_candidates(spark, tables_dir)).select("_person", *key).distinct())
     contest = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE"]
-    shares = (cands.join(valid.drop("NUM_TURNO"), contest, "inner")
-              .join(totals.drop("NUM_TURNO"), key, "left")
+    # One pass over the votes: per-number totals carry their contest's valid
+    # votes; the contest list is derived from those small totals.
+    totals = with_valid_totals(number_totals(votes)).drop("NUM_TURNO").checkpoint(eager=True)
+    valid = totals.select(*contest, "VOTOS_VALIDOS").distinct().where(F.col("VOTOS_VALIDOS") > 0)
+    cands = (with_person(read_candidates(spark, tables_dir)).select("_person", *key).distinct())
+    shares = (cands.join(valid, contest, "inner")
+              .join(totals.drop("VOTOS_VALIDOS"), key, "left")
               .select("_person", "CODIGO_CARGO", "ANO_ELEICAO",
                       (F.coalesce(F.col("QTDE_VOTOS"), F.lit(0)) / F.col("VOTOS_VALIDOS")).alias("SHARE"))
               .groupBy("_person", "CODIGO_CARGO", "ANO_ELEICAO").agg(F.max("SHARE").alias("SHARE")))

@@ -16,12 +16,13 @@ from votestar import calendar
 from votestar.columns import CONTEST
 from votestar.operators.attribution import (
     NUM,
+    attribute_to_parties,
     elected_flag,
     is_valid_number,
     number_totals,
     party_totals,
     registered_numbers,
-    valid_totals,
+    with_valid_totals,
 )
 from votestar.functions import parse_vote_count
 from votestar.operators.dedup import latest_versions
@@ -107,10 +108,8 @@ def candidates_without_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def candidate_shares(votes: DataFrame, cands: DataFrame) -> DataFrame:
-    totals = number_totals(votes)
-    valid = valid_totals(totals)
+    totals = with_valid_totals(number_totals(votes))
     return (totals.join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
-            .join(valid, CONTEST, "left")
             .withColumn("SHARE", F.when(F.col("VOTOS_VALIDOS") > 0,
                                         F.col("QTDE_VOTOS") / F.col("VOTOS_VALIDOS"))))
 
@@ -121,9 +120,13 @@ def candidate_vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_shares(votes, cands).select(*CONTEST, NUM, "QTDE_VOTOS", "VOTOS_VALIDOS", "SHARE")
 
 
-def leaders(votes: DataFrame, cands: DataFrame) -> DataFrame:
-    """The registered number with most votes per contest (ties: smallest number)."""
-    reg = number_totals(votes).join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
+def leaders(votes: DataFrame, cands: DataFrame, with_valid: bool = False) -> DataFrame:
+    """The registered number with most votes per contest (ties: smallest
+    number), optionally with the contest's valid votes alongside."""
+    totals = number_totals(votes)
+    if with_valid:
+        totals = with_valid_totals(totals)
+    reg = totals.join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
     return (reg.withColumn("_rank", F.row_number().over(_by_number_desc(CONTEST)))
             .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -140,8 +143,7 @@ def runoff_required(spark: SparkSession, tables_dir: str) -> DataFrame:
     its leader has at most half of the valid votes."""
     cond = F.col("CODIGO_CARGO").isin(_offices(calendar.RUNOFF_OFFICES)) & (F.col("NUM_TURNO") == "1")
     votes, cands = _inputs(spark, tables_dir, where=cond)
-    valid = valid_totals(number_totals(votes))
-    lead = leaders(votes, cands.where(cond)).join(valid, CONTEST).where(F.col("VOTOS_VALIDOS") > 0)
+    lead = leaders(votes, cands.where(cond), with_valid=True).where(F.col("VOTOS_VALIDOS") > 0)
     share = F.col("QTDE_VOTOS") / F.col("VOTOS_VALIDOS")
     return lead.select("ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE", NUM, share.alias("LEADER_SHARE"),
                        (share <= 0.5).alias("RUNOFF"))
@@ -167,10 +169,11 @@ def party_vote_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
     election, office and round."""
     votes, cands = _inputs(spark, tables_dir)
     keys = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "UF"]
-    totals = number_totals(votes, extra=["UF"])
-    valid = valid_totals(totals, keys)
-    parties = party_totals(totals, cands, keys)
-    return (parties.join(valid, keys, "left")
+    totals = with_valid_totals(number_totals(votes, extra=["UF"]), keys)
+    parties = (attribute_to_parties(totals, cands)
+               .groupBy(*keys, "NUMERO_PARTIDO").agg(F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS"),
+                                                     F.first("VOTOS_VALIDOS").alias("VOTOS_VALIDOS")))
+    return (parties
             .select(*keys, "NUMERO_PARTIDO", "QTDE_VOTOS",
                     F.when(F.col("VOTOS_VALIDOS") > 0, F.col("QTDE_VOTOS") / F.col("VOTOS_VALIDOS")).alias("SHARE")))
 
