@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from votestar.functions import parse_vote_count, stamp, zero_pad
 from votestar.plans import loading, quality
