@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,12 @@ def lookup_keys(fact: DataFrame, dim_df: DataFrame, dim: Dimension) -> DataFrame
            .groupBy(*key).agg(F.max("ID").alias(dim.id_column)))
     if dim.id_column in fact.columns:
         fact = fact.drop(dim.id_column)
-    return fact.join(ids, on=key, how="left")
+    # Rows with a null key part can never match; they bypass the join so they
+    # don't all hash to one partition (unmatched rows can be a large share).
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    matched = fact.where(complete).join(ids, on=key, how="left")
+    bypass = fact.where(~complete).withColumn(dim.id_column, F.lit(None).cast("bigint"))
+    return matched.unionByName(bypass)
 
 
 def project_fact(fact: DataFrame, schema: StarSchema) -> DataFrame:

@@ -8,7 +8,8 @@ the low 33 bits), and the result is checkpointed so the sampled range bounds
 and positions are frozen.  Per-range row counts -- one small row per
 partition, a bound set by the partition count and not by the data -- give each
 range its offset, which is broadcast back.  IDs are exactly 1..n in the
-requested order, independent of how the input was split.
+requested order, independent of how the input was split; rows equal in
+the whole order take consecutive IDs.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ def assign_dense_ids(df: DataFrame, order: list, id_col: str = "ID") -> DataFram
     if id_col in df.columns:
         df = df.drop(id_col)
     cols = df.columns
-    ranked = (df.orderBy(*[_order(c) for c in order])
+    # The input position breaks ties last, so a large group of identical rows
+    # can still be split across several ranges instead of one task.
+    ranked = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .orderBy(*[_order(c) for c in order], F.col("_tie"))
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     ranked = ranked.select(
