@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Office codes.
 PRESIDENTE, GOVERNADOR, SENADOR = 1, 3, 5
 DEPUTADO_FEDERAL, DEPUTADO_ESTADUAL, DEPUTADO_DISTRITAL = 6, 7, 8
@@ -39,3 +44,15 @@ def election_years(office: int) -> tuple[int, ...]:
 def calendar_slices(offices=GENERAL_OFFICES + MUNICIPAL_OFFICES) -> list[tuple[str, str]]:
     """(year, office) pairs of the calendar for ``offices``, as text."""
     return [(str(y), str(o)) for o in offices for y in election_years(o)]
+
+
+def calendar_predicate(offices) -> Column:
+    """Rows whose (year, office) the election calendar allows for ``offices``.
+    An office outside the calendar is an error.  Built from IN lists, so the
+    predicate reaches the Parquet scan."""
+    by_years: dict[tuple, list[str]] = {}
+    for o in offices:
+        by_years.setdefault(election_years(o), []).append(str(int(o)))
+    parts = [F.col("CODIGO_CARGO").isin(os_) & F.col("ANO_ELEICAO").isin([str(y) for y in ys])
+             for ys, os_ in by_years.items()]
+    return reduce(lambda a, b: a | b, parts)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votestar.calendar import MART_OFFICES
+from votestar.calendar import MART_OFFICES, calendar_predicate
 from votestar.columns import BASE_VOTE_KEY, CANDIDATE_COLUMNS, VOTE_CANDIDATE_KEYS
 from votestar.functions import zero_pad
 from votestar.operators.dimensions import (
@@ -73,13 +73,10 @@ def candidate_vote_totals_df(votes: DataFrame, candidates: DataFrame) -> DataFra
         F.coalesce(F.sum("TOTAL_VOTACAO"), F.lit(0)).cast("bigint").alias("TOTAL_VOTACAO"))
 
 
-def _office_filter(offices):
-    return F.col("CODIGO_CARGO").isin([str(o) for o in offices])
-
-
 def mart_source(votes: DataFrame, candidates: DataFrame, offices=MART_OFFICES) -> DataFrame:
-    """Candidate vote totals of the mart's offices (filters reach the scans)."""
-    cond = _office_filter(offices)
+    """Candidate vote totals of the mart's offices over their calendar years
+    (the predicate is IN lists, so it reaches the Parquet scans)."""
+    cond = calendar_predicate(offices)
     return candidate_vote_totals_df(votes.where(cond), candidates.where(cond))
 
 
@@ -174,7 +171,7 @@ def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_info_ano_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidacy dimension: distinct candidate attribute tuples of the mart's
-    offices, numbered by natural key then the other columns."""
+    offices and calendar years, numbered by natural key then the other columns."""
     return extract_dimension(_source(spark, tables_dir), INFO_ANO)
 
 
@@ -323,7 +320,8 @@ def _fact_sql(source: str, where: str = "") -> str:
             + look(VOTACAO, _dim_sql(VOTACAO, source), "v") + " " + where)
 
 
-_MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8')")
+_MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8') "
+                              "AND ANO_ELEICAO IN ('1998','2002','2006','2010','2014')")
 
 # National vote totals per candidacy and round, with candidate attributes.
 CANDIDATE_VOTE_TOTALS_SQL = _totals_sql()

@@ -7,12 +7,11 @@ parsed counts up to the requested regional level.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votestar import calendar
+from votestar.calendar import calendar_predicate
 from votestar.columns import MACRO, MICRO, MESO, MUNICIPIO, MUNZONA, SECAO, UF, ZONA, BRASIL
 from votestar.operators.rollups import equals_all, votes_all_levels, votes_by_level
 from votestar.columns import LEVEL_COLUMNS, ALL_LEVEL_COLUMNS
@@ -174,18 +173,6 @@ def slice_coalitions_scan(spark: SparkSession, tables_dir: str, year="2012", off
     return slice_rows(read_coalitions(spark, tables_dir), year, office, filters, columns)
 
 
-def calendar_predicate(offices) -> Column:
-    """Rows whose (year, office) the election calendar allows for ``offices``.
-    An office outside the calendar is an error.  Built from IN lists, so the
-    predicate reaches the Parquet scan."""
-    by_years: dict[tuple, list[str]] = {}
-    for o in offices:
-        by_years.setdefault(calendar.election_years(o), []).append(str(int(o)))
-    parts = [F.col("CODIGO_CARGO").isin(os_) & F.col("ANO_ELEICAO").isin([str(y) for y in ys])
-             for ys, os_ in by_years.items()]
-    return reduce(lambda a, b: a | b, parts)
-
-
 def multi_office_votes_scan(spark: SparkSession, tables_dir: str,
                             offices=calendar.MART_OFFICES) -> DataFrame:
     """Every vote row of ``offices`` over all their calendar years, in one scan."""
