@@ -1,4 +1,4 @@
-"""The candidate mart and its source against reference SQL."""
+"""The candidate mart and its source against SQL statements of their expected results."""
 
 from __future__ import annotations
 
@@ -41,3 +41,11 @@ def test_stored_dimension_jobs(spark, sf001):
     assert_same(first, sf001, mart.DIMENSION_INCREMENTAL_MERGE_SQL)
     again = mart.dimension_incremental_merge(spark, sf001)
     assert_same(again, sf001, mart.DIMENSION_INCREMENTAL_MERGE_SQL)
+
+
+def test_star_view_and_integrity(spark, odd):
+    view = mart.candidate_mart_view(spark, odd)
+    fact = mart.fact_candidatos_build(spark, odd)
+    assert view.count() == fact.count()
+    report = mart.mart_integrity_report(spark, odd).collect()
+    assert len(report) == 7 and all(r["OK"] for r in report), report

@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 
 
 def test_parsing_edge_cases(spark):
+    # Made-up count texts for the test.
     df = spark.createDataFrame([("007",), (" 12 ",), ("",), ("#NULO#",), ("NA",), ("x",), ("1.5",),
                                 ("12.0",), ("12,0",), ("1e3",), ("-3",), (None,)], "QTDE_VOTOS string")
     got = [r[0] for r in df.select(parse_vote_count()).collect()]
@@ -16,12 +17,14 @@ def test_parsing_edge_cases(spark):
 
 
 def test_padding_edge_cases(spark):
+    # Made-up voter numbers for the test.
     df = spark.createDataFrame([("123",), ("-5",), ("1234567890123",), ("",), (None,), ("#NULO#",)], "t string")
     got = [r[0] for r in df.select(zero_pad("t")).collect()]
     assert got == ["000000000123", "-00000000005", "1234567890123", "000000000000", None, "000000#NULO#"]
 
 
 def test_stamp_rejects_impossible_times(spark):
+    # Made-up stamps for the test.
     df = spark.createDataFrame([("31/02/2010", "10:00:00"), ("01/02/2010", "24:00:00"),
                                 ("01/02/2010", "23:59:59"), (None, "10:00:00")], "DATA_GERACAO string, HORA_GERACAO string")
     got = [r[0] is not None for r in df.select(stamp()).collect()]
@@ -60,6 +63,7 @@ def test_csv_export_round_trip(spark, odd):
 
 def test_csv_tricky_values(spark, scratch_dir):
     from votestar.sources.csv import read_csv_table, write_csv
+    # Made-up values for the test, including a made-up name.
     df = spark.createDataFrame([("007", 'a"b', "x,y", "line\nbreak", "", "ÁLVARO")],
                                "a string, b string, c string, d string, e string, f string")
     write_csv(df, f"{scratch_dir}/t", compression="gzip", quote_all=True)

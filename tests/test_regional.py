@@ -1,4 +1,4 @@
-"""Regional roll-ups and slice scans against reference SQL."""
+"""Regional roll-ups and slice scans against SQL statements of their expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Election results and people reports against reference SQL, and the
+"""Election results and people reports against SQL statements of their expected results, and the
 algorithmic jobs against brute-force versions."""
 
 from __future__ import annotations

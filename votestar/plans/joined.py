@@ -44,8 +44,8 @@ def votes_with_coalitions(votes: DataFrame, coalitions: DataFrame, level: int =
 def candidates_with_coalitions(candidates: DataFrame, coalitions: DataFrame,
                                match_round: bool = False) -> DataFrame:
     """Candidacies left-joined with their party's legend rows in the same
-    contest; without ``match_round`` both rounds' rows match (as the
-    reference's join did), doubling two-round contests."""
+    contest; without ``match_round`` the coalition rows of both rounds match,
+    doubling the candidate rows of two-round contests."""
     keys = CANDIDATE_COALITION_KEYS + (["NUM_TURNO"] if match_round else [])
     return left_join_prefer_left(candidates, coalitions, keys)
 

@@ -275,7 +275,7 @@ def dimension_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# Expected results in SQL
 # --------------------------------------------------------------------------
 
 def _totals_sql(where: str = "") -> str:
@@ -344,3 +344,68 @@ DIMENSION_INCREMENTAL_MERGE_SQL = (
     f"FROM (SELECT NOME_CANDIDATO, NOME_URNA_CANDIDATO, {pad12(TITULO)} AS {TITULO} FROM candidatos "
     f"UNION SELECT NOME_CANDIDATO, NOME_URNA_CANDIDATO, {TITULO} FROM dim_candidato_salva) "
     f"WHERE {TITULO} IS NOT NULL")
+
+
+# --------------------------------------------------------------------------
+# Consuming the stored mart
+# --------------------------------------------------------------------------
+
+def star_view(store: VersionedStore) -> DataFrame:
+    """The current fact joined back to its three dimensions: one row per
+    fact row with the candidacy, person and vote-total attributes."""
+    fact = store.read(SCHEMA.fact)
+    info = store.read(INFO_ANO.name).select(
+        F.col("ID").alias(INFO_ANO.id_column), "ANO_ELEICAO", "NUM_TURNO", "SIGLA_UE", "CODIGO_CARGO",
+        "NUMERO_CANDIDATO", "SIGLA_PARTIDO", "CPF_CANDIDATO")
+    person = store.read(CANDIDATO.name).select(
+        F.col("ID").alias(CANDIDATO.id_column), "NOME_CANDIDATO", "NOME_URNA_CANDIDATO", TITULO)
+    total = store.read(VOTACAO.name).select(F.col("ID").alias(VOTACAO.id_column), "TOTAL_VOTACAO")
+    return (fact.join(info, INFO_ANO.id_column, "left")
+            .join(person, CANDIDATO.id_column, "left")
+            .join(total, VOTACAO.id_column, "left")
+            .select(*SCHEMA.fact_columns, "ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "SIGLA_UE",
+                    "NUMERO_CANDIDATO", "SIGLA_PARTIDO", "CPF_CANDIDATO", TITULO, "NOME_CANDIDATO",
+                    "NOME_URNA_CANDIDATO", "TOTAL_VOTACAO"))
+
+
+def candidate_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Denormalized view of the candidate mart for reporting tools: the fact
+    with the attributes of its dimension members (the mart is built first
+    when none is stored)."""
+    votes, cands = _mart_inputs(spark, tables_dir)
+    store = mart_store(spark, "candidate_mart", tables_dir)
+    if not store.has_current():
+        build_mart(store, votes, cands)
+    return star_view(store)
+
+
+def integrity_checks(store: VersionedStore) -> DataFrame:
+    """Invariants of the stored mart, one row per check with the number of
+    offending rows: IDs of each dimension are exactly 1..n, every non-null
+    foreign key resolves, and the fact has one row per source row."""
+    spark = store.spark
+    rows = []
+    for dim in SCHEMA.dimensions:
+        d = store.read(dim.name)
+        stats = d.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("ID").alias("k"),
+                      F.min("ID").alias("lo"), F.max("ID").alias("hi")).collect()[0]
+        dense_gap = 0 if stats["n"] == 0 else (stats["n"] - stats["k"]) + abs((stats["hi"] or 0) - stats["n"]) + \
+            abs((stats["lo"] or 1) - 1)
+        rows.append(("dense_ids", dim.name, int(dense_gap)))
+        fact = store.read(SCHEMA.fact).where(F.col(dim.id_column).isNotNull())
+        orphans = fact.join(d.select(F.col("ID").alias(dim.id_column)), dim.id_column, "left_anti").count()
+        rows.append(("foreign_keys_resolve", dim.name, int(orphans)))
+    n_fact, n_source = store.read(SCHEMA.fact).count(), store.read(SOURCE_TABLE).count()
+    rows.append(("fact_rows_equal_source_rows", SCHEMA.fact, abs(n_fact - n_source)))
+    out = spark.createDataFrame(rows, "CHECK_NAME string, TABLE_NAME string, FAILING_ROWS bigint")
+    return out.withColumn("OK", F.col("FAILING_ROWS") == 0)
+
+
+def mart_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Integrity report of the stored candidate mart (built first when none
+    is stored)."""
+    votes, cands = _mart_inputs(spark, tables_dir)
+    store = mart_store(spark, "candidate_mart", tables_dir)
+    if not store.has_current():
+        build_mart(store, votes, cands)
+    return integrity_checks(store)

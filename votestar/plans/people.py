@@ -136,7 +136,7 @@ def coalition_party_components(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# Expected results in SQL
 # --------------------------------------------------------------------------
 
 _PERSON = (f"CASE WHEN regexp_full_match({TITULO}, '[0-9]+') THEN "

@@ -76,7 +76,7 @@ def vote_extract_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("quarantine", version)
 
 
-# Reference SQL ------------------------------------------------------------
+# Expected results in SQL ---------------------------------------------------
 
 VOTE_COUNT_PARSING_SQL = f"SELECT QTDE_VOTOS, {COUNT} AS VOTOS FROM (SELECT DISTINCT QTDE_VOTOS FROM votacao_secao)"
 VOTER_NUMBER_PADDING_SQL = (f"SELECT {TITULO}, {pad12(TITULO)} AS TITULO_PADDED "

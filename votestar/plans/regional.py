@@ -24,7 +24,7 @@ def _level_sql(level: int, where: str = "") -> str:
     return f"SELECT {keys}, {VOTE_SUM} AS QTDE_VOTOS FROM votacao_secao {where} GROUP BY {keys}"
 
 
-# Reference SQL of the regional roll-ups, one statement per level.
+# Expected results of the regional roll-ups in SQL, one statement per level.
 VOTES_BY_LEVEL_SQL = {lvl: _level_sql(lvl) for lvl in LEVEL_COLUMNS}
 
 # All levels: the union of the per-level statements, with outside columns null.

@@ -257,7 +257,7 @@ def proportional_seat_allocation(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# Expected results in SQL
 # --------------------------------------------------------------------------
 
 _C = "ANO_ELEICAO, CODIGO_CARGO, NUM_TURNO, SIGLA_UE"

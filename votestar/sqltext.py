@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that accompanies the jobs.
+"""Shared fragments of the SQL statements that state the jobs' expected results.
 
 Each job that has an exact, engine-independent answer carries a DuckDB SQL
 statement beside its code (constants ending in ``_SQL``) that states the same

@@ -118,7 +118,7 @@ def streaming_extract_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def _reference_sql():
+def _expected_sql():
     from votestar.plans.quality import LATEST_EXTRACT_VERSIONS_SQL
     from votestar.sqltext import VOTE_SUM, cols
     totals = f"SELECT {cols(TOTALS_KEY)}, {VOTE_SUM} AS QTDE_VOTOS FROM votacao_secao GROUP BY {cols(TOTALS_KEY)}"
@@ -128,4 +128,4 @@ def _reference_sql():
 
 
 # Final results once every row has arrived.
-STREAMING_VOTE_TOTALS_SQL, STREAMING_COUNT_PROGRESS_SQL, STREAMING_EXTRACT_DEDUP_SQL = _reference_sql()
+STREAMING_VOTE_TOTALS_SQL, STREAMING_COUNT_PROGRESS_SQL, STREAMING_EXTRACT_DEDUP_SQL = _expected_sql()
