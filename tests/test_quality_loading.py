@@ -83,3 +83,21 @@ def test_mart_publish(spark, sf0001):
     assert got["dim_candidato"] == mart.dim_candidato_build(spark, sf0001).count()
     assert got["dim_info_ano"] == mart.dim_info_ano_build(spark, sf0001).count()
     assert got["dim_votacao"] == mart.dim_votacao_build(spark, sf0001).count()
+
+
+def test_narrow_dedup_agrees_with_full_row(spark, odd):
+    from pyspark.sql import functions as F
+    from votestar.columns import VOTE_COLUMNS, VOTE_KEY
+    from votestar.operators.dedup import latest_versions
+    from votestar.sources import read_votes
+    votes = read_votes(spark, odd)
+    # Made-up re-issues for the test: same key, stamp and count, differing in
+    # micro-region and municipality, so only the tie-break decides.
+    extra = (votes.limit(50)
+             .withColumn("CODIGO_MICRO", F.concat(F.col("CODIGO_MICRO"), F.lit("0")))
+             .withColumn("COD_MUN_TSE", F.lit("00000")))
+    votes = votes.unionByName(extra).select(*VOTE_COLUMNS)
+    full = latest_versions(votes).select(*VOTE_KEY, "COD_MUN_TSE", parse_vote_count().alias("v"))
+    narrow = latest_versions(votes, keep=["COD_MUN_TSE"]).select(
+        *VOTE_KEY, "COD_MUN_TSE", parse_vote_count().alias("v"))
+    assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0

@@ -17,19 +17,33 @@ from votestar.columns import VOTE_COLUMNS, VOTE_KEY
 from votestar.functions import parse_vote_count, stamp
 
 
-def latest_versions(votes: DataFrame, key=VOTE_KEY) -> DataFrame:
+def latest_versions(votes: DataFrame, key=VOTE_KEY, keep=None) -> DataFrame:
     """One row per vote key: the latest stamp (a missing stamp ranks lowest),
     then the greatest parsed count (null lowest), then the smallest row in
-    binary text order over all columns, nulls first.  Input order plays no part."""
+    binary text order over all columns, nulls first.  Input order plays no part.
+
+    ``keep`` narrows the result to the key, ``QTDE_VOTOS`` and the listed
+    columns, so far less data crosses the shuffle.  Kept values and the
+    parsed count are then the same as with the whole row: the order compares
+    only the columns up to the last kept one (in extract order), and rows
+    equal on that prefix, stamp and parsed count carry the same kept values
+    and parse to the same count (their count text may differ in spacing).
+    """
     cols = votes.columns
+    if keep is None:
+        ties, out = list(cols), list(cols)
+    else:
+        last = max([cols.index(c) for c in keep] + [-1])
+        ties = [c for c in cols[:last + 1] if c not in key]
+        out = list(dict.fromkeys([*key, *ties, *keep, "QTDE_VOTOS"]))
     # Stamp and count are computed once per row in a projection, not inside
     # every sort comparison.
-    keyed = votes.withColumn("_stamp", stamp()).withColumn("_count", parse_vote_count())
+    keyed = votes.select(*out, stamp().alias("_stamp"), parse_vote_count().alias("_count"))
     order = [F.col("_stamp").desc_nulls_last(), F.col("_count").desc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in cols]
+    order += [F.col(c).asc_nulls_first() for c in ties]
     w = Window.partitionBy(*key).orderBy(*order)
     return (keyed.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).select(*cols))
+            .where(F.col("_rn") == 1).select(*out))
 
 
 def exact_repeats(df: DataFrame, count_col: str = "N_COPIES") -> DataFrame:

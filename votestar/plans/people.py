@@ -55,7 +55,7 @@ def candidate_vote_swing(spark: SparkSession, tables_dir: str) -> DataFrame:
     elections (four years apart) for the same office."""
     checkpoint_dir(spark)
     first = F.col("NUM_TURNO") == "1"
-    votes = latest_versions(read_votes(spark, tables_dir).where(first))
+    votes = latest_versions(read_votes(spark, tables_dir).where(first), keep=[])
     key = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE", NUM]
     contest = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE"]
     # One pass over the votes: per-number totals carry their contest's valid

@@ -35,12 +35,14 @@ def _offices(offices) -> list[str]:
     return [str(o) for o in offices]
 
 
-def _inputs(spark: SparkSession, tables_dir: str, latest: bool = True, where=None):
+def _inputs(spark: SparkSession, tables_dir: str, latest: bool = True, where=None, keep=()):
+    """Votes (the latest version of each row, narrowed to the key, the count
+    and ``keep``, unless ``latest`` is false) and candidacies."""
     votes = read_votes(spark, tables_dir)
     if where is not None:
         votes = votes.where(where)
     if latest:
-        votes = latest_versions(votes)
+        votes = latest_versions(votes, keep=list(keep))
     return votes, read_candidates(spark, tables_dir)
 
 
@@ -151,7 +153,7 @@ def runoff_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blank and null vote rates per municipality, election, office and round."""
-    votes, _ = _inputs(spark, tables_dir)
+    votes, _ = _inputs(spark, tables_dir, keep=["COD_MUN_TSE"])
     keys = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "COD_MUN_TSE"]
     v = parse_vote_count()
     agg = votes.groupBy(*keys).agg(
@@ -205,7 +207,7 @@ def candidate_strongholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each first-round state legislative candidate, the municipality that
     gave the most votes (ties: smallest code) and its share of the total."""
     cond = F.col("CODIGO_CARGO").isin(_offices(calendar.STATE_LEGISLATIVE_OFFICES)) & (F.col("NUM_TURNO") == "1")
-    votes, cands = _inputs(spark, tables_dir, where=cond)
+    votes, cands = _inputs(spark, tables_dir, where=cond, keep=["COD_MUN_TSE"])
     per_mun = (number_totals(votes, extra=["COD_MUN_TSE"])
                .join(registered_numbers(cands.where(cond)), [*CONTEST, NUM], "left_semi"))
     cand_key = [*CONTEST, NUM]
