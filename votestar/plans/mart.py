@@ -149,12 +149,14 @@ def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: Da
     old_source = store.read(SOURCE_TABLE, version)
     source = (old_source.join(F.broadcast(new_slices), SLICE, "left_anti")
               .unionByName(new_source)).checkpoint(eager=True)
-    new_members = build_dimensions(new_source)
     dims = {
         INFO_ANO.name: merge_dimension(new_source, store.read(INFO_ANO.name, version), INFO_ANO),
         VOTACAO.name: merge_dimension(new_source, store.read(VOTACAO.name, version), VOTACAO),
+        # Canonical names are column-wise maxima, so canonicalizing the stored
+        # canonical members together with the new rows equals canonicalizing
+        # everything from scratch.
         CANDIDATO.name: canonical_candidates(
-            new_members[CANDIDATO.name].select(*CANDIDATO.columns)
+            new_source.select(*CANDIDATO.columns)
             .unionByName(store.read(CANDIDATO.name, version).select(*CANDIDATO.columns))),
     }
     return _write_mart(store, source, dims)
