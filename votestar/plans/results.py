@@ -26,6 +26,7 @@ from votestar.operators.attribution import (
 )
 from votestar.functions import parse_vote_count
 from votestar.operators.dedup import latest_versions
+from votestar.session import checkpoint_dir
 from votestar.sources import read_candidates, read_coalitions, read_votes
 from votestar.sqltext import COUNT as _COUNT
 from votestar.plans.quality import LATEST_EXTRACT_VERSIONS_SQL
@@ -251,7 +252,9 @@ def proportional_seat_allocation(spark: SparkSession, tables_dir: str) -> DataFr
     prop = F.col("CODIGO_CARGO").isin(_offices(calendar.PROPORTIONAL_OFFICES))
     votes, cands = _inputs(spark, tables_dir, where=prop & (F.col("NUM_TURNO") == "1"))
     contest = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE"]
-    pv = party_totals(number_totals(votes), cands.where(prop), contest)
+    # Party totals are read twice (quotients and the final list): materialise once.
+    checkpoint_dir(spark)
+    pv = party_totals(number_totals(votes), cands.where(prop), contest).checkpoint(eager=True)
     seats = (cands.where(prop & elected_flag()).select(*contest, NUM).dropna().distinct()
              .groupBy(*contest).agg(F.count(F.lit(1)).alias("_seats")))
     return dhondt(pv, seats, contest)
