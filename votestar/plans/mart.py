@@ -229,8 +229,9 @@ def fact_append_batch(spark: SparkSession, tables_dir: str, year: str = "2010",
     votes, cands = _mart_inputs(spark, tables_dir)
     if not store.has_current():
         build_mart(store, votes, cands)
-    dims = {d.name: store.read(d.name) for d in SCHEMA.dimensions}
-    source = store.read(SOURCE_TABLE).where(
+    v = store.current_version(SCHEMA.fact)
+    dims = {d.name: store.read(d.name, v) for d in SCHEMA.dimensions}
+    source = store.read(SOURCE_TABLE, v).where(
         (F.col("ANO_ELEICAO") == str(year)) & (F.col("CODIGO_CARGO") == str(office)))
     batch = build_fact(source, dims, SCHEMA).checkpoint(eager=True)
     batch.write.mode("append").parquet(f"{store.root}/appended/{SCHEMA.fact}")
@@ -354,14 +355,16 @@ DIMENSION_INCREMENTAL_MERGE_SQL = (
 
 def star_view(store: VersionedStore) -> DataFrame:
     """The current fact joined back to its three dimensions: one row per
-    fact row with the candidacy, person and vote-total attributes."""
-    fact = store.read(SCHEMA.fact)
-    info = store.read(INFO_ANO.name).select(
+    fact row with the candidacy, person and vote-total attributes.  All four
+    tables are read from one committed version."""
+    v = store.current_version(SCHEMA.fact)
+    fact = store.read(SCHEMA.fact, v)
+    info = store.read(INFO_ANO.name, v).select(
         F.col("ID").alias(INFO_ANO.id_column), "ANO_ELEICAO", "NUM_TURNO", "SIGLA_UE", "CODIGO_CARGO",
         "NUMERO_CANDIDATO", "SIGLA_PARTIDO", "CPF_CANDIDATO")
-    person = store.read(CANDIDATO.name).select(
+    person = store.read(CANDIDATO.name, v).select(
         F.col("ID").alias(CANDIDATO.id_column), "NOME_CANDIDATO", "NOME_URNA_CANDIDATO", TITULO)
-    total = store.read(VOTACAO.name).select(F.col("ID").alias(VOTACAO.id_column), "TOTAL_VOTACAO")
+    total = store.read(VOTACAO.name, v).select(F.col("ID").alias(VOTACAO.id_column), "TOTAL_VOTACAO")
     return (fact.join(info, INFO_ANO.id_column, "left")
             .join(person, CANDIDATO.id_column, "left")
             .join(total, VOTACAO.id_column, "left")
@@ -386,18 +389,19 @@ def integrity_checks(store: VersionedStore) -> DataFrame:
     offending rows: IDs of each dimension are exactly 1..n, every non-null
     foreign key resolves, and the fact has one row per source row."""
     spark = store.spark
+    v = store.current_version(SCHEMA.fact)
     rows = []
     for dim in SCHEMA.dimensions:
-        d = store.read(dim.name)
+        d = store.read(dim.name, v)
         stats = d.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("ID").alias("k"),
                       F.min("ID").alias("lo"), F.max("ID").alias("hi")).collect()[0]
         dense_gap = 0 if stats["n"] == 0 else (stats["n"] - stats["k"]) + abs((stats["hi"] or 0) - stats["n"]) + \
             abs((stats["lo"] or 1) - 1)
         rows.append(("dense_ids", dim.name, int(dense_gap)))
-        fact = store.read(SCHEMA.fact).where(F.col(dim.id_column).isNotNull())
+        fact = store.read(SCHEMA.fact, v).where(F.col(dim.id_column).isNotNull())
         orphans = fact.join(d.select(F.col("ID").alias(dim.id_column)), dim.id_column, "left_anti").count()
         rows.append(("foreign_keys_resolve", dim.name, int(orphans)))
-    n_fact, n_source = store.read(SCHEMA.fact).count(), store.read(SOURCE_TABLE).count()
+    n_fact, n_source = store.read(SCHEMA.fact, v).count(), store.read(SOURCE_TABLE, v).count()
     rows.append(("fact_rows_equal_source_rows", SCHEMA.fact, abs(n_fact - n_source)))
     out = spark.createDataFrame(rows, "CHECK_NAME string, TABLE_NAME string, FAILING_ROWS bigint")
     return out.withColumn("OK", F.col("FAILING_ROWS") == 0)

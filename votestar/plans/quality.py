@@ -37,6 +37,28 @@ def numeric_columns(df: DataFrame) -> DataFrame:
     return flags.unpivot([], df.columns, "COLUMN_NAME", "IS_NUMERIC")
 
 
+def to_numbers_if_all_parse(df: DataFrame, columns=None) -> DataFrame:
+    """Cast each of ``columns`` (default: all) to a number when every non-null
+    value reads as one -- bigint when all are whole, else double -- and leave
+    the other columns as they are.  One aggregation decides for all columns
+    (its result is one row of flags, bounded by the column count)."""
+    columns = list(columns or df.columns)
+    whole = r"^[+-]?[0-9]+$"
+    flags = df.agg(*[
+        F.coalesce(F.bool_and(F.col(c).isNull() | is_numeric_text(c)), F.lit(True)).alias(f"n_{i}")
+        for i, c in enumerate(columns)], *[
+        F.coalesce(F.bool_and(F.col(c).isNull() | F.trim(F.col(c)).rlike(whole)), F.lit(True)).alias(f"w_{i}")
+        for i, c in enumerate(columns)]).collect()[0]
+    out = []
+    for c in df.columns:
+        if c in columns and flags[f"n_{columns.index(c)}"]:
+            kind = "bigint" if flags[f"w_{columns.index(c)}"] else "double"
+            out.append(F.trim(F.col(c)).try_cast(kind).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
 def numeric_column_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which candidate-extract columns could be stored as numbers."""
     return numeric_columns(read_candidates(spark, tables_dir))

@@ -57,21 +57,24 @@ class VersionedStore:
         rec = self.spark.createDataFrame([(version, list(tables))], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(self._log)
 
-    def current_version(self) -> str | None:
-        """Latest committed version, or None before the first commit."""
+    def current_version(self, table: str | None = None) -> str | None:
+        """Latest committed version (holding ``table``, when given), or None
+        before the first such commit."""
         try:
             log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+            if table is not None:
+                log = log.where(F.array_contains("tables", table))
             row = log.agg(F.max("version").alias("v")).collect()
         except AnalysisException:
             return None
         return row[0]["v"] if row else None
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
-        """Table ``name`` of ``version`` (default: the current one)."""
-        version = version or self.current_version()
+        """Table ``name`` of ``version`` (default: its current one)."""
+        version = version or self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.format(self.fmt).load(self.path(version, name))
 
-    def has_current(self) -> bool:
-        return self.current_version() is not None
+    def has_current(self, table: str | None = None) -> bool:
+        return self.current_version(table) is not None
