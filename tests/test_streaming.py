@@ -45,3 +45,15 @@ def test_registered_streams(spark, sf0001):
     assert_same(sv.streaming_vote_totals(spark, sf0001), sf0001, sv.STREAMING_VOTE_TOTALS_SQL)
     assert_same(sv.streaming_count_progress(spark, sf0001), sf0001, sv.STREAMING_COUNT_PROGRESS_SQL)
     assert_same(sv.streaming_extract_dedup(spark, sf0001), sf0001, sv.STREAMING_EXTRACT_DEDUP_SQL)
+
+
+def test_compaction_keeps_result(spark, odd, scratch_dir):
+    from votestar.streaming.update_log import UpdateLog
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    _land(odd, landing, parts=4, first=2)
+    sv.running_vote_totals(spark, landing, state_dir=state)
+    schema = sv.running_vote_totals(spark, landing, state_dir=state).schema
+    log = UpdateLog(f"{state}/result")
+    assert log.compact(spark, schema, sv.TOTALS_KEY) is not None
+    _land(odd, landing, parts=4)
+    assert_same(sv.running_vote_totals(spark, landing, state_dir=state), odd, sv.STREAMING_VOTE_TOTALS_SQL)

@@ -6,6 +6,11 @@ query's checkpoint makes Spark replay a batch with the same input and state,
 so the replayed folder holds the same rows.  The current result is, per key,
 the row of the highest batch id.  Readers therefore never see a partial
 batch counted twice, and no batch is lost.
+
+``compact`` writes the current result as a snapshot folder named after the
+last batch it covers; readers start from the newest snapshot and add only
+later batches, so reads stay proportional to the result, not to the history.
+Folders are written once and never removed.
 """
 
 from __future__ import annotations
@@ -17,29 +22,67 @@ from pyspark.errors import AnalysisException
 
 
 class UpdateLog:
-    """Rows changed per micro-batch under ``root``/batch_id=N."""
+    """Rows changed per micro-batch under ``root``/batches/batch_id=N, with
+    snapshots under ``root``/snapshots/upto=N."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
+    @property
+    def _batches(self) -> str:
+        return f"{self.root}/batches"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
     def writer(self):
         """A ``foreachBatch`` function writing each batch idempotently."""
-        root = self.root
+        batches = self._batches
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+            batch.write.mode("overwrite").parquet(f"{batches}/batch_id={batch_id}")
         return write
 
-    def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """Every logged row with its ``batch_id``."""
-        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    def _read(self, spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(part, T.LongType())])
         try:
-            return spark.read.schema(full).parquet(self.root)
+            return spark.read.schema(full).parquet(path)
         except AnalysisException:
             return spark.createDataFrame([], full)
 
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Last batch id covered by the newest complete snapshot."""
+        marks = self._read(spark, f"{self.root}/snapshot_marks",
+                           T.StructType([T.StructField("covered", T.LongType())]), "upto")
+        row = marks.agg(F.max("upto")).collect()
+        return row[0][0] if row else None
+
+    def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Logged rows with their ``batch_id``: the newest snapshot (tagged
+        with the batch it covers) and every later batch."""
+        upto = self.latest_snapshot(spark)
+        batches = self._read(spark, self._batches, schema, "batch_id")
+        if upto is None:
+            return batches
+        snap = (self._read(spark, self._snapshots, schema, "upto").where(F.col("upto") == upto)
+                .withColumnRenamed("upto", "batch_id"))
+        return snap.unionByName(batches.where(F.col("batch_id") > upto))
+
     def current(self, spark: SparkSession, schema: T.StructType, key) -> DataFrame:
         """The latest logged row of every key."""
         w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
         return (self.rows(spark, schema).withColumn("_r", F.row_number().over(w))
                 .where(F.col("_r") == 1).select(*[f.name for f in schema.fields]))
+
+    def compact(self, spark: SparkSession, schema: T.StructType, key) -> int | None:
+        """Write the current result as a snapshot of every batch so far, then
+        mark it complete.  Returns the last batch id covered."""
+        last = self._read(spark, self._batches, schema, "batch_id").agg(F.max("batch_id")).collect()[0][0]
+        if last is None or last == self.latest_snapshot(spark):
+            return last
+        self.current(spark, schema, key).write.mode("overwrite").parquet(f"{self._snapshots}/upto={last}")
+        # The mark is written only after the snapshot is complete.
+        spark.createDataFrame([(last,)], "covered bigint").write.mode("overwrite").parquet(
+            f"{self.root}/snapshot_marks/upto={last}")
+        return last

@@ -33,6 +33,9 @@ def vote_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 
 
 def _run(stream: DataFrame, mode: str, state_dir: str, log: UpdateLog):
+    """Process every file available now, then stop (a scheduler re-runs the
+    job as extracts land; a long-running deployment would use a processing
+    time trigger instead)."""
     query = (stream.writeStream.outputMode(mode)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .foreachBatch(log.writer()).trigger(availableNow=True).start())
