@@ -75,6 +75,18 @@ class UpdateLog:
         return (self.rows(spark, schema).withColumn("_r", F.row_number().over(w))
                 .where(F.col("_r") == 1).select(*[f.name for f in schema.fields]))
 
+    def batches_since_snapshot(self, spark: SparkSession, schema: T.StructType) -> int:
+        upto = self.latest_snapshot(spark)
+        ids = self._read(spark, self._batches, schema, "batch_id").select("batch_id")
+        if upto is not None:
+            ids = ids.where(F.col("batch_id") > upto)
+        return ids.distinct().count()
+
+    def compact_if_needed(self, spark: SparkSession, schema: T.StructType, key, every: int = 50) -> None:
+        """Compact once ``every`` batches have accumulated since the last snapshot."""
+        if self.batches_since_snapshot(spark, schema) >= every:
+            self.compact(spark, schema, key)
+
     def compact(self, spark: SparkSession, schema: T.StructType, key) -> int | None:
         """Write the current result as a snapshot of every batch so far, then
         mark it complete.  Returns the last batch id covered."""

@@ -59,6 +59,7 @@ def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None
     _run(totals, "update", state_dir, log)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TOTALS_KEY]
                           + [T.StructField("QTDE_VOTOS", T.LongType())])
+    log.compact_if_needed(spark, schema, TOTALS_KEY)
     return log.current(spark, schema, TOTALS_KEY)
 
 
@@ -96,6 +97,7 @@ def deduplicated_extract(spark: SparkSession, source: str, state_dir: str | None
             .groupBy(*VOTE_KEY).agg(F.min(_preference(VOTE_COLUMNS)).alias("_best"))
             .select(*[F.col("_best")[c].alias(c) for c in VOTE_COLUMNS]))
     _run(best, "update", state_dir, log)
+    log.compact_if_needed(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
     return log.current(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
 
 
