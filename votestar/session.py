@@ -19,7 +19,7 @@ WAREHOUSE_CONF = "spark.votestar.warehouse.dir"
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.conf.get("spark.master", "").startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
