@@ -4,7 +4,7 @@ Votes arrive per polling section.  Every coarser regional level is a plain
 ``groupBy`` over that level's columns with a null-safe sum of the parsed
 counts; Spark aggregates partially before the shuffle, so a municipality that
 holds a large share of all rows is combined map-side and never lands whole in
-one task.  All levels at once use ``GROUPING SETS``: one scan, one shuffle.
+one task.  All levels at once use ``GROUPING SETS`` over section totals.
 """
 
 from __future__ import annotations
@@ -60,22 +60,23 @@ def votes_by_level(votes: DataFrame, level: int, state: str | None = None,
 def votes_all_levels(votes: DataFrame) -> DataFrame:
     """All nine regional levels in one result, tagged with ``NIVEL``.
 
-    One ``GROUPING SETS`` aggregation: each level's columns form a set, and
-    ``grouping_id`` tells a null inside a level (a group value of its own) from
-    a column outside it.  Columns outside a row's level are null.
+    Votes are first summed per section (the finest level, which also
+    collapses repeated rows); one ``GROUPING SETS`` aggregation then rolls
+    those sums up to every level, so the expansion into levels runs over the
+    already shuffled section totals in parallel.  ``grouping_id`` tells a
+    null inside a level (a group value of its own) from a column outside it;
+    columns outside a row's level are null.
     """
     cols = list(ALL_LEVEL_COLUMNS)
-    sets = {lvl: [F.col(c) for c in keys] for lvl, keys in LEVEL_COLUMNS.items()}
-    agg = votes.groupingSets(list(sets.values()), *cols).agg(
-        vote_sum(), F.grouping_id(*cols).alias("_gid"))
+    sections = votes.groupBy(*cols).agg(vote_sum())
+    sets = [[F.col(c) for c in keys] for keys in LEVEL_COLUMNS.values()]
+    agg = sections.groupingSets(sets, *cols).agg(
+        F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS"), F.grouping_id(*cols).alias("_gid"))
     # grouping_id sets bit (n-1-i) when column i is *not* grouped.
     n = len(cols)
-    gid_to_level = {}
+    nivel = None
     for lvl, keys in LEVEL_COLUMNS.items():
         gid = sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in keys)
-        gid_to_level[gid] = lvl
-    nivel = None
-    for gid, lvl in gid_to_level.items():
         nivel = (F.when(F.col("_gid") == gid, F.lit(lvl)) if nivel is None
                  else nivel.when(F.col("_gid") == gid, F.lit(lvl)))
     return agg.select(nivel.cast("int").alias("NIVEL"), *cols, "QTDE_VOTOS")
