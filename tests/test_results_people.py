@@ -126,3 +126,8 @@ def test_coalition_components_match_union_find(spark, odd):
         for m in ps:
             expected[(m[1], m[2])] = best[2]
     assert got == expected
+
+
+def test_added_political_and_municipal_reports(spark, odd):
+    assert_same(results.votes_by_political_level(spark, odd), odd, results.VOTES_BY_POLITICAL_LEVEL_SQL)
+    assert_same(results.leaders_by_municipality(spark, odd), odd, results.LEADERS_BY_MUNICIPALITY_SQL)

@@ -360,3 +360,49 @@ CANDIDATE_STRONGHOLDS_SQL = (
     f"sum(QTDE_VOTOS) OVER (PARTITION BY {_KN}) AS TOTAL, row_number() OVER (PARTITION BY {_KN} ORDER BY "
     f"QTDE_VOTOS DESC, COD_MUN_TSE NULLS LAST) AS r FROM {_reg_only(_tot(_LV, ', COD_MUN_TSE', _SL))}) "
     f"WHERE r = 1 AND TOTAL > 0")
+
+
+# --------------------------------------------------------------------------
+# Political levels and municipal leaders
+# --------------------------------------------------------------------------
+
+def votes_by_political_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals by candidate (1), party (2) and coalition (3) in one result:
+    ``NIVEL_POLITICO`` tags the level and ``CHAVE`` holds the ballot number,
+    party number or coalition code."""
+    parts = [
+        votes_by_candidate(spark, tables_dir).select(
+            F.lit(1).alias("NIVEL_POLITICO"), *CONTEST, F.col(NUM).alias("CHAVE"), "QTDE_VOTOS"),
+        votes_by_party(spark, tables_dir).select(
+            F.lit(2).alias("NIVEL_POLITICO"), *CONTEST, F.col("NUMERO_PARTIDO").alias("CHAVE"), "QTDE_VOTOS"),
+        votes_by_coalition(spark, tables_dir).select(
+            F.lit(3).alias("NIVEL_POLITICO"), *CONTEST, F.col("SEQUENCIAL_COLIGACAO").alias("CHAVE"), "QTDE_VOTOS"),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.withColumn("NIVEL_POLITICO", F.col("NIVEL_POLITICO").cast("int"))
+
+
+def leaders_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contest, round and municipality, the registered ballot number with
+    the most votes (ties: numerically smallest) and its share of the
+    municipality's valid votes -- the map of who carried each city."""
+    votes, cands = _inputs(spark, tables_dir, keep=["COD_MUN_TSE"])
+    place = [*CONTEST, "COD_MUN_TSE"]
+    totals = with_valid_totals(number_totals(votes, extra=["COD_MUN_TSE"]), place)
+    reg = totals.join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
+    top = reg.withColumn("_r", F.row_number().over(_by_number_desc(place))).where(F.col("_r") == 1)
+    return top.select(*place, NUM, "QTDE_VOTOS", "VOTOS_VALIDOS",
+                      F.when(F.col("VOTOS_VALIDOS") > 0, F.col("QTDE_VOTOS") / F.col("VOTOS_VALIDOS")).alias("SHARE"))
+
+
+VOTES_BY_POLITICAL_LEVEL_SQL = (
+    f"SELECT CAST(1 AS INTEGER) AS NIVEL_POLITICO, {_C}, {NUM} AS CHAVE, QTDE_VOTOS FROM ({VOTES_BY_CANDIDATE_SQL}) "
+    f"UNION ALL SELECT CAST(2 AS INTEGER), {_C}, NUMERO_PARTIDO, QTDE_VOTOS FROM ({VOTES_BY_PARTY_SQL}) "
+    f"UNION ALL SELECT CAST(3 AS INTEGER), {_C}, SEQUENCIAL_COLIGACAO, QTDE_VOTOS FROM ({VOTES_BY_COALITION_SQL})")
+_MUN = _C + ", COD_MUN_TSE"
+LEADERS_BY_MUNICIPALITY_SQL = (
+    f"SELECT {_MUN}, {NUM}, QTDE_VOTOS, VOTOS_VALIDOS, CASE WHEN VOTOS_VALIDOS > 0 THEN QTDE_VOTOS / VOTOS_VALIDOS "
+    f"END AS SHARE FROM (SELECT t.*, v.VOTOS_VALIDOS, row_number() OVER (PARTITION BY t.ANO_ELEICAO, t.CODIGO_CARGO, "
+    f"t.NUM_TURNO, t.SIGLA_UE, t.COD_MUN_TSE ORDER BY t.QTDE_VOTOS DESC, TRY_CAST(t.{NUM} AS BIGINT) ASC NULLS LAST, "
+    f"t.{NUM}) AS rk FROM {_reg_only(_tot(_LV, ', COD_MUN_TSE'))} t JOIN {_valid(_tot(_LV, ', COD_MUN_TSE'), _MUN)} v "
+    f"ON {_ON('t', 'v', _C)} AND t.COD_MUN_TSE IS NOT DISTINCT FROM v.COD_MUN_TSE) WHERE rk = 1")
