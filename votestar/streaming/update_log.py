@@ -1,71 +1,87 @@
 """An exactly-once result table for streaming queries, built from Spark writes.
 
-Each micro-batch writes the rows it changed into a folder named after its
-batch id, replacing that folder if the batch runs again after a restart; the
-query's checkpoint makes Spark replay a batch with the same input and state,
-so the replayed folder holds the same rows.  The current result is, per key,
-the row of the highest batch id.  Readers therefore never see a partial
-batch counted twice, and no batch is lost.
-
-``compact`` writes the current result as a snapshot folder named after the
-last batch it covers; readers start from the newest snapshot and add only
-later batches, so reads stay proportional to the result, not to the history.
-Folders are written once and never removed.
+Each micro-batch writes the rows it changed into a fresh attempt folder under
+its batch id, then appends a completion mark naming that attempt.  After a
+restart Spark replays an uncommitted batch with the same input and state, so
+every complete attempt of a batch holds the same rows; readers use exactly
+one complete attempt per batch (the smallest name) and ignore attempts that
+never got a mark.  The current result is, per key, the row of the highest
+batch id.  Nothing is ever overwritten or removed, no batch is lost and none
+is counted twice.
+
+``compact`` writes the current result as a snapshot covering every batch so
+far (again as a marked attempt); readers start from the newest snapshot and
+add only later batches, so reads stay proportional to the result, not to the
+history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+_MARK = T.StructType([T.StructField("id", T.LongType()), T.StructField("attempt", T.StringType())])
+
 
 class UpdateLog:
-    """Rows changed per micro-batch under ``root``/batches/batch_id=N, with
-    snapshots under ``root``/snapshots/upto=N."""
+    """Changed rows per micro-batch under ``root``/batches, snapshots under
+    ``root``/snapshots, and completion marks for both."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    @property
-    def _batches(self) -> str:
-        return f"{self.root}/batches"
+    def _path(self, kind: str) -> str:
+        return f"{self.root}/{kind}"
 
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.root}/snapshots"
+    def _mark(self, spark: SparkSession, kind: str, ident: int, attempt: str) -> None:
+        spark.createDataFrame([(ident, attempt)], _MARK).coalesce(1).write.mode("append").parquet(
+            self._path(f"{kind}_marks"))
+
+    def _chosen(self, spark: SparkSession, kind: str) -> DataFrame:
+        """One complete attempt per id: the smallest marked attempt name."""
+        try:
+            marks = spark.read.schema(_MARK).parquet(self._path(f"{kind}_marks"))
+        except AnalysisException:
+            marks = spark.createDataFrame([], _MARK)
+        return marks.groupBy("id").agg(F.min("attempt").alias("attempt"))
+
+    def _data(self, spark: SparkSession, kind: str, schema: T.StructType, part: str) -> DataFrame:
+        full = T.StructType(schema.fields + [T.StructField(part, T.LongType()),
+                                             T.StructField("attempt", T.StringType())])
+        try:
+            data = spark.read.schema(full).parquet(self._path(kind))
+        except AnalysisException:
+            data = spark.createDataFrame([], full)
+        chosen = self._chosen(spark, kind).withColumnRenamed("id", part)
+        return data.join(chosen, [part, "attempt"], "left_semi").drop("attempt")
 
     def writer(self):
-        """A ``foreachBatch`` function writing each batch idempotently."""
-        batches = self._batches
+        """A ``foreachBatch`` function writing each batch as a new attempt."""
+        log = self
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{batches}/batch_id={batch_id}")
+            attempt = uuid.uuid4().hex
+            batch.write.parquet(f"{log._path('batches')}/batch_id={batch_id}/attempt={attempt}")
+            log._mark(batch.sparkSession, "batches", batch_id, attempt)
         return write
 
-    def _read(self, spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
-        full = T.StructType(schema.fields + [T.StructField(part, T.LongType())])
-        try:
-            return spark.read.schema(full).parquet(path)
-        except AnalysisException:
-            return spark.createDataFrame([], full)
-
     def latest_snapshot(self, spark: SparkSession) -> int | None:
         """Last batch id covered by the newest complete snapshot."""
-        marks = self._read(spark, f"{self.root}/snapshot_marks",
-                           T.StructType([T.StructField("covered", T.LongType())]), "upto")
-        row = marks.agg(F.max("upto")).collect()
+        row = self._chosen(spark, "snapshots").agg(F.max("id")).collect()
         return row[0][0] if row else None
 
     def rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Logged rows with their ``batch_id``: the newest snapshot (tagged
         with the batch it covers) and every later batch."""
         upto = self.latest_snapshot(spark)
-        batches = self._read(spark, self._batches, schema, "batch_id")
+        batches = self._data(spark, "batches", schema, "batch_id")
         if upto is None:
             return batches
-        snap = (self._read(spark, self._snapshots, schema, "upto").where(F.col("upto") == upto)
+        snap = (self._data(spark, "snapshots", schema, "upto").where(F.col("upto") == upto)
                 .withColumnRenamed("upto", "batch_id"))
         return snap.unionByName(batches.where(F.col("batch_id") > upto))
 
@@ -75,26 +91,34 @@ class UpdateLog:
         return (self.rows(spark, schema).withColumn("_r", F.row_number().over(w))
                 .where(F.col("_r") == 1).select(*[f.name for f in schema.fields]))
 
-    def batches_since_snapshot(self, spark: SparkSession, schema: T.StructType) -> int:
+    def _snapshot_source(self, spark: SparkSession, schema: T.StructType, key, last: int) -> DataFrame:
+        w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
+        rows = self.rows(spark, schema).where(F.col("batch_id") <= last)
+        return (rows.withColumn("_r", F.row_number().over(w))
+                .where(F.col("_r") == 1).select(*[f.name for f in schema.fields]))
+
+    def batches_since_snapshot(self, spark: SparkSession) -> int:
         upto = self.latest_snapshot(spark)
-        ids = self._read(spark, self._batches, schema, "batch_id").select("batch_id")
+        ids = self._chosen(spark, "batches")
         if upto is not None:
-            ids = ids.where(F.col("batch_id") > upto)
-        return ids.distinct().count()
+            ids = ids.where(F.col("id") > upto)
+        return ids.count()
 
     def compact_if_needed(self, spark: SparkSession, schema: T.StructType, key, every: int = 50) -> None:
         """Compact once ``every`` batches have accumulated since the last snapshot."""
-        if self.batches_since_snapshot(spark, schema) >= every:
+        if self.batches_since_snapshot(spark) >= every:
             self.compact(spark, schema, key)
 
     def compact(self, spark: SparkSession, schema: T.StructType, key) -> int | None:
         """Write the current result as a snapshot of every batch so far, then
         mark it complete.  Returns the last batch id covered."""
-        last = self._read(spark, self._batches, schema, "batch_id").agg(F.max("batch_id")).collect()[0][0]
+        last = self._chosen(spark, "batches").agg(F.max("id")).collect()[0][0]
         if last is None or last == self.latest_snapshot(spark):
             return last
-        self.current(spark, schema, key).write.mode("overwrite").parquet(f"{self._snapshots}/upto={last}")
-        # The mark is written only after the snapshot is complete.
-        spark.createDataFrame([(last,)], "covered bigint").write.mode("overwrite").parquet(
-            f"{self.root}/snapshot_marks/upto={last}")
+        attempt = uuid.uuid4().hex
+        # Batches are never changed once marked, so the result read here covers
+        # exactly the batches up to ``last`` (later ones are left for readers).
+        current = self._snapshot_source(spark, schema, key, last)
+        current.write.parquet(f"{self._path('snapshots')}/upto={last}/attempt={attempt}")
+        self._mark(spark, "snapshots", last, attempt)
         return last
