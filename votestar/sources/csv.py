@@ -29,7 +29,7 @@ def read_csv_extract(spark: SparkSession, paths, columns) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, quote_all: bool = False,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write headered CSV with doubled inner quotes; nulls as empty fields."""
     w = df.write.mode(mode).options(header=True, quoteAll=quote_all, **_QUOTING)
     if compression:

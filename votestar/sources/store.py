@@ -45,8 +45,9 @@ class VersionedStore:
         return f"{self.root}/v/{version}/{name}"
 
     def write(self, version: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        """Write ``df`` as table ``name`` of ``version`` and return it read back."""
-        w = df.write.mode("overwrite").format(self.fmt)
+        """Write ``df`` as table ``name`` of ``version`` and return it read back.
+        Versions are fresh folders, so a write never replaces existing files."""
+        w = df.write.mode("errorifexists").format(self.fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.path(version, name))
