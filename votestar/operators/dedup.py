@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from votestar.columns import VOTE_COLUMNS, VOTE_KEY
+from votestar.columns import VOTE_KEY
 from votestar.functions import parse_vote_count, stamp
 
 
@@ -79,5 +79,3 @@ def split_quarantine(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = tagged.where(F.col("MOTIVO").isNotNull())
     return clean, bad
 
-
-__all__ = ["VOTE_COLUMNS", "exact_repeats", "latest_versions", "quarantine_reason", "split_quarantine"]

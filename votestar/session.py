@@ -17,6 +17,23 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.votestar.warehouse.dir"
 
+# Settings suggested for a large cluster (tens of terabytes of extracts).
+# Adaptive execution sizes shuffle partitions from runtime statistics and
+# splits skewed join partitions; a high initial partition count lets it
+# coalesce down rather than spill; the RocksDB state store keeps streaming
+# deduplication state (one row per vote key) off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").startswith("local")
