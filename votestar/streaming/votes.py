@@ -25,7 +25,7 @@ TOTALS_KEY = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "SIGLA_UE", "NUMERO_CA
 PROGRESS_KEY = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "UF"]
 
 
-def vote_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def vote_stream(spark: SparkSession, source: str, files_per_batch: int = 64) -> DataFrame:
     """Vote rows of the Parquet files under ``source`` (a folder or a glob),
     read with the all-text schema, ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(text_schema(VOTE_COLUMNS))
@@ -48,7 +48,7 @@ def _state_dir(spark: SparkSession, job: str, source: str, state_dir: str | None
 
 
 def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None = None,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 64) -> DataFrame:
     """Keep vote totals per contest, round and ballot number current as files
     arrive; returns the current totals."""
     state_dir = _state_dir(spark, "stream_vote_totals", source, state_dir)
@@ -64,7 +64,7 @@ def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None
 
 
 def counting_progress(spark: SparkSession, source: str, state_dir: str | None = None,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = 64) -> DataFrame:
     """Number of sections reported per state, election, office and round.
     The stream keeps each (contest round, section) once; the log holds each
     newly seen section exactly once, and the counts are a grouping of it."""
@@ -88,7 +88,7 @@ def _preference(cols) -> F.Column:
 
 
 def deduplicated_extract(spark: SparkSession, source: str, state_dir: str | None = None,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int = 64) -> DataFrame:
     """Keep one row per vote key current as files arrive: the preferred
     version seen so far replaces older ones whatever the arrival order."""
     state_dir = _state_dir(spark, "stream_dedup", source, state_dir)
