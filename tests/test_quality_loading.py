@@ -101,3 +101,18 @@ def test_narrow_dedup_agrees_with_full_row(spark, odd):
     narrow = latest_versions(votes, keep=["COD_MUN_TSE"]).select(
         *VOTE_KEY, "COD_MUN_TSE", parse_vote_count().alias("v"))
     assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
+
+
+def test_stamp_ignores_session_time_zone(spark):
+    # Made-up stamps for the test; 00:30 on that date falls in a
+    # daylight-saving gap in some zones.
+    df = spark.createDataFrame([("16/10/2016", "00:30:00"), ("16/10/2016", "01:10:00")],
+                               "DATA_GERACAO string, HORA_GERACAO string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = [r[0] for r in df.select(stamp()).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = [r[0] for r in df.select(stamp()).collect()]
+    assert local == utc and utc[1] - utc[0] == 40 * 60

@@ -52,9 +52,13 @@ def zero_pad(c, width: int = 12) -> Column:
 
 
 def stamp(date_col="DATA_GERACAO", time_col="HORA_GERACAO") -> Column:
-    """Extract stamp as a timestamp: ``dd/mm/yyyy`` plus ``HH:MM:SS`` on a
-    24-hour clock; null when either part is missing or is not a real time."""
+    """Extract stamp as wall-clock seconds (days since 1970-01-01 times 86400
+    plus the time of day): ``dd/mm/yyyy`` must be a real calendar date and
+    ``HH:MM:SS`` a time on a 24-hour clock; otherwise null.  No time zone is
+    involved, so daylight-saving gaps and overlaps cannot reorder stamps."""
     d, t = _col(date_col), _col(time_col)
-    shaped = d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$") & t.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    parsed = F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("dd/MM/yyyy HH:mm:ss"))
-    return F.when(shaped, parsed)
+    day = F.when(d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(d, "dd/MM/yyyy"))
+    clock = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    secs = (F.substring(t, 1, 2).try_cast("int") * 3600 + F.substring(t, 4, 2).try_cast("int") * 60
+            + F.substring(t, 7, 2).try_cast("int"))
+    return F.when(clock & day.isNotNull(), F.unix_date(day).cast("bigint") * 86400 + secs)

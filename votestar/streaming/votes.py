@@ -82,7 +82,7 @@ def _preference(cols) -> F.Column:
     """Sort key whose minimum is the preferred version of a vote row: latest
     stamp (missing last), greatest parsed count (null last), then the
     smallest row in binary text order, nulls first."""
-    s = F.coalesce(-F.unix_micros(stamp()), F.lit(_LONG_MAX))
+    s = F.coalesce(-stamp(), F.lit(_LONG_MAX))
     c = F.coalesce(-parse_vote_count(), F.lit(_LONG_MAX))
     return F.struct(s.alias("_s"), c.alias("_c"), *[F.col(x) for x in cols])
 
