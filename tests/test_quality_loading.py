@@ -116,3 +116,13 @@ def test_stamp_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     utc = [r[0] for r in df.select(stamp()).collect()]
     assert local == utc and utc[1] - utc[0] == 40 * 60
+
+
+def test_csv_export_is_split_into_several_gzip_files(spark, odd):
+    import glob
+    from votestar.plans import loading as ld
+    from votestar.sources.store import VersionedStore
+    store = VersionedStore(spark, f"{spark.conf.get('spark.votestar.warehouse.dir')}/split_check", fmt="csv")
+    ld.export_dimension_csv(store, "dim", spark.read.parquet(f"{odd}/dim_candidato_salva.parquet"))
+    files = glob.glob(f"{store.path(store.current_version(), 'dim')}/*.csv.gz")
+    assert len(files) >= 2
