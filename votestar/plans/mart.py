@@ -147,8 +147,12 @@ def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: Da
     new_source = mart_source(new_votes, new_candidates).checkpoint(eager=True)
     new_slices = new_source.select(*SLICE).distinct()
     old_source = store.read(SOURCE_TABLE, version)
+    # The new slices are (year, office) pairs of a calendar-filtered source:
+    # at most the calendar's 30, so broadcasting them is bounded.  The merged
+    # source needs no checkpoint: both parts are materialised and it is
+    # written to the store before anything reads it twice.
     source = (old_source.join(F.broadcast(new_slices), SLICE, "left_anti")
-              .unionByName(new_source)).checkpoint(eager=True)
+              .unionByName(new_source))
     dims = {
         INFO_ANO.name: merge_dimension(new_source, store.read(INFO_ANO.name, version), INFO_ANO),
         VOTACAO.name: merge_dimension(new_source, store.read(VOTACAO.name, version), VOTACAO),
