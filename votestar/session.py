@@ -40,12 +40,20 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder, set up if a local session lacks one."""
-    sc = spark.sparkContext
+    """The session's reliable checkpoint folder, set up if a local session lacks one.
+
+    A session without a SparkContext (a remote client) relies on the folder
+    its server was started with, read from ``spark.checkpoint.dir``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
