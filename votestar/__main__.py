@@ -49,7 +49,9 @@ def main(argv=None) -> int:
         parser.error("JOB, TABLES_DIR and OUTPUT are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}; see --list")
-    spark = SparkSession.builder.appName(f"votestar {args.job}").getOrCreate()
+    # Batch runs serve no web UI.
+    spark = (SparkSession.builder.appName(f"votestar {args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     result = jobs[args.job](spark, args.tables_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
