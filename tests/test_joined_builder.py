@@ -41,3 +41,13 @@ def test_dense_ids_many_ranges(spark):
     df = spark.range(0, 20000).select(F.format_string("%05d", (F.col("id") * 7919) % 20000).alias("k"))
     ids = assign_dense_ids(df.repartition(13), ["k"]).orderBy("k").collect()
     assert [r["ID"] for r in ids] == list(range(1, 20001))
+
+
+def test_dense_ids_with_a_hot_group(spark):
+    # A third of the rows are one identical value (made-up keys for the test).
+    hot = spark.range(0, 10000).select(F.lit("m").alias("k"))
+    rest = spark.range(0, 20000).select(F.format_string("%05d", "id").alias("k"))
+    ids = assign_dense_ids(hot.unionByName(rest).repartition(7), ["k"]).collect()
+    assert sorted(r["ID"] for r in ids) == list(range(1, 30001))
+    hot_ids = sorted(r["ID"] for r in ids if r["k"] == "m")
+    assert hot_ids == list(range(20001, 30001))
