@@ -95,3 +95,14 @@ def test_landed_slice_read_prunes_partitions(spark, sf0001):
     landed = loading.vote_extract_landing(spark, sf0001)
     plan = _plan(regional.slice_votes(landed.drop("VOTOS"), "2010", "6", 6))
     assert "PartitionFilters: [isnotnull(ANO_ELEICAO" in plan and "(ANO_ELEICAO" in plan
+
+
+def test_read_landed_equals_extract_and_prunes(spark, sf0001):
+    from votestar.plans import loading
+    loading.candidate_extract_landing(spark, sf0001)
+    landed = loading.read_landed(spark, sf0001, "candidatos")
+    raw = spark.read.parquet(f"{sf0001}/candidatos.parquet")
+    assert landed.count() == raw.dropna(subset=["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "SIGLA_UE",
+                                                 "NUMERO_CANDIDATO"]).count()
+    plan = _plan(regional.slice_rows(landed, "2014", "6"))
+    assert "PartitionFilters: [isnotnull(ANO_ELEICAO" in plan
