@@ -49,3 +49,20 @@ def test_star_view_and_integrity(spark, odd):
     assert view.count() == fact.count()
     report = mart.mart_integrity_report(spark, odd).collect()
     assert len(report) == 7 and all(r["OK"] for r in report), report
+
+
+def test_rerun_leaves_identical_tables_and_partial_runs_stay_invisible(spark, sf0001):
+    store = mart.mart_store(spark, "candidate_mart_rerun_check", sf0001)
+    votes, cands = mart._mart_inputs(spark, sf0001)
+    mart.build_mart(store, votes, cands)
+    first = store.current_version()
+    mart.build_mart(store, votes, cands)
+    second = store.current_version()
+    assert first != second
+    for name in ("dim_info_ano", "dim_candidato", "dim_votacao", "fact_candidatos"):
+        a, b = store.read(name, first), store.read(name, second)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    # A run stopped after writing some tables never becomes current.
+    stopped = store.new_version()
+    store.write(stopped, "dim_candidato", store.read("dim_candidato", second).limit(1))
+    assert store.current_version() == second
