@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+from pyspark.sql import functions as F
+
 from votestar.functions import parse_vote_count, stamp, zero_pad
 from votestar.plans import loading, quality
 from tests.oracle import assert_same
@@ -126,3 +128,16 @@ def test_csv_export_is_split_into_several_gzip_files(spark, odd):
     ld.export_dimension_csv(store, "dim", spark.read.parquet(f"{odd}/dim_candidato_salva.parquet"))
     files = glob.glob(f"{store.path(store.current_version(), 'dim')}/*.csv.gz")
     assert len(files) >= 2
+
+
+def test_csv_extract_read_split_and_whole(spark, odd, scratch_dir):
+    from votestar.columns import VOTE_COLUMNS
+    from votestar.sources import read_votes
+    from votestar.sources.csv import read_csv_extract, write_csv
+    votes = read_votes(spark, odd)
+    write_csv(votes.repartition(3), f"{scratch_dir}/csv")
+    whole = read_csv_extract(spark, f"{scratch_dir}/csv", VOTE_COLUMNS)
+    split = read_csv_extract(spark, f"{scratch_dir}/csv", VOTE_COLUMNS, multi_line=False)
+    expected = votes.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in VOTE_COLUMNS])
+    for got in (whole, split):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

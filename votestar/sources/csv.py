@@ -17,10 +17,14 @@ _QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv_extract(spark: SparkSession, paths, columns) -> DataFrame:
+def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = True) -> DataFrame:
     """Headered CSV files as text columns named by their header; ``columns``
-    must all be present and are returned in that order."""
-    df = (spark.read.options(header=True, inferSchema=False, multiLine=True, **_QUOTING)
+    must all be present and are returned in that order.
+
+    Quoted fields may hold line breaks, so by default each file is parsed
+    whole by one task.  A source whose fields never hold line breaks can pass
+    ``multi_line=False`` to let Spark split large files across tasks."""
+    df = (spark.read.options(header=True, inferSchema=False, multiLine=multi_line, **_QUOTING)
           .csv(paths if isinstance(paths, str) else list(paths)))
     missing = [c for c in columns if c not in df.columns]
     if missing:
