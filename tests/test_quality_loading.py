@@ -88,7 +88,6 @@ def test_mart_publish(spark, sf0001):
 
 
 def test_narrow_dedup_agrees_with_full_row(spark, odd):
-    from pyspark.sql import functions as F
     from votestar.columns import VOTE_COLUMNS, VOTE_KEY
     from votestar.operators.dedup import latest_versions
     from votestar.sources import read_votes
