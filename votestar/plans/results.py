@@ -56,11 +56,23 @@ def _by_number_desc(partition):
 # Totals over every vote row
 # --------------------------------------------------------------------------
 
+def candidate_level(totals: DataFrame, cands: DataFrame) -> DataFrame:
+    """Per-number totals of numbers that belong to a registered candidacy."""
+    return totals.join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
+
+
+def coalition_level(party: DataFrame, coalitions: DataFrame) -> DataFrame:
+    """Party totals summed per coalition of the contest."""
+    links = coalition_of_parties(coalitions)
+    return (party.join(links, [*CONTEST, "NUMERO_PARTIDO"], "inner")
+            .where(F.col("SEQUENCIAL_COLIGACAO").isNotNull())
+            .groupBy(*CONTEST, "SEQUENCIAL_COLIGACAO").agg(F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS")))
+
+
 def votes_by_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per contest, the total of each ballot number with a candidacy row."""
     votes, cands = _inputs(spark, tables_dir, latest=False)
-    totals = number_totals(votes)
-    return totals.join(registered_numbers(cands), [*CONTEST, NUM], "left_semi")
+    return candidate_level(number_totals(votes), cands)
 
 
 def votes_by_party(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,11 +90,7 @@ def coalition_of_parties(coalitions: DataFrame) -> DataFrame:
 def votes_by_coalition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per contest, each coalition's votes: the sum over its member parties,
     party-list votes included; an isolated party is a coalition of one."""
-    parties = votes_by_party(spark, tables_dir)
-    links = coalition_of_parties(read_coalitions(spark, tables_dir))
-    return (parties.join(links, [*CONTEST, "NUMERO_PARTIDO"], "inner")
-            .where(F.col("SEQUENCIAL_COLIGACAO").isNotNull())
-            .groupBy(*CONTEST, "SEQUENCIAL_COLIGACAO").agg(F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS")))
+    return coalition_level(votes_by_party(spark, tables_dir), read_coalitions(spark, tables_dir))
 
 
 def unmatched_vote_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,12 +378,17 @@ def votes_by_political_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals by candidate (1), party (2) and coalition (3) in one result:
     ``NIVEL_POLITICO`` tags the level and ``CHAVE`` holds the ballot number,
     party number or coalition code."""
+    votes, cands = _inputs(spark, tables_dir, latest=False)
+    # One scan of the votes: the small per-number totals feed all three levels.
+    checkpoint_dir(spark)
+    totals = number_totals(votes).checkpoint(eager=True)
+    party = party_totals(totals, cands).checkpoint(eager=True)
     parts = [
-        votes_by_candidate(spark, tables_dir).select(
+        candidate_level(totals, cands).select(
             F.lit(1).alias("NIVEL_POLITICO"), *CONTEST, F.col(NUM).alias("CHAVE"), "QTDE_VOTOS"),
-        votes_by_party(spark, tables_dir).select(
+        party.select(
             F.lit(2).alias("NIVEL_POLITICO"), *CONTEST, F.col("NUMERO_PARTIDO").alias("CHAVE"), "QTDE_VOTOS"),
-        votes_by_coalition(spark, tables_dir).select(
+        coalition_level(party, read_coalitions(spark, tables_dir)).select(
             F.lit(3).alias("NIVEL_POLITICO"), *CONTEST, F.col("SEQUENCIAL_COLIGACAO").alias("CHAVE"), "QTDE_VOTOS"),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
