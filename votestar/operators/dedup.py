@@ -31,7 +31,8 @@ def latest_versions(votes: DataFrame, key=VOTE_KEY, keep=None) -> DataFrame:
     """
     cols = votes.columns
     if keep is None:
-        ties, out = list(cols), list(cols)
+        # Key columns are equal within a key, so only the others break ties.
+        ties, out = [c for c in cols if c not in key], list(cols)
     else:
         last = max([cols.index(c) for c in keep] + [-1])
         ties = [c for c in cols[:last + 1] if c not in key]
