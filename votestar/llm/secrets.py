@@ -1,0 +1,123 @@
+"""Credentials in texts, found by one automaton for all rules.
+
+``scan_secrets`` runs every text's UTF-8 bytes once through the automaton of
+all rules.  It tells which rules match in which document; the exact spans are
+then read off with a rule's own expression, only in documents where that rule
+matched.
+
+Null texts count as empty.  Spans are in code points, the end exclusive, and do
+not overlap within a kind.  Repeated rows get equal results, and every input
+column but those that the scan adds is passed through.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from votestar.llm.automaton import Automaton, compile_rules
+from votestar.llm.common import blocks, read_table, widened
+
+# kind: what the automaton looks for, the expression of a span, and the group
+# with its least length (shorter ones are dropped after matching). The first
+# leaves out long counted tails: counting several at once would multiply states.
+RULES = {
+    "assign": (
+        r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{2}",
+        r"(?ai:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+))", 2, 6),
+    "access": (r"AKIA[A-Z0-9]{2}", r"AKIA[A-Z0-9]+", 0, 20),
+    "hex": (r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
+    "github": (r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
+    "slack": (r"xox[abprs]-[0-9]{2}", r"xox[abprs]-[0-9A-Za-z-]+", 0, 15),
+    "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", 0, 1),
+}
+BASE = ("assign", "access", "hex")
+_BLOCK = 16 << 20
+
+
+@cache
+def _automaton() -> Automaton:
+    return compile_rules([look for look, *_ in RULES.values()])
+
+
+def text_spans(text: str, kinds) -> list[tuple[str, int, int]]:
+    """Spans (kind, start, end) of ``kinds`` in one text, by start, then kind as listed."""
+    out = []
+    for rank, (kind, (_, span, group, least)) in enumerate(RULES.items()):
+        if kind in kinds:
+            out += [(m.start(), rank, kind, m.end()) for m in re.finditer(span, text)
+                    if m.end(group) - m.start(group) >= least]
+    return [(kind, start, end) for start, _, kind, end in sorted(out)]
+
+
+def documents_spans(texts: pa.Array, automaton: Automaton) -> dict[int, list[tuple[str, int, int]]]:
+    """Spans by row, for the rows that hold any."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False) + 1)
+    data = np.frombuffer(b"\0".join([*(x or b"" for x in texts.cast(pa.binary()).to_pylist()), b""]), np.uint8)
+    at, bits = automaton.scan(data)
+    rows = np.searchsorted(ends, at, side="right")
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    flags = np.bitwise_or.reduceat(bits, first) if len(first) else []
+    kinds = list(RULES)
+    return {int(row): text_spans(texts[int(row)].as_py(), {k for i, k in enumerate(kinds) if flag >> i & 1})
+            for row, flag in zip(rows[first], flags)}
+
+
+def scan_secrets(df: DataFrame, text: str = "text", spans: str = "secret_spans") -> DataFrame:
+    """``df`` with a column ``spans``: array of (kind, start, end), empty where
+    a text holds no secret.  A column of that name is replaced."""
+    df = df.drop(spans)
+    automaton = _automaton()
+    names = df.columns
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for batch in blocks(batches, text, _BLOCK):
+            found = documents_spans(batch.column(names.index(text)), automaton)
+            column = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in found.get(row, [])]
+                               for row in range(batch.num_rows)], kind)
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*names, spans])
+
+    return df.mapInArrow(scan, widened(df, f"`{spans}` array<struct<kind:string,start:int,end:int>>"))
+
+
+def _joined(spans) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the three basic kinds, a digest of
+    their spans, and all spans as ``kind:start:end``."""
+    found = scan_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("secret_spans", lambda s: s["kind"].isin(*BASE))
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in BASE),
+                        F.sha2(_joined(base), 256).alias("base_sha256"),
+                        _joined(F.col("secret_spans")).alias("spans"))
+
+
+def redact_secrets(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with every secret span of ``text`` replaced by ``[kind]``; spans
+    that overlap are replaced together, under the first one's kind."""
+    found = scan_secrets(df, text, "_secret_spans")
+    start = {"text": F.lit(""), "at": F.lit(0)}
+
+    def add(done, span):
+        fresh = span["start"] >= done["at"]
+        begin = F.greatest(span["start"], done["at"])
+        between = F.substring(F.col(text), done["at"] + 1, begin - done["at"])
+        return F.struct(F.when(fresh, F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]")))
+                        .otherwise(done["text"]).alias("text"),
+                        F.greatest(span["end"], done["at"]).alias("at"))
+
+    clean = F.aggregate("_secret_spans", F.struct(*(v.alias(k) for k, v in start.items())), add,
+                        lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
+    return found.withColumn(text, F.when(F.size("_secret_spans") > 0, clean).otherwise(F.col(text))) \
+        .drop("_secret_spans")
