@@ -12,7 +12,7 @@ it over a whole table:
 - ``substrings`` -- removal of passages that repeat across documents
 - ``near_duplicates`` -- classes of nearly equal documents
 - ``languages`` -- the languages of a document and their shares
-- ``secrets`` -- credentials in texts
+- ``credentials`` -- secrets in texts
 
 Nothing outside this package imports it.
 """

@@ -136,9 +136,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
 
 
 def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """``df`` with ``class_id``, the least ``key`` among the document's class.
-    A column of that name is replaced."""
-    df = df.drop("class_id")
+    """``df`` with ``class_id``, the least ``key`` in the document's class, and
+    ``class_key``, which tells classes apart even if keys repeat.  Columns of
+    these names are replaced."""
+    df = df.drop("class_id", "class_key")
     words = F.coalesce(F.col(text), F.lit(""))
     docs = df.select(F.col(key).alias("id"), F.md5(words).alias("node"), words.alias("text"))
     nodes = stored(_bands(docs).groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "signatures")
@@ -170,7 +171,7 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
 
     classes = nodes.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least_id = classes.groupBy("label").agg(F.min("id").alias("class_id"))
-    class_of = classes.join(least_id, "label").select(F.col("node").alias("_node"), "class_id")
+    class_of = classes.join(least_id, "label").select(F.col("node").alias("_node"), "class_id", F.col("label").alias("class_key"))
     return df.withColumn("_node", F.md5(words)).join(class_of, "_node").drop("_node")
 
 
