@@ -12,8 +12,8 @@ when the Jaccard similarity of their sets of shingles is ``SIMILARITY`` or more.
 A class holds all documents that such pairs connect.
 
 A bucket of candidates never yields all its pairs.  First its members are
-compared with two of them; then only members that are still in different
-classes are compared with one another.  Equal texts count once.  A text of less
+compared with two of them.  Only where members of different classes remain are
+they compared with one another, in blocks.  Equal texts count once.  A text of less
 than five words is one shingle; null texts count as empty, and empty texts
 equal one another only.
 """
@@ -36,6 +36,7 @@ from votestar.operators.graph import connected_components
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
+BLOCK_ROWS = 1000  # members of a bucket that are compared at once
 _REGISTERS = BANDS * ROWS
 _BLOCK = 3 << 20
 _word = Remembered(lambda word: xxhash.xxh3_64_intdigest(word))
@@ -135,6 +136,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return both.select("src", "dst", "one", "other").mapInArrow(compare, "src string, dst string")
 
 
+def _links_left(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs that join classes (``label``) which still share a bucket (``band``).
+
+    Such a bucket is cut into blocks, and each task compares the members of two
+    blocks.  It returns one pair for two classes that it joins, not all of them."""
+    def join(table: pa.Table) -> pa.Table:
+        nodes, labels, blocks_of = (table.column(c).to_pylist() for c in ("node", "label", "block"))
+        apart = table.column("low")[0].as_py() != table.column("high")[0].as_py()
+        side = np.array(blocks_of)
+        found = [np.frombuffer(x, "<u4") for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in found])
+        owner = np.repeat(np.arange(len(found)), sizes)
+        _, code = np.unique(np.concatenate(found), return_inverse=True)
+        holders = owner[np.argsort(code, kind="stable")]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(code))])
+        names = {label: n for n, label in enumerate(dict.fromkeys(labels))}
+        part = np.array([names[label] for label in labels])
+        pairs, at = [], 0
+        for row, size in enumerate(sizes):
+            own = code[at:at + size]
+            at += size
+            common = np.bincount(np.concatenate([holders[starts[c]:starts[c + 1]] for c in own]), minlength=len(found))
+            near = (common >= least * (size + sizes - common)) & (part != part[row])
+            if apart:
+                near &= side != side[row]
+            for other in np.flatnonzero(near):
+                if part[other] != part[row]:
+                    pairs.append((nodes[row], nodes[other]))
+                    part[part == part[other]] = part[row]
+        return pa.table({"src": pa.array([a for a, _ in pairs], pa.string()), "dst": pa.array([b for _, b in pairs], pa.string())})
+
+    labels = members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    open_ = (labels.groupBy("band").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+             .select("band", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
+    dealt = (members.join(open_, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "label"))
+    return dealt.join(sets, "node").groupBy("band", "low", "high").applyInArrow(join, "src string, dst string").distinct()
+
+
 def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``df`` with ``class_id``, the least ``key`` in the document's class, and
     ``class_key``, which tells classes apart even if keys repeat.  Columns of
@@ -155,17 +196,7 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
     links = stored(_similar(star, sets, least), "links")
     labels = connected_components(chosen.select("node", F.col("node").alias("label")), links)
 
-    # Members of a bucket that are still apart: every smaller class against the others.
-    apart = buckets.select("band", "node").join(labels, "node")
-    parts = apart.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = (parts.groupBy("band").agg(F.max(F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1").select("band", F.col("main.label").alias("main")))
-    open_ = apart.join(main, "band")
-    rest = (open_.where("label <> main").select("band", F.col("node").alias("a"), F.col("label").alias("la"))
-            .join(open_.select("band", F.col("node").alias("b"), F.col("label").alias("lb")), "band").where("la <> lb")
-            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
-            .join(star, ["src", "dst"], "left_anti"))
-    more = stored(_similar(rest, sets, least), "links")
+    more = stored(_links_left(buckets.select("band", "node").join(labels, "node"), sets, least), "links")
     if more.limit(1).count():
         labels = connected_components(chosen.select("node", F.col("node").alias("label")), links.unionByName(more))
 
