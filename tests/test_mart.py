@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from votestar.plans import mart
 from tests.oracle import assert_same
 
@@ -30,6 +32,27 @@ def test_refresh_equals_full_build(spark, sf001):
     assert_same(mart.candidate_mart_incremental_refresh(spark, sf001), sf001, mart.FACT_CANDIDATOS_SQL)
 
 
+def test_refresh_with_corrected_slices_equals_full_build(spark, sf0001):
+    """A slice that lands again with other counts (doubled here, made up for the
+    test) takes the place of the earlier one in all four tables."""
+    votes, cands = mart._mart_inputs(spark, sf0001)
+    corrected = votes.withColumn("QTDE_VOTOS", F.when(F.col("ANO_ELEICAO") == "2014", F.concat("QTDE_VOTOS", F.lit("0")))
+                                 .otherwise(F.col("QTDE_VOTOS")))
+    refreshed = mart.mart_store(spark, "corrected_refresh", sf0001)
+    mart.build_mart(refreshed, votes, cands)
+    new = F.col("ANO_ELEICAO") == "2014"
+    mart.refresh_mart(refreshed, corrected.where(new), cands.where(new))
+    rebuilt = mart.mart_store(spark, "corrected_rebuild", sf0001)
+    mart.build_mart(rebuilt, corrected, cands)
+    for name in ("dim_info_ano", "dim_candidato", "dim_votacao", "fact_candidatos"):
+        a, b = refreshed.read(name), rebuilt.read(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_mart_covers_all_years_of_its_offices(spark, odd):
+    assert_same(mart.fact_candidatos_build(spark, odd), odd, mart.FACT_CANDIDATOS_SQL)
+
+
 def test_fact_append(spark, sf001):
     assert_same(mart.fact_append_batch(spark, sf001), sf001, mart.FACT_APPEND_BATCH_SQL)
 

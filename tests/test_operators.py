@@ -6,7 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from votestar.functions import parse_vote_count
 from votestar.operators.dimensions import lookup_keys, max_per_key, merge_dimension
+from votestar.operators.graph import connected_components
 from votestar.operators.joins import left_join_prefer_left
 from votestar.plans import mart, regional, results
 from votestar.spec import Dimension
@@ -67,11 +71,11 @@ def test_merge_renumbers_and_is_idempotent(spark):
 
 
 def test_fact_append_doubles_but_mart_build_replaces(spark, sf0001):
-    first = mart.fact_append_batch(spark, sf0001).count()
-    mart.fact_append_batch(spark, sf0001)
     store = mart.mart_store(spark, "candidate_mart_append", sf0001)
-    stored = spark.read.parquet(f"{store.root}/appended/fact_candidatos").count()
-    assert stored >= 2 * first and stored % first == 0
+    batch = mart.fact_append_batch(spark, sf0001).count()
+    before = store.read("fact_candidatos").count()
+    mart.fact_append_batch(spark, sf0001)
+    assert batch > 0 and store.read("fact_candidatos").count() == before + batch
     a = mart.candidate_mart_build(spark, sf0001).count()
     b = mart.candidate_mart_build(spark, sf0001).count()
     assert a == b
@@ -106,3 +110,14 @@ def test_read_landed_equals_extract_and_prunes(spark, sf0001):
                                                  "NUMERO_CANDIDATO"]).count()
     plan = _plan(regional.slice_rows(landed, "2014", "6"))
     assert "PartitionFilters: [isnotnull(ANO_ELEICAO" in plan
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(300).select(F.col("id").alias("node"), F.col("id").alias("label"))
+    edges = spark.range(299).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert connected_components(nodes, edges).where("label <> 0").count() == 0
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("12",), ("12\n",), (" 7 ",)], "c string")
+    assert [r[0] for r in df.select(parse_vote_count("c")).collect()] == [12, None, 7]

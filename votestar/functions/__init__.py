@@ -4,7 +4,6 @@ from votestar.functions.parsing import (
     is_numeric_text,
     parse_vote_count,
     stamp,
-    to_bigint_or_null,
     zero_pad,
 )
 from votestar.functions.cpf import cpf_check_ok, cpf_normalize, voter_number
@@ -15,7 +14,6 @@ __all__ = [
     "is_numeric_text",
     "parse_vote_count",
     "stamp",
-    "to_bigint_or_null",
     "voter_number",
     "zero_pad",
 ]

@@ -26,7 +26,7 @@ def cpf_check_ok(normalized: Column) -> Column:
     s2 = sum(d[i] * (11 - i) for i in range(10))
     r1 = ((s1 * 10) % 11) % 10
     r2 = ((s2 * 10) % 11) % 10
-    shaped = normalized.rlike(r"^[0-9]{11}$") & ~normalized.rlike(r"^(.)\1{10}$")
+    shaped = normalized.rlike(r"^[0-9]{11}\z") & ~normalized.rlike(r"^(.)\1{10}\z")
     return F.coalesce(shaped & (r1 == d[9]) & (r2 == d[10]), F.lit(False))
 
 
@@ -34,4 +34,4 @@ def voter_number(c="NUM_TITULO_ELEITORAL_CANDIDATO") -> Column:
     """A person's voter number: zero-padded to 12 characters when the value is
     all digits; null for nulls and for values with any non-digit character."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^[0-9]+$"), zero_pad(col))
+    return F.when(col.rlike(r"^[0-9]+\z"), zero_pad(col))

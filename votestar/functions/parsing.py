@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), and an optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -27,12 +27,6 @@ def parse_vote_count(c="QTDE_VOTOS") -> Column:
     return F.when(t.rlike(_DIGITS), t.try_cast("bigint"))
 
 
-def to_bigint_or_null(c) -> Column:
-    """Whole number or null, never an error under ANSI mode."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
-
-
 def is_numeric_text(c) -> Column:
     """True when the text, trimmed of spaces, reads as a decimal number."""
     return F.trim(_col(c)).rlike(_DECIMAL)
@@ -57,8 +51,8 @@ def stamp(date_col="DATA_GERACAO", time_col="HORA_GERACAO") -> Column:
     ``HH:MM:SS`` a time on a 24-hour clock; otherwise null.  No time zone is
     involved, so daylight-saving gaps and overlaps cannot reorder stamps."""
     d, t = _col(date_col), _col(time_col)
-    day = F.when(d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(d, "dd/MM/yyyy"))
-    clock = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    day = F.when(d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(d, "dd/MM/yyyy"))
+    clock = t.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     secs = (F.substring(t, 1, 2).try_cast("int") * 3600 + F.substring(t, 4, 2).try_cast("int") * 60
             + F.substring(t, 7, 2).try_cast("int"))
     return F.when(clock & day.isNotNull(), F.unix_date(day).cast("bigint") * 86400 + secs)

@@ -69,7 +69,7 @@ def attribute_to_parties(totals: DataFrame, candidates: DataFrame) -> DataFrame:
     for its candidacy's party; otherwise a bare two-digit number other than
     blank and null counts for that party; other numbers are left out."""
     parties = candidate_parties(candidates)
-    party_list = F.when(F.col(NUM).rlike(r"^[0-9]{2}$") & is_valid_number(), F.col(NUM))
+    party_list = F.when(F.col(NUM).rlike(r"^[0-9]{2}\z") & is_valid_number(), F.col(NUM))
     return (totals.join(parties, [*CONTEST, NUM], "left")
             .withColumn("NUMERO_PARTIDO", F.coalesce(F.col("_party"), party_list))
             .where(F.col("NUMERO_PARTIDO").isNotNull()).drop("_party"))

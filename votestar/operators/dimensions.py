@@ -65,12 +65,12 @@ def lookup_keys(fact: DataFrame, dim_df: DataFrame, dim: Dimension) -> DataFrame
            .groupBy(*key).agg(F.max("ID").alias(dim.id_column)))
     if dim.id_column in fact.columns:
         fact = fact.drop(dim.id_column)
-    # Rows with a null key part can never match; they bypass the join so they
-    # don't all hash to one partition (unmatched rows can be a large share).
+    # Rows with a null key part never match and can be a large share; a hash of
+    # the row as a further join column spreads them over all partitions.
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    matched = fact.where(complete).join(ids, on=key, how="left")
-    bypass = fact.where(~complete).withColumn(dim.id_column, F.lit(None).cast("bigint"))
-    return matched.unionByName(bypass)
+    spread = F.when(complete, F.lit(0).cast("bigint")).otherwise(F.xxhash64(*fact.columns))
+    return (fact.withColumn("_spread", spread)
+            .join(ids.withColumn("_spread", F.lit(0).cast("bigint")), on=[*key, "_spread"], how="left").drop("_spread"))
 
 
 def project_fact(fact: DataFrame, schema: StarSchema) -> DataFrame:

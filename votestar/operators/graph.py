@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from votestar.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Minimum label reachable from every node.
 
     ``nodes``: columns ``node`` and an orderable ``label`` (null labels are
@@ -36,7 +36,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     endpoints = links.select(F.col("src").alias("node"), F.lit(None).cast(label_type).alias("label"))
     labels = (nodes.select("node", "label").unionByName(endpoints)
               .groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:  # labels only shrink, so this ends
         sent = (links.join(labels.withColumnRenamed("node", "src"), "src")
                 .select(F.col("dst").alias("node"), "label"))
         merged = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
@@ -51,5 +51,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
                    .where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count())
         labels = merged
         if changed == 0:
-            break
-    return labels
+            return labels

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votestar.calendar import MART_OFFICES, calendar_predicate
+from votestar.calendar import MART_OFFICES
 from votestar.columns import BASE_VOTE_KEY, CANDIDATE_COLUMNS, VOTE_CANDIDATE_KEYS
 from votestar.functions import zero_pad
 from votestar.operators.dimensions import (
@@ -30,7 +30,7 @@ from votestar.operators.dimensions import (
 from votestar.operators.joins import left_join_prefer_left
 from votestar.operators.keys import assign_dense_ids
 from votestar.operators.rollups import vote_sum
-from votestar.session import checkpoint_dir, job_dir
+from votestar.session import checkpoint_dir, input_files_mark, job_dir
 from votestar.sources import read_candidates, read_votes
 from votestar.sources.store import VersionedStore
 from votestar.spec import Dimension, StarSchema
@@ -74,9 +74,9 @@ def candidate_vote_totals_df(votes: DataFrame, candidates: DataFrame) -> DataFra
 
 
 def mart_source(votes: DataFrame, candidates: DataFrame, offices=MART_OFFICES) -> DataFrame:
-    """Candidate vote totals of the mart's offices over their calendar years
-    (the predicate is IN lists, so it reaches the Parquet scans)."""
-    cond = calendar_predicate(offices)
+    """Candidate vote totals of the mart's offices, in all years (the predicate
+    is an IN list, so it reaches the Parquet scans)."""
+    cond = F.col("CODIGO_CARGO").isin([str(office) for office in offices])
     return candidate_vote_totals_df(votes.where(cond), candidates.where(cond))
 
 
@@ -112,14 +112,15 @@ def build_dimensions(source: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _write_mart(store: VersionedStore, source: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def _write_mart(store: VersionedStore, source: DataFrame, dims: dict[str, DataFrame],
+                inputs: str | None = None) -> DataFrame:
     """Write source, dimensions and fact as one new version, then commit it."""
     version = store.new_version()
     stored_source = store.write(version, SOURCE_TABLE, source)
     stored_dims = {name: store.write(version, name, df) for name, df in dims.items()}
     fact = build_fact(stored_source, stored_dims, SCHEMA)
     store.write(version, SCHEMA.fact, fact)
-    store.commit(version, [SOURCE_TABLE, *dims, SCHEMA.fact])
+    store.commit(version, [SOURCE_TABLE, *dims, SCHEMA.fact], inputs)
     return store.read(SCHEMA.fact, version)
 
 
@@ -127,7 +128,7 @@ def build_mart(store: VersionedStore, votes: DataFrame, candidates: DataFrame) -
     """Build the whole mart from the extracts and replace the stored one."""
     checkpoint_dir(votes.sparkSession)
     source = mart_source(votes, candidates).checkpoint(eager=True)
-    return _write_mart(store, source, build_dimensions(source))
+    return _write_mart(store, source, build_dimensions(source), input_files_mark(votes, candidates))
 
 
 def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: Da
 
     The stored source keeps its other slices and takes the new slices' rows
     in place of any earlier copy; every dimension becomes the distinct union
-    of its stored and new members, renumbered; names are canonicalized again;
+    of the new members and those that the other slices still hold, renumbered; names are canonicalized again;
     and the fact is rebuilt for every slice, because IDs move.  The result
     equals a full rebuild, and repeating a refresh changes nothing.
     """
@@ -147,21 +148,14 @@ def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: Da
     new_source = mart_source(new_votes, new_candidates).checkpoint(eager=True)
     new_slices = new_source.select(*SLICE).distinct()
     old_source = store.read(SOURCE_TABLE, version)
-    # The new slices are (year, office) pairs of a calendar-filtered source:
-    # at most the calendar's 30, so broadcasting them is bounded.  The merged
-    # source needs no checkpoint: both parts are materialised and it is
-    # written to the store before anything reads it twice.
-    source = (old_source.join(F.broadcast(new_slices), SLICE, "left_anti")
-              .unionByName(new_source))
+    # The merged source needs no checkpoint: both parts are materialised and it
+    # is written to the store before anything reads it twice.
+    kept = old_source.join(new_slices, SLICE, "left_anti")
+    source = kept.unionByName(new_source)
     dims = {
-        INFO_ANO.name: merge_dimension(new_source, store.read(INFO_ANO.name, version), INFO_ANO),
-        VOTACAO.name: merge_dimension(new_source, store.read(VOTACAO.name, version), VOTACAO),
-        # Canonical names are column-wise maxima, so canonicalizing the stored
-        # canonical members together with the new rows equals canonicalizing
-        # everything from scratch.
-        CANDIDATO.name: canonical_candidates(
-            new_source.select(*CANDIDATO.columns)
-            .unionByName(store.read(CANDIDATO.name, version).select(*CANDIDATO.columns))),
+        INFO_ANO.name: merge_dimension(new_source, kept, INFO_ANO),
+        VOTACAO.name: merge_dimension(new_source, kept, VOTACAO),
+        CANDIDATO.name: canonical_candidates(source.select(*CANDIDATO.columns)),
     }
     return _write_mart(store, source, dims)
 
@@ -177,7 +171,7 @@ def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_info_ano_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidacy dimension: distinct candidate attribute tuples of the mart's
-    offices and calendar years, numbered by natural key then the other columns."""
+    offices, numbered by natural key then the other columns."""
     return extract_dimension(_source(spark, tables_dir), INFO_ANO)
 
 
@@ -212,15 +206,14 @@ def candidate_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidate_mart_incremental_refresh(spark: SparkSession, tables_dir: str,
-                                       first_years_upto: str = "2010",
-                                       new_year: str = "2014") -> DataFrame:
+                                       first_years_upto: str = "2010") -> DataFrame:
     """Build the mart from the elections up to ``first_years_upto``, then
-    refresh it with the ``new_year`` slices; returns the refreshed fact."""
+    refresh it with all later slices; returns the refreshed fact."""
     votes, cands = _mart_inputs(spark, tables_dir)
     store = mart_store(spark, "candidate_mart_refresh", tables_dir)
     build_mart(store, votes.where(F.col("ANO_ELEICAO") <= first_years_upto),
                cands.where(F.col("ANO_ELEICAO") <= first_years_upto))
-    new = F.col("ANO_ELEICAO") == new_year
+    new = F.col("ANO_ELEICAO") > first_years_upto
     return refresh_mart(store, votes.where(new), cands.where(new))
 
 
@@ -231,14 +224,14 @@ def fact_append_batch(spark: SparkSession, tables_dir: str, year: str = "2010",
     fact.  Earlier rows stay; running twice stores the slice twice."""
     store = mart_store(spark, "candidate_mart_append", tables_dir)
     votes, cands = _mart_inputs(spark, tables_dir)
-    if not store.has_current():
+    if not store.built_from(input_files_mark(votes, cands)):
         build_mart(store, votes, cands)
     v = store.current_version(SCHEMA.fact)
     dims = {d.name: store.read(d.name, v) for d in SCHEMA.dimensions}
     source = store.read(SOURCE_TABLE, v).where(
         (F.col("ANO_ELEICAO") == str(year)) & (F.col("CODIGO_CARGO") == str(office)))
     batch = build_fact(source, dims, SCHEMA).checkpoint(eager=True)
-    batch.write.mode("append").parquet(f"{store.root}/appended/{SCHEMA.fact}")
+    batch.write.mode("append").parquet(store.path(v, SCHEMA.fact))
     return batch
 
 
@@ -327,8 +320,7 @@ def _fact_sql(source: str, where: str = "") -> str:
             + look(VOTACAO, _dim_sql(VOTACAO, source), "v") + " " + where)
 
 
-_MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8') "
-                              "AND ANO_ELEICAO IN ('1998','2002','2006','2010','2014')")
+_MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8')")
 
 # National vote totals per candidacy and round, with candidate attributes.
 CANDIDATE_VOTE_TOTALS_SQL = _totals_sql()
@@ -383,7 +375,7 @@ def candidate_mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     when none is stored)."""
     votes, cands = _mart_inputs(spark, tables_dir)
     store = mart_store(spark, "candidate_mart", tables_dir)
-    if not store.has_current():
+    if not store.built_from(input_files_mark(votes, cands)):
         build_mart(store, votes, cands)
     return star_view(store)
 
@@ -416,6 +408,6 @@ def mart_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     is stored)."""
     votes, cands = _mart_inputs(spark, tables_dir)
     store = mart_store(spark, "candidate_mart", tables_dir)
-    if not store.has_current():
+    if not store.built_from(input_files_mark(votes, cands)):
         build_mart(store, votes, cands)
     return integrity_checks(store)

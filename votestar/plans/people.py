@@ -108,7 +108,7 @@ def candidate_identity_resolution(spark: SparkSession, tables_dir: str) -> DataF
     by candidacy rows; a person is named by its smallest ``TIPO:VALOR``."""
     cands = read_candidates(spark, tables_dir)
     cpf = cpf_normalize("CPF_CANDIDATO")
-    cpf_node = F.when(cpf.rlike(r"^[0-9]{11}$"), F.concat(F.lit("CPF:"), cpf))
+    cpf_node = F.when(cpf.rlike(r"^[0-9]{11}\z"), F.concat(F.lit("CPF:"), cpf))
     tit_node = F.concat(F.lit("TITULO:"), voter_number())
     ends = cands.select(cpf_node.alias("src"), tit_node.alias("dst")).distinct()
     nodes = (ends.select(F.col("src").alias("node")).unionByName(ends.select(F.col("dst").alias("node")))

@@ -43,7 +43,7 @@ def to_numbers_if_all_parse(df: DataFrame, columns=None) -> DataFrame:
     the other columns as they are.  One aggregation decides for all columns
     (its result is one row of flags, bounded by the column count)."""
     columns = list(columns or df.columns)
-    whole = r"^[+-]?[0-9]+$"
+    whole = r"^[+-]?[0-9]+\z"
     flags = df.agg(*[
         F.coalesce(F.bool_and(F.col(c).isNull() | is_numeric_text(c)), F.lit(True)).alias(f"n_{i}")
         for i, c in enumerate(columns)], *[
@@ -72,7 +72,7 @@ def cpf_check_digit_validation(spark: SparkSession, tables_dir: str) -> DataFram
     return cpf.select(
         "CPF_CANDIDATO",
         norm.alias("CPF_NORMALIZADO"),
-        F.col("CPF_CANDIDATO").rlike(r"^[0-9]{11}$").alias("FORMATO_OK"),
+        F.col("CPF_CANDIDATO").rlike(r"^[0-9]{11}\z").alias("FORMATO_OK"),
         cpf_check_ok(norm).alias("VALIDO"))
 
 

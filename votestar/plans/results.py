@@ -180,10 +180,13 @@ def party_vote_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame
     election, office and round."""
     votes, cands = _inputs(spark, tables_dir)
     keys = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "UF"]
-    totals = with_valid_totals(number_totals(votes, extra=["UF"]), keys)
+    checkpoint_dir(spark)
+    totals = number_totals(votes, extra=["UF"]).checkpoint(eager=True)
+    valid = totals.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(is_valid_number(), F.col("QTDE_VOTOS"))), F.lit(0)).alias("VOTOS_VALIDOS"))
     parties = (attribute_to_parties(totals, cands)
-               .groupBy(*keys, "NUMERO_PARTIDO").agg(F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS"),
-                                                     F.first("VOTOS_VALIDOS").alias("VOTOS_VALIDOS")))
+               .groupBy(*keys, "NUMERO_PARTIDO").agg(F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS"))
+               .join(valid, keys))
     return (parties
             .select(*keys, "NUMERO_PARTIDO", "QTDE_VOTOS",
                     F.when(F.col("VOTOS_VALIDOS") > 0, F.col("QTDE_VOTOS") / F.col("VOTOS_VALIDOS")).alias("SHARE")))

@@ -13,7 +13,8 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.votestar.warehouse.dir"
 
@@ -67,7 +68,9 @@ def warehouse_dir(spark: SparkSession) -> str:
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/votestar-warehouse"
+    # The configured folder itself: Spark's active one below it is new in every session.
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return root.rstrip("/") + "/votestar-warehouse"
 
 
 def input_tag(*paths: str) -> str:
@@ -76,6 +79,14 @@ def input_tag(*paths: str) -> str:
     return h.hexdigest()[:16]
 
 
+def input_files_mark(*tables: DataFrame) -> str:
+    """A mark of the files behind ``tables``; it changes when any file does."""
+    files = [t.select(F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+                      .alias("file")).distinct() for t in tables]
+    marks = [f.agg(F.count("file"), F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first() for f in files]
+    return ",".join(f"{count}:{total}" for count, total in marks)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder where ``job`` keeps its stored tables for the given inputs."""
     return f"{warehouse_dir(spark)}/{job}/{input_tag(*inputs)}"

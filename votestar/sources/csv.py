@@ -19,13 +19,17 @@ _QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8",
 
 def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = True) -> DataFrame:
     """Headered CSV files as text columns named by their header; ``columns``
-    must all be present and are returned in that order.
+    must all be present and are returned in that order.  Files read together
+    must share one header; a file with another one is an error.
 
     Quoted fields may hold line breaks, so by default each file is parsed
     whole by one task.  A source whose fields never hold line breaks can pass
     ``multi_line=False`` to let Spark split large files across tasks."""
-    df = (spark.read.options(header=True, inferSchema=False, multiLine=multi_line, **_QUOTING)
-          .csv(paths if isinstance(paths, str) else list(paths)))
+    reader = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, **_QUOTING)
+    paths = paths if isinstance(paths, str) else list(paths)
+    df = reader.csv(paths)
+    # Names come from one file; every other file's header is checked against them.
+    df = reader.schema(df.schema).option("enforceSchema", False).csv(paths)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"extract lacks columns {missing}")

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("inputs", T.StringType()),
 ])
 
 
@@ -53,9 +54,10 @@ class VersionedStore:
         w.save(self.path(version, name))
         return self.spark.read.format(self.fmt).load(self.path(version, name))
 
-    def commit(self, version: str, tables) -> None:
-        """Make ``version`` current: one appended record in the commit log."""
-        rec = self.spark.createDataFrame([(version, list(tables))], _COMMIT_SCHEMA)
+    def commit(self, version: str, tables, inputs: str | None = None) -> None:
+        """Make ``version`` current: one appended record in the commit log.
+        ``inputs`` is a mark of the files that it was built from."""
+        rec = self.spark.createDataFrame([(version, list(tables), inputs)], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(self._log)
 
     def current_version(self, table: str | None = None) -> str | None:
@@ -66,7 +68,9 @@ class VersionedStore:
             if table is not None:
                 log = log.where(F.array_contains("tables", table))
             row = log.agg(F.max("version").alias("v")).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return row[0]["v"] if row else None
 
@@ -77,5 +81,13 @@ class VersionedStore:
             raise FileNotFoundError(f"no committed version under {self.root}")
         return self.spark.read.format(self.fmt).load(self.path(version, name))
 
+    def built_from(self, inputs: str) -> bool:
+        """Whether the latest version was built from the files marked ``inputs``."""
+        version = self.current_version()
+        if version is None:
+            return False
+        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+        return log.where((F.col("version") == version) & (F.col("inputs") == inputs)).limit(1).count() > 0
+
     def has_current(self, table: str | None = None) -> bool:
         return self.current_version(table) is not None
