@@ -93,16 +93,51 @@ class BytePairs:
             self.shorter[ranks[token]] = held
             self.prefix[letters] = ranks[token]
         self.fits = cache(self.neighbours)
+        self.halves = cache(self.split_token)
+        self.whole = cache(lambda token: self.merged(self.tokens[token]) == [token])
+        self.born = lambda token: token if len(self.tokens[token]) > 1 else -1
+        self.lefts, self.rights = (cache(lambda token, side=side: self.spine(token, side)) for side in (0, 1))
         self.piece = Remembered(self.encode_piece)
 
-    def neighbours(self, a: int, b: int) -> bool:
-        """Whether merging leaves token ``b`` whole behind ``a`` (-1: the start)."""
-        return self.merged(self.tokens.get(a, b"") + self.tokens[b]) == [a, b][a < 0:]
+    def spine(self, token: int, side: int) -> tuple[tuple[int, int], ...]:
+        """The parts of ``token`` that lie at one end (0: left, 1: right) while
+        it is merged, each with the rank of the merge that ends it."""
+        found, until = [], len(self.ranks)
+        while True:
+            found.append((token, until))
+            halves = self.halves(token)
+            if halves is None:
+                return tuple(found)
+            token, until = halves[side], token
+
+    def split_token(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge gives ``token``; none for a single byte."""
+        parts = self.merged(self.tokens[token], 2)
+        return (parts[0], parts[1]) if len(parts) == 2 else None
 
-    def merged(self, data: bytes) -> list[int]:
-        """Ids after merging the neighbours of lowest rank first; for short input."""
+    def neighbours(self, a: int, b: int) -> bool:
+        """Whether merging leaves token ``b`` whole behind ``a`` (-1: the start).
+
+        A merge across the border happens if both parts there exist at once and
+        their joint rank comes before the merges that end them; of equal ranks
+        the left one comes first."""
+        if not self.whole(b):
+            return False
+        if a < 0:
+            return True
+        for one, one_ends in self.rights(a):
+            for other, other_ends in self.lefts(b):
+                if max(self.born(one), self.born(other)) <= min(one_ends, other_ends):
+                    joint = self.ranks.get(self.tokens[one] + self.tokens[other])
+                    if joint is not None and joint < one_ends and joint <= other_ends:
+                        return False
+        return True
+
+    def merged(self, data: bytes, least: int = 1) -> list[int]:
+        """Ids after merging the neighbours of lowest rank first, while more than
+        ``least`` parts remain; for short input."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.ranks.get(a + b, len(self.ranks)), i)
                            for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
