@@ -112,7 +112,10 @@ def with_next(docs: DataFrame, key: str, text: str, share: Column, carried: list
     moves = places.select("_place", "_key", F.col("_text").alias("_from")).join(before, "_place").drop("_place")
     # Keys may be null, which no join matches; a number and a flag stand for them.
     same = lambda key: (F.coalesce(key, F.lit(0)), key.isNull())
-    hold = docs.withColumns({"_id": same(F.col(key))[0], "_null": same(F.col(key))[1]})
+    # Both joins below read these rows by the same columns, so that texts and what
+    # was worked out from them are made and dealt out once.
+    hold = docs.select(*(c.alias(n) for c, n in zip(same(F.col(key)), ("_id", "_null"))),
+                       *(c for c in docs.columns if c != key))
     moves = moves.select(*(c.alias(n) for c, n in zip(same(F.col("_key")), ("_id", "_null"))), F.col("_from").alias("_text"),
                          *(c.alias(n) for c, n in zip(same(F.col("_to_key")), ("_to_id", "_to_null"))), "_to_text", "_share")
     sent = (hold.join(moves, ["_id", "_null", "_text"])
@@ -120,7 +123,8 @@ def with_next(docs: DataFrame, key: str, text: str, share: Column, carried: list
                     F.substring(F.col(text), F.lit(1), F.col("_share")).alias("next_text"),
                     *(F.col(c).alias(f"next_{c}") for c in carried))
             .dropDuplicates(["_id", "_null", "_text"]))
-    return hold.join(sent, ["_id", "_null", "_text"]).drop("_id", "_null", "_text")
+    return (hold.join(sent, ["_id", "_null", "_text"])
+            .withColumn(key, F.when(~F.col("_null"), F.col("_id"))).drop("_id", "_null", "_text"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
