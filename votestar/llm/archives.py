@@ -49,7 +49,7 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
         lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
                   f"WARC-Refers-To: <urn:page:{refers_to}>"]
     lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}", "", ""]
-    return gzip.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress("\r\n".join(lines).encode() + body + b"\r\n\r\n", 3, mtime=0)
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
