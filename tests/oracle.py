@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["votacao_secao", "candidatos", "legendas", "dim_candidato_salva"]
+TABLES = ["votacao_secao", "candidatos", "legendas", "dim_candidato_salva", "eleitorado_secao"]
 
 
 def duckdb_rows(tables_dir: str, sql: str):

@@ -38,6 +38,9 @@ VOTE_COLUMNS = [
     "DESCRICAO_CARGO", "NUMERO_CANDIDATO", "QTDE_VOTOS", "DATA_GERACAO", "HORA_GERACAO",
 ]
 
+# Registered voters per election year and polling section.
+ELECTORATE_COLUMNS = ["ANO_ELEICAO", "UF", "COD_MUN_TSE", "NOME_MUNICIPIO", "NUM_ZONA", "NUM_SECAO", "QTDE_ELEITORES"]
+
 # Columns of the stored candidate dimension (besides its bigint ID).
 CANDIDATE_DIM_COLUMNS = ["NOME_CANDIDATO", "NOME_URNA_CANDIDATO", "NUM_TITULO_ELEITORAL_CANDIDATO"]
 

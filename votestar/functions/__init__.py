@@ -2,6 +2,7 @@
 
 from votestar.functions.parsing import (
     is_numeric_text,
+    parse_number,
     parse_vote_count,
     stamp,
     zero_pad,
@@ -12,6 +13,7 @@ __all__ = [
     "cpf_check_ok",
     "cpf_normalize",
     "is_numeric_text",
+    "parse_number",
     "parse_vote_count",
     "stamp",
     "voter_number",

@@ -32,6 +32,16 @@ def is_numeric_text(c) -> Column:
     return F.trim(_col(c)).rlike(_DECIMAL)
 
 
+def parse_number(c, kind: str = "double") -> Column:
+    """A decimal number as ``kind`` (``double`` or ``bigint``); null for other
+    text, and as ``bigint`` for a number with a fraction."""
+    t = F.trim(_col(c))
+    number = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    if kind != "bigint":
+        return number.cast(kind)
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("bigint")).when(number % 1 == 0, number.try_cast("bigint"))
+
+
 def zero_pad(c, width: int = 12) -> Column:
     """Left-pad with zeros to ``width`` characters, keeping a leading sign in
     front and never cutting text that is already long enough; null stays null."""

@@ -18,11 +18,15 @@ from votestar.columns import (
     COALITION_COLUMNS,
     LEVEL_COLUMNS,
     MUNICIPIO,
+    UF,
     VOTE_CANDIDATE_KEYS,
 )
 from votestar.operators.joins import left_join_prefer_left
-from votestar.operators.rollups import votes_by_level
+from votestar.operators.rollups import equals_all, votes_by_level
+from votestar.plans.regional import busiest_state
+from votestar.session import job_dir
 from votestar.sources import read_candidates, read_coalitions, read_votes
+from votestar.sources.store import VersionedStore
 from votestar.sqltext import VOTE_SUM, cols
 
 
@@ -50,25 +54,61 @@ def candidates_with_coalitions(candidates: DataFrame, coalitions: DataFrame,
     return left_join_prefer_left(candidates, coalitions, keys)
 
 
-def votes_x_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Municipality-level totals joined with each ballot number's candidacy."""
-    return votes_with_candidates(read_votes(spark, tables_dir), read_candidates(spark, tables_dir))
+def _slice(df: DataFrame, year, office, state: str | None = None) -> DataFrame:
+    """The rows of one year, office and state; what is None restricts nothing."""
+    wanted = {"ANO_ELEICAO": year, "CODIGO_CARGO": office, "UF": state}
+    cond = equals_all({column: value for column, value in wanted.items() if value is not None})
+    return df if cond is None else df.where(cond)
 
 
-def votes_x_coalitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """National-level totals joined with matching party and coalition rows."""
-    return votes_with_coalitions(read_votes(spark, tables_dir), read_coalitions(spark, tables_dir))
+def votes_x_candidates(spark: SparkSession, tables_dir: str, year=None, office=None, level: int = MUNICIPIO,
+                       state: str | None = None) -> DataFrame:
+    """Totals (by default per municipality) joined with each ballot number's
+    candidacy, of one year, office and state where they are given."""
+    return votes_with_candidates(_slice(read_votes(spark, tables_dir), year, office, state),
+                                 _slice(read_candidates(spark, tables_dir), year, office), level)
 
 
-def candidates_x_coalitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def votes_x_coalitions(spark: SparkSession, tables_dir: str, year=None, office=None, level: int = 0,
+                       state: str | None = None) -> DataFrame:
+    """Totals (by default national) joined with matching party and coalition
+    rows, of one year, office and state where they are given."""
+    return votes_with_coalitions(_slice(read_votes(spark, tables_dir), year, office, state),
+                                 _slice(read_coalitions(spark, tables_dir), year, office), level)
+
+
+def candidates_x_coalitions(spark: SparkSession, tables_dir: str, year=None, office=None) -> DataFrame:
     """Candidacies with their party's coalition rows, the round ignored."""
-    return candidates_with_coalitions(read_candidates(spark, tables_dir), read_coalitions(spark, tables_dir))
+    return candidates_with_coalitions(_slice(read_candidates(spark, tables_dir), year, office),
+                                      _slice(read_coalitions(spark, tables_dir), year, office))
 
 
-def candidates_x_coalitions_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+def candidates_x_coalitions_by_round(spark: SparkSession, tables_dir: str, year=None, office=None) -> DataFrame:
     """Candidacies with their party's coalition rows of the same round."""
-    return candidates_with_coalitions(read_candidates(spark, tables_dir),
-                                      read_coalitions(spark, tables_dir), match_round=True)
+    return candidates_with_coalitions(_slice(read_candidates(spark, tables_dir), year, office),
+                                      _slice(read_coalitions(spark, tables_dir), year, office), match_round=True)
+
+
+def slice_joined_extract(spark: SparkSession, tables_dir: str, year="2010", office="6", level: int = UF,
+                         state: str | None = None) -> DataFrame:
+    """One slice of one state, joined and stored for study.
+
+    Stores votes with candidates, votes with coalitions (both of the state, at
+    ``level``) and the whole slice's candidacies with coalitions; returns the
+    first.  Without ``state`` it takes the one with most vote rows."""
+    if state is None:
+        state = busiest_state(_slice(read_votes(spark, tables_dir), year, office))
+    store = VersionedStore(spark, job_dir(spark, "slice_joined", tables_dir, f"{year}-{office}-{level}-{state}"))
+    version = store.new_version()
+    tables = {
+        "votes_x_candidates": votes_x_candidates(spark, tables_dir, year, office, level, state),
+        "votes_x_coalitions": votes_x_coalitions(spark, tables_dir, year, office, level, state),
+        "candidates_x_coalitions": candidates_x_coalitions(spark, tables_dir, year, office),
+    }
+    for name, table in tables.items():
+        store.write(version, name, table)
+    store.commit(version, list(tables))
+    return store.read("votes_x_candidates", version)
 
 
 def _join_sql(left_sql: str, left_cols, right: str, right_cols, keys, right_keys=None) -> str:
@@ -92,3 +132,9 @@ CANDIDATES_X_COALITIONS_SQL = _join_sql(
 CANDIDATES_X_COALITIONS_BY_ROUND_SQL = _join_sql(
     "SELECT * FROM candidatos", CANDIDATE_COLUMNS, "legendas", COALITION_COLUMNS,
     CANDIDATE_COALITION_KEYS + ["NUM_TURNO"])
+_L2 = LEVEL_COLUMNS[UF]
+_DEPUTIES = "ANO_ELEICAO = '2010' AND CODIGO_CARGO = '6'"
+SLICE_JOINED_EXTRACT_SQL = _join_sql(
+    f"SELECT {cols(_L2)}, {VOTE_SUM} AS QTDE_VOTOS FROM votacao_secao WHERE {_DEPUTIES} AND UF = (SELECT UF "
+    f"FROM votacao_secao WHERE {_DEPUTIES} GROUP BY UF ORDER BY count(*) DESC, UF LIMIT 1) GROUP BY {cols(_L2)}",
+    _L2 + ["QTDE_VOTOS"], "candidatos", CANDIDATE_COLUMNS, VOTE_CANDIDATE_KEYS)

@@ -124,10 +124,13 @@ def _write_mart(store: VersionedStore, source: DataFrame, dims: dict[str, DataFr
     return store.read(SCHEMA.fact, version)
 
 
-def build_mart(store: VersionedStore, votes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Build the whole mart from the extracts and replace the stored one."""
+def build_mart(store: VersionedStore, votes: DataFrame, candidates: DataFrame,
+               drop_incomplete: bool = False) -> DataFrame:
+    """Build the whole mart from the extracts and replace the stored one.
+    ``drop_incomplete`` leaves out source rows with any null."""
     checkpoint_dir(votes.sparkSession)
-    source = mart_source(votes, candidates).checkpoint(eager=True)
+    source = mart_source(votes, candidates)
+    source = (source.dropna(how="any") if drop_incomplete else source).checkpoint(eager=True)
     return _write_mart(store, source, build_dimensions(source), input_files_mark(votes, candidates))
 
 
@@ -205,6 +208,13 @@ def candidate_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_mart(mart_store(spark, "candidate_mart", tables_dir), votes, cands)
 
 
+def candidate_mart_complete_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart job without source rows that have a blank attribute, stored
+    apart from the mart that keeps them.  Returns the stored fact."""
+    votes, cands = _mart_inputs(spark, tables_dir)
+    return build_mart(mart_store(spark, "candidate_mart_complete", tables_dir), votes, cands, drop_incomplete=True)
+
+
 def candidate_mart_incremental_refresh(spark: SparkSession, tables_dir: str,
                                        first_years_upto: str = "2010") -> DataFrame:
     """Build the mart from the elections up to ``first_years_upto``, then
@@ -329,6 +339,9 @@ CANDIDATE_VOTE_TOTALS_COMPLETE_SQL = (
     f"SELECT * FROM ({CANDIDATE_VOTE_TOTALS_SQL}) t WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in BASE_VOTE_KEY
                    + [c for c in CANDIDATE_COLUMNS if c not in BASE_VOTE_KEY] + ["TOTAL_VOTACAO"]))
+CANDIDATE_MART_COMPLETE_SQL = _fact_sql(
+    f"SELECT * FROM ({_MART_SOURCE_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in dict.fromkeys([*BASE_VOTE_KEY, *CANDIDATE_COLUMNS])))
 DIM_INFO_ANO_SQL = _dim_sql(INFO_ANO, _MART_SOURCE_SQL)
 DIM_CANDIDATO_SQL = _candidato_sql(_MART_SOURCE_SQL)
 DIM_VOTACAO_SQL = _dim_sql(VOTACAO, _MART_SOURCE_SQL)

@@ -3,6 +3,7 @@
 from votestar.sources.tables import (
     read_candidates,
     read_coalitions,
+    read_electorate,
     read_stored_candidate_dim,
     read_votes,
     table_path,
@@ -12,6 +13,7 @@ from votestar.sources.tables import (
 __all__ = [
     "read_candidates",
     "read_coalitions",
+    "read_electorate",
     "read_stored_candidate_dim",
     "read_votes",
     "table_path",

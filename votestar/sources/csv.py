@@ -9,31 +9,55 @@ files do not split, so a stored table is kept as several part files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from votestar.functions import parse_number
+
 _QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = True) -> DataFrame:
-    """Headered CSV files as text columns named by their header; ``columns``
-    must all be present and are returned in that order.  Files read together
-    must share one header; a file with another one is an error.
+def _files_by_header(spark: SparkSession, paths) -> dict[str, list[str]]:
+    """The non-empty files below ``paths``, grouped by their header line.  Only
+    names and first lines reach the driver."""
+    files = [row.path for row in spark.read.format("binaryFile").load(paths).select("path").collect()]
+    found: dict[str, list[str]] = {}
+    for file in files:
+        for line in spark.read.text(file).head(1):
+            found.setdefault(line.value, []).append(file)
+    return found
+
+
+def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = True, null_tokens=(),
+                     numbers: dict[str, str] | None = None) -> DataFrame:
+    """Headered CSV files as text columns bound by name, whatever order each
+    file has them in; ``columns`` must all be present and are returned in that
+    order.  Header names hold no line breaks.
+
+    Values equal to one of ``null_tokens`` become null.  ``numbers`` maps
+    columns to the type (``bigint`` or ``double``) that they are then read as.
 
     Quoted fields may hold line breaks, so by default each file is parsed
     whole by one task.  A source whose fields never hold line breaks can pass
     ``multi_line=False`` to let Spark split large files across tasks."""
     reader = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, **_QUOTING)
-    paths = paths if isinstance(paths, str) else list(paths)
-    df = reader.csv(paths)
-    # Names come from one file; every other file's header is checked against them.
-    df = reader.schema(df.schema).option("enforceSchema", False).csv(paths)
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"extract lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string") for c in columns])
+    parts = []
+    for files in _files_by_header(spark, paths if isinstance(paths, str) else list(paths)).values():
+        df = reader.csv(files)
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"extract lacks columns {missing}")
+        parts.append(df.select(*[F.col(c).cast("string") for c in columns]))
+    if not parts:
+        raise ValueError("extract has no file with a header")
+    df = reduce(DataFrame.unionByName, parts)
+    if null_tokens:
+        df = df.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns])
+    return df.withColumns({c: parse_number(c, kind) for c, kind in (numbers or {}).items()})
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, quote_all: bool = False,

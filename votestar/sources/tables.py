@@ -15,11 +15,12 @@ from votestar.columns import (
     CANDIDATE_COLUMNS,
     CANDIDATE_DIM_COLUMNS,
     COALITION_COLUMNS,
+    ELECTORATE_COLUMNS,
     VOTE_COLUMNS,
 )
 
-VOTES, CANDIDATES, COALITIONS, STORED_CANDIDATE_DIM = (
-    "votacao_secao", "candidatos", "legendas", "dim_candidato_salva")
+VOTES, CANDIDATES, COALITIONS, STORED_CANDIDATE_DIM, ELECTORATE = (
+    "votacao_secao", "candidatos", "legendas", "dim_candidato_salva", "eleitorado_secao")
 
 
 def text_schema(columns) -> T.StructType:
@@ -56,6 +57,11 @@ def read_coalitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, COALITIONS, text_schema(COALITION_COLUMNS))
 
 
+def read_electorate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voters per election year and polling section, as text."""
+    return _read(spark, tables_dir, ELECTORATE, text_schema(ELECTORATE_COLUMNS))
+
+
 def read_stored_candidate_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The candidate dimension stored by an earlier load: bigint ID plus text."""
     return _read(spark, tables_dir, STORED_CANDIDATE_DIM, STORED_CANDIDATE_DIM_SCHEMA)
