@@ -63,6 +63,14 @@ def test_csv_export_round_trip(spark, odd):
                           "FROM dim_candidato_salva")
 
 
+def test_database_table_read_in_ranges(spark, monkeypatch):
+    from votestar.sources import jdbc
+    monkeypatch.setattr(jdbc, "ROWS_PER_TASK", 30)
+    back = jdbc.replace_table(spark.range(1, 101).withColumnRenamed("id", "ID"), "ranges_table")
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.ID for r in back.collect()) == list(range(1, 101))
+
+
 def test_csv_tricky_values(spark, scratch_dir):
     from votestar.sources.csv import read_csv_table, write_csv
     # Made-up values for the test, including a made-up name.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votestar.columns import ALL_LEVEL_COLUMNS, LEVEL_COLUMNS
+from votestar.columns import ALL_LEVEL_COLUMNS, LEVEL_COLUMNS, MUNZONA, SECAO
 from votestar.functions import parse_vote_count
 
 
@@ -60,23 +60,28 @@ def votes_by_level(votes: DataFrame, level: int, state: str | None = None,
 def votes_all_levels(votes: DataFrame) -> DataFrame:
     """All nine regional levels in one result, tagged with ``NIVEL``.
 
-    Votes are first summed per section (the finest level, which also
-    collapses repeated rows); one ``GROUPING SETS`` aggregation then rolls
-    those sums up to every level, so the expansion into levels runs over the
-    already shuffled section totals in parallel.  ``grouping_id`` tells a
+    Votes are first summed per section, which is the finest level as it
+    stands.  Those sums go to zones, and one ``GROUPING SETS`` aggregation rolls
+    the zones up to every other level, so only the far fewer zone totals are
+    expanded into levels.  ``grouping_id`` tells a
     null inside a level (a group value of its own) from a column outside it;
     columns outside a row's level are null.
     """
     cols = list(ALL_LEVEL_COLUMNS)
     sections = votes.groupBy(*cols).agg(vote_sum())
-    sets = [[F.col(c) for c in keys] for keys in LEVEL_COLUMNS.values()]
-    agg = sections.groupingSets(sets, *cols).agg(
+    finest = sections.select(F.lit(SECAO).alias("NIVEL"), *cols, "QTDE_VOTOS")
+    cols = list(LEVEL_COLUMNS[MUNZONA])
+    zones = sections.groupBy(*cols).agg(F.sum("QTDE_VOTOS").alias("QTDE_VOTOS"))
+    coarser = {level: keys for level, keys in LEVEL_COLUMNS.items() if level != SECAO}
+    sets = [[F.col(c) for c in keys] for keys in coarser.values()]
+    agg = zones.groupingSets(sets, *cols).agg(
         F.sum("QTDE_VOTOS").cast("bigint").alias("QTDE_VOTOS"), F.grouping_id(*cols).alias("_gid"))
     # grouping_id sets bit (n-1-i) when column i is *not* grouped.
     n = len(cols)
     nivel = None
-    for lvl, keys in LEVEL_COLUMNS.items():
+    for lvl, keys in coarser.items():
         gid = sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in keys)
         nivel = (F.when(F.col("_gid") == gid, F.lit(lvl)) if nivel is None
                  else nivel.when(F.col("_gid") == gid, F.lit(lvl)))
-    return agg.select(nivel.cast("int").alias("NIVEL"), *cols, "QTDE_VOTOS")
+    levels = agg.select(nivel.cast("int").alias("NIVEL"), *cols, "QTDE_VOTOS")
+    return finest.unionByName(levels, allowMissingColumns=True)
