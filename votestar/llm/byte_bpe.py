@@ -19,7 +19,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -32,7 +32,7 @@ from votestar.llm.common import blocks, read_table, widened
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _REMEMBERED = 400_000
-_BLOCK = 8 << 20
+_BLOCK = 4 << 20
 _TWO_SPACES = re.compile(r"\s\s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
@@ -40,12 +40,12 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 class Remembered(dict):
     """Results of ``make`` by key; starts afresh when it holds too many."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = _REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         value = self.make(key)
         if len(key) < 64:
@@ -92,12 +92,12 @@ class BytePairs:
                 held = self.prefix.setdefault(letters[:end], held)
             self.shorter[ranks[token]] = held
             self.prefix[letters] = ranks[token]
-        self.fits = cache(self.neighbours)
+        self.fits = lru_cache(_REMEMBERED)(self.neighbours)
         self.halves = cache(self.split_token)
         self.whole = cache(lambda token: self.merged(self.tokens[token]) == [token])
         self.born = lambda token: token if len(self.tokens[token]) > 1 else -1
         self.lefts, self.rights = (cache(lambda token, side=side: self.spine(token, side)) for side in (0, 1))
-        self.piece = Remembered(self.encode_piece)
+        self.piece = Remembered(self.encode_piece, _REMEMBERED // 8)
 
     def spine(self, token: int, side: int) -> tuple[tuple[int, int], ...]:
         """The parts of ``token`` that lie at one end (0: left, 1: right) while
@@ -173,8 +173,10 @@ class BytePairs:
     def encode(self, text: str) -> list[int]:
         return [number for piece in self.split.findall(text) for number in self.piece[piece]]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def bytes_of(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that ``ids`` (little-endian unsigned 32-bit integers) stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -184,40 +186,54 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 @cache
-def _encoder(path: str) -> tuple[BytePairs, TextEncoder]:
-    pairs = BytePairs(read_ranks(path))
-    return pairs, TextEncoder(pairs.encode)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(BytePairs(read_ranks(path)).encode)
+
+
+@cache
+def _tokens(path: str) -> dict[int, bytes]:
+    return {number: token for token, number in read_ranks(path).items()}
 
 
 def encode_texts(df: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``df`` with ``ids``: the ids of ``text``, as the bytes of little-endian
     unsigned 32-bit integers.  ``ranks`` is the rank file's path, the same on
     every machine.  A column of that name is replaced."""
-    return _with_binary(df, ids, text, lambda x: _encoder(ranks)[1].ids(x.decode()))
+    return _with_binary(df, text, {ids: lambda x: _encoder(ranks).ids(x.decode())})
 
 
 def decode_ids(df: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``df`` with ``decoded``: the bytes that ``ids`` stand for."""
-    return _with_binary(df, decoded, ids, lambda x: _encoder(ranks)[0].decode(x))
+    return _with_binary(df, ids, {decoded: lambda x: bytes_of(x, _tokens(ranks))})
+
+
+def round_trip(df: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass, by one Python process a task."""
+    return _with_binary(df, text, {ids: lambda x: _encoder(ranks).ids(x.decode()),
+                                   decoded: lambda x: bytes_of(x, _tokens(ranks))})
 
 
-def _with_binary(df: DataFrame, name: str, source: str, make: Callable[[bytes], bytes]) -> DataFrame:
-    df = df.drop(name)
-    names, at = [*df.columns, name], df.columns.index(source)
+def _with_binary(df: DataFrame, source: str, steps: dict[str, Callable[[bytes], bytes]]) -> DataFrame:
+    """``df`` with one column for each step, made from the column before it; the
+    first from ``source``.  Nulls count as empty."""
+    df = df.drop(*steps)
+    names, at = [*df.columns, *steps], df.columns.index(source)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, source, _BLOCK):
-            values = batch.column(at).cast(pa.binary()).to_pylist()
-            column = pa.array([make(x or b"") for x in values], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=names)
+            values, columns = batch.column(at).cast(pa.binary()).to_pylist(), batch.columns
+            for make in steps.values():
+                values = [make(x or b"") for x in values]
+                columns.append(pa.array(values, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return df.mapInArrow(add, widened(df, f"`{name}` binary"))
+    return df.mapInArrow(add, widened(df, ", ".join(f"`{name}` binary" for name in steps)))
 
 
 def document_ids(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Number and digest of every document's ids, and the digest of the text
     that they decode to."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    coded = decode_ids(encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    coded = round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
