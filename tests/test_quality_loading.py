@@ -148,3 +148,13 @@ def test_csv_extract_read_split_and_whole(spark, odd, scratch_dir):
     expected = votes.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in VOTE_COLUMNS])
     for got in (whole, split):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_csv_export_gets_more_files_with_more_rows(spark, monkeypatch):
+    import glob
+    from votestar.sources.store import VersionedStore
+    monkeypatch.setattr(loading, "ROWS_PER_FILE", 20)
+    dim = spark.range(200).select(F.col("id").alias("ID"))
+    store = VersionedStore(spark, f"{spark.conf.get('spark.votestar.warehouse.dir')}/growth_check", fmt="csv")
+    assert loading.export_dimension_csv(store, "dim", dim).count() == 200
+    assert len(glob.glob(f"{store.path(store.current_version(), 'dim')}/*.csv.gz")) >= 10

@@ -1,12 +1,13 @@
 """Run one job from the command line and store its result.
 
-    python -m votestar JOB TABLES_DIR OUTPUT [--format parquet|csv]
+    python -m votestar JOB TABLES_DIR OUTPUT [--format parquet|csv] [--set NAME=VALUE ...]
     spark-submit --py-files votestar.zip --conf spark.checkpoint.dir=hdfs:///shared/ck \\
         votestar/__main__.py candidate_mart_build hdfs:///landing/elections hdfs:///out/fact
 
 ``JOB`` is any public job function of ``votestar.plans`` or
 ``votestar.streaming.votes`` taking a session and the tables' folder;
-``--list`` prints them.  The result is written to a new folder (an existing
+``--list`` prints them.  ``--set`` gives a job's further parameters, such as
+``--set year=2010 --set office=6``.  The result is written to a new folder (an existing
 one is an error, never replaced).
 """
 
@@ -20,10 +21,12 @@ from pyspark.sql import SparkSession
 
 
 def available_jobs() -> dict:
-    from votestar.plans import builder, estimates, joined, loading, mart, people, quality, regional, results
+    from votestar.plans import (builder, estimates, joined, loading, mart, members, municipal_mart, people, quality,
+                                races, regional, results)
     from votestar.streaming import votes
     jobs = {}
-    for module in (builder, estimates, joined, loading, mart, people, quality, regional, results, votes):
+    for module in (builder, estimates, joined, loading, mart, members, municipal_mart, people, quality, races,
+                   regional, results, votes):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
@@ -31,12 +34,30 @@ def available_jobs() -> dict:
     return jobs
 
 
+def job_parameters(job, settings: list[str]) -> dict:
+    """``NAME=VALUE`` settings as arguments of ``job``, each of its default's
+    type; a list's values are parted by commas.  Raises ``ValueError`` for a
+    name that the job doesn't have or a value that doesn't fit."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    given = {}
+    for name, equals, value in (setting.partition("=") for setting in settings):
+        if not equals or name not in known:
+            raise ValueError(f"no parameter {name!r}; the job has {', '.join(known) or 'none'}")
+        default = known[name].default
+        if isinstance(default, tuple):
+            given[name] = tuple(value.split(","))
+        else:
+            given[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return given
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="votestar", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--list", action="store_true", help="list the available jobs")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -49,10 +70,14 @@ def main(argv=None) -> int:
         parser.error("JOB, TABLES_DIR and OUTPUT are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job}; see --list")
+    try:
+        parameters = job_parameters(jobs[args.job], args.set)
+    except ValueError as error:
+        parser.error(str(error))
     # Batch runs serve no web UI.
     spark = (SparkSession.builder.appName(f"votestar {args.job}")
              .config("spark.ui.enabled", "false").getOrCreate())
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **parameters)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.options(header=True, quote='"', escape='"').csv(args.output)
