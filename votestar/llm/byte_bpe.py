@@ -40,12 +40,12 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 class Remembered(dict):
     """Results of ``make`` by key; starts afresh when it holds too many."""
 
-    def __init__(self, make: Callable, most: int = _REMEMBERED):
+    def __init__(self, make: Callable):
         super().__init__()
-        self.make, self.most = make, most
+        self.make = make
 
     def __missing__(self, key):
-        if len(self) >= self.most:
+        if len(self) >= _REMEMBERED:
             self.clear()
         value = self.make(key)
         if len(key) < 64:
@@ -97,7 +97,7 @@ class BytePairs:
         self.whole = cache(lambda token: self.merged(self.tokens[token]) == [token])
         self.born = lambda token: token if len(self.tokens[token]) > 1 else -1
         self.lefts, self.rights = (cache(lambda token, side=side: self.spine(token, side)) for side in (0, 1))
-        self.piece = Remembered(self.encode_piece, _REMEMBERED // 8)
+        self.piece = Remembered(self.encode_piece)
 
     def spine(self, token: int, side: int) -> tuple[tuple[int, int], ...]:
         """The parts of ``token`` that lie at one end (0: left, 1: right) while
