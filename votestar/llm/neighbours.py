@@ -1,17 +1,21 @@
 """Nearest vectors by inner product.
 
-Vectors are kept in lists around centres (spherical k-means); a query looks
-through the lists whose centres are nearest.  Within a list, vectors are
-rotated at random and scanned in blocks of dimensions.  After each block a test
-asks whether the inner product can still reach the best found so far: of
-randomly rotated vectors, the rest of the product is close to normal with a
-spread that follows from the rests' lengths.  Candidates that fail are
-abandoned.  Those that remain are scored on the original vectors, in double
-precision.
+Every query is held against all vectors, part by part.  A sample of the vectors
+gives each query a bar first: as many products as a result needs reach it, so
+whatever lies below can't be among the nearest.  Vectors are rotated at random
+and scanned in blocks of dimensions.  After each block a test asks whether the
+inner product can still reach the bar: of randomly rotated vectors, the rest of
+the product is close to normal with a spread that follows from the rests'
+lengths.  Candidates that fail are abandoned.  Those that remain are scored on
+the original vectors, in double precision.
+
+Vectors aren't kept in lists of which a query sees only the nearest: where they
+form no clusters, true neighbours lie in all lists.  The work grows with the
+number of queries times that of vectors.
 
 Equal vectors are searched once: a candidate carries its smallest numbers, and
-equal queries share one search.  Large lists are split into parts, so that no
-task grows with a list.
+equal queries share one search.  A task holds one part of the vectors and one of
+the queries, neither of which grows with the table.
 
 Vectors that are null or all zero, or have another length than most of the
 sample, or hold a null or non-finite component take no part.  Rows equal in
@@ -25,59 +29,48 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from votestar.llm.common import read_table, stored
+from votestar.llm.common import read_table
 
-SAMPLE = 20_000  # vectors that the centres are fitted on, at most
-LIST_ROWS = 1000  # wanted vectors in a list
-MOST_LISTS = 4096
-PROBES = 24  # lists that a query looks through
-PART_ROWS = 20_000  # vectors in a part of a list
+SAMPLE = 20_000  # vectors that the bars are taken from, at most
+PART_ROWS = 20_000  # vectors, or queries, in a part
+LEAST_ROWS = 1000  # smaller parts aren't worth a task
 SPREADS = 4.0  # standard deviations by which a candidate may lag and stay
-_COLUMNS = 16  # dimensions in a block
-
-
-def fit_centres(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
-    """Unit vectors in the middle of ``count`` groups of directions."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    centres = unit[np.random.default_rng(0).choice(len(unit), min(count, len(unit)), replace=False)]
-    for _ in range(rounds):
-        nearest = (unit @ centres.T).argmax(axis=1)
-        total = np.zeros_like(centres)
-        np.add.at(total, nearest, unit)
-        size = np.linalg.norm(total, axis=1, keepdims=True)
-        centres = np.where(size > 0, total / np.maximum(size, 1e-12), centres)
-    return centres
+FEW = 0.05  # share of candidates that is scored without a look at further blocks
+_COLUMNS = 64  # dimensions in a block
+_QUERIES = 128  # queries that are multiplied at once
 
 
 def rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(1).standard_normal((width, width)))[0]
 
 
-class PartOfList:
+class Part:
     """Vectors rotated and kept by blocks of columns, with the length of what follows each block."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors, self.turn = vectors, rotation(vectors.shape[1])
         turned = vectors @ self.turn
         self.cuts = range(0, vectors.shape[1], _COLUMNS)
-        self.blocks = [np.ascontiguousarray(turned[:, at:at + _COLUMNS]) for at in self.cuts]
+        self.blocks = [np.ascontiguousarray(turned[:, at:at + _COLUMNS].T) for at in self.cuts]
         self.rest = [np.linalg.norm(turned[:, at + _COLUMNS:], axis=1) for at in self.cuts]
+        self.longest = np.linalg.norm(vectors, axis=1).max()
 
-    def nearest(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that can be among the ``count`` best, and their inner products."""
-        width, turned = len(query), query @ self.turn
-        first = self.vectors[:4 * count] @ query
-        bar = np.partition(first, -count)[-count] if len(first) >= count else -np.inf
-        rows, part = np.arange(len(self.vectors)), np.zeros(len(self.vectors))
+    def reaching(self, queries: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """For each query, which vectors can have an inner product of its bar or more."""
+        width, turned = queries.shape[1], queries @ self.turn
+        bars = (bars - 1e-12 * self.longest * np.linalg.norm(queries, axis=1))[:, None]  # products are rounded
+        part = np.zeros((len(queries), len(self.vectors)))
         for at, block, rest in zip(self.cuts, self.blocks, self.rest):
-            part = part + block[rows] @ turned[at:at + _COLUMNS]
+            part += turned[:, at:at + _COLUMNS] @ block
             left = width - at - _COLUMNS
             if left <= 0:
+                return part >= bars
+            lag = SPREADS * np.linalg.norm(turned[:, at + _COLUMNS:], axis=1) / np.sqrt(left)
+            stay = part + np.outer(lag, rest) >= bars
+            part[~stay] = -np.inf
+            if stay.mean() < FEW:
                 break
-            lag = SPREADS * rest[rows] * np.linalg.norm(turned[at + _COLUMNS:]) / np.sqrt(left)
-            stay = part + lag >= bar - 1e-9
-            rows, part = rows[stay], part[stay]
-        return rows, np.einsum("ij,j->i", self.vectors[rows], query)
+        return stay
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -103,9 +96,10 @@ def nearest_vectors(df: DataFrame, queries: Column, key: str = "vec_id", vector:
     widths = np.array([len(v) for v in sample])
     width = int(np.bincount(widths).argmax())
     rows = rows.where(F.size("vector") == width)
-    total = rows.count()
-    centres = fit_centres(_matrix(sample.filter(pa.array(widths == width))),
-                          min(MOST_LISTS, max(1, total // LIST_ROWS)))
+    total, asking = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    some = _matrix(sample.filter(pa.array(widths == width))).astype(np.float32)
+    spread = min(spark.sparkContext.defaultParallelism, total // LEAST_ROWS)
+    parts, shares = max(1, spread, -(-total // PART_ROWS)), max(1, -(-asking // PART_ROWS))
 
     # Equal vectors: the smallest numbers of each, as many as a result can need.
     same = Window.partitionBy("mark", "vector").orderBy("id")
@@ -113,37 +107,40 @@ def nearest_vectors(df: DataFrame, queries: Column, key: str = "vec_id", vector:
     groups = ranked.groupBy("mark", "vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     asked = rows.where("asks").groupBy("mark", "vector").agg(F.min("id").alias("query"))
 
-    def near(most: int):
-        def lists(batches):
-            for batch in batches:
-                close = _matrix(pa.chunked_array([batch.column(0)])) @ centres.T
-                best = np.argsort(-close, axis=1, kind="stable")[:, :most].astype(np.int32)
-                found = pa.FixedSizeListArray.from_arrays(pa.array(best.ravel()), best.shape[1]).cast(pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "lists"])
-        return lists
-
-    held = stored(groups.select("vector", "ids").mapInArrow(near(1), "vector array<float>, ids array<long>, lists array<int>")
-                  .select("vector", "ids", F.col("lists")[0].alias("list")), "lists")
-    parts = F.broadcast(held.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts")))
-    held = held.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("ids"), F.col("parts")).cast("int"))
-    probes = (asked.select("vector", "query").mapInArrow(near(PROBES), "vector array<float>, query long, lists array<int>")
-              .select("vector", "query", F.explode("lists").alias("list")).join(parts, "list")
-              .select("vector", "query", "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    def with_bars(batches):
+        for batch in batches:
+            bars = np.full(batch.num_rows, -np.inf)
+            if len(some) > count:
+                vectors, known = _matrix(pa.chunked_array([batch.column(0)])), some.T.astype(np.float64)
+                for at in range(0, len(vectors), _QUERIES):
+                    bars[at:at + _QUERIES] = np.partition(vectors[at:at + _QUERIES] @ known, -count - 1, axis=1)[:, -count - 1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bars)], names=[*batch.schema.names, "bar"])
+
+    every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+    held = (groups.select("vector", "ids", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part"))
+            .withColumn("share", every(shares)))
+    probes = (asked.select("vector", "query").mapInArrow(with_bars, "vector array<float>, query long, bar double")
+              .withColumn("share", F.pmod(F.xxhash64("query"), F.lit(shares)).cast("int")).withColumn("part", every(parts)))
 
     def search(vectors: pa.Table, asking: pa.Table) -> pa.Table:
         found: list[tuple] = []
         if vectors.num_rows and asking.num_rows:
-            part, ids = PartOfList(_matrix(vectors.column("vector"))), vectors.column("ids").to_pylist()
-            for query, values in zip(asking.column("query").to_pylist(), _matrix(asking.column("vector"))):
-                at, score = part.nearest(values, count + 1)
-                best = np.argsort(-score, kind="stable")
-                bar = score[best[min(count, len(best) - 1)]] if len(best) else 0
-                hits = sorted((-s, i) for r, s in zip(at[score >= bar], score[score >= bar]) for i in ids[r])
-                found += [(query, i, -s) for s, i in hits[:count + 1]]
+            part, ids = Part(_matrix(vectors.column("vector"))), vectors.column("ids").to_pylist()
+            numbers, queries = asking.column("query").to_pylist(), _matrix(asking.column("vector"))
+            bars = asking.column("bar").to_numpy()
+            for begin in range(0, len(queries), _QUERIES):
+                some_queries = slice(begin, begin + _QUERIES)
+                reaching = part.reaching(queries[some_queries], bars[some_queries])
+                for query, values, stay in zip(numbers[some_queries], queries[some_queries], reaching):
+                    at = np.flatnonzero(stay)
+                    score = np.einsum("ij,j->i", part.vectors[at], values)
+                    bar = np.partition(score, -count - 1)[-count - 1] if len(score) > count else -np.inf
+                    hits = sorted((-s, i) for r, s in zip(at[score >= bar], score[score >= bar]) for i in ids[r])
+                    found += [(query, i, -s) for s, i in hits[:count + 1]]
         return pa.table({name: pa.array([f[n] for f in found], kind) for n, (name, kind) in enumerate(
             (("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())))})
 
-    hits = held.groupBy("list", "part").cogroup(probes.groupBy("list", "part")).applyInArrow(
+    hits = held.groupBy("part", "share").cogroup(probes.groupBy("part", "share")).applyInArrow(
         search, "query long, vec_id long, score double")
     order = (F.col("score").desc(), F.col("vec_id"))
     best = (hits.withColumn("_n", F.row_number().over(Window.partitionBy("query").orderBy(*order)))
