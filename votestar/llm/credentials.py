@@ -25,6 +25,14 @@ from pyspark.sql import functions as F
 from votestar.llm.automaton import Automaton, compile_rules
 from votestar.llm.common import blocks, read_table, widened
 
+# A private key runs from its first line to the matching last one. If that is
+# missing, it ends with its base64 lines: those of 20 characters or more and one
+# shorter piece. Line breaks may be escaped, and lines quoted.
+_GAP = r"(?:\s|\\[nr]|[\"'>#,])+"
+_PRIVATE_KEY = (
+    r"-----BEGIN ((?:[A-Z]+ )?)PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    rf"|(?:{_GAP}[A-Z][A-Za-z]*-[A-Za-z]+:\s?\S+)*(?:(?:{_GAP}[A-Za-z0-9+/]{{20,}}=*)+(?:{_GAP}[A-Za-z0-9+/]+=*)?)?)")
+
 # kind: what the automaton looks for, the expression of a span, and the group
 # with its least length (shorter ones are dropped after matching). The first
 # leaves out long counted tails: counting several at once would multiply states.
@@ -36,7 +44,7 @@ RULES = {
     "hex": (r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
     "github": (r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     "slack": (r"xox[abprs]-[0-9]{2}", r"xox[abprs]-[0-9A-Za-z-]+", 0, 15),
-    "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", 0, 1),
+    "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", _PRIVATE_KEY, 0, 1),
 }
 BASE = ("assign", "access", "hex")
 _BLOCK = 16 << 20
@@ -57,8 +65,8 @@ def text_spans(text: str, kinds) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(out)]
 
 
-def documents_spans(texts: pa.Array, automaton: Automaton) -> dict[int, list[tuple[str, int, int]]]:
-    """Spans by row, for the rows that hold any."""
+def documents_spans(texts: pa.Array, automaton: Automaton, wanted=tuple(RULES)) -> dict[int, list[tuple[str, int, int]]]:
+    """Spans of the ``wanted`` kinds by row, for the rows that hold any secret."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False) + 1)
     data = np.frombuffer(b"\0".join([*(x or b"" for x in texts.cast(pa.binary()).to_pylist()), b""]), np.uint8)
     at, bits = automaton.scan(data)
@@ -66,13 +74,13 @@ def documents_spans(texts: pa.Array, automaton: Automaton) -> dict[int, list[tup
     first = np.flatnonzero(np.diff(rows, prepend=-1))
     flags = np.bitwise_or.reduceat(bits, first) if len(first) else []
     kinds = list(RULES)
-    return {int(row): text_spans(texts[int(row)].as_py(), {k for i, k in enumerate(kinds) if flag >> i & 1})
+    return {int(row): text_spans(texts[int(row)].as_py(), {k for i, k in enumerate(kinds) if flag >> i & 1 and k in wanted})
             for row, flag in zip(rows[first], flags)}
 
 
-def scan_secrets(df: DataFrame, text: str = "text", spans: str = "secret_spans") -> DataFrame:
+def scan_secrets(df: DataFrame, text: str = "text", spans: str = "secret_spans", kinds=tuple(RULES)) -> DataFrame:
     """``df`` with a column ``spans``: array of (kind, start, end), empty where
-    a text holds no secret.  A column of that name is replaced."""
+    a text holds no secret of ``kinds``.  A column of that name is replaced."""
     df = df.drop(spans)
     automaton = _automaton()
     names = df.columns
@@ -80,7 +88,7 @@ def scan_secrets(df: DataFrame, text: str = "text", spans: str = "secret_spans")
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in blocks(batches, text, _BLOCK):
-            found = documents_spans(batch.column(names.index(text)), automaton)
+            found = documents_spans(batch.column(names.index(text)), automaton, kinds)
             column = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in found.get(row, [])]
                                for row in range(batch.num_rows)], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*names, spans])
@@ -103,10 +111,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         _joined(F.col("secret_spans")).alias("spans"))
 
 
-def redact_secrets(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with every secret span of ``text`` replaced by ``[kind]``; spans
+def redact_secrets(df: DataFrame, text: str = "text", kinds=tuple(RULES)) -> DataFrame:
+    """``df`` with every secret span (of ``kinds``) of ``text`` replaced by ``[kind]``; spans
     that overlap are replaced together, under the first one's kind."""
-    found = scan_secrets(df, text, "_secret_spans")
+    found = scan_secrets(df, text, "_secret_spans", kinds)
     start = {"text": F.lit(""), "at": F.lit(0)}
 
     def add(done, span):
