@@ -43,7 +43,7 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]{2}", r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
     "github": (r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    "slack": (r"xox[abprs]-[0-9]{2}", r"xox[abprs]-[0-9A-Za-z-]+", 0, 15),
+    "slack": (r"xox[abprs]-[0-9A-Za-z-]", r"xox[abprs]-[0-9A-Za-z-]+", 0, 15),
     "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", _PRIVATE_KEY, 0, 1),
 }
 BASE = ("assign", "access", "hex")
