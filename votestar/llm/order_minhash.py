@@ -1,15 +1,19 @@
 """Document fingerprints whose likeness falls with the edit distance.
 
-Order MinHash: the k-mers of a text (here of ``K`` neighbouring words or parts
-of words) are numbered by occurrence, so that repeats stay distinct.  For each
-component the two least of them under that component's order are chosen,
-put back in text order and hashed together.  Texts that share k-mers in another
-order therefore differ, which plain MinHash can't tell.
+Order MinHash: the k-mers of a text (here of ``K`` neighbouring words) are
+numbered by occurrence, so that repeats stay distinct.  For each component the
+two least of them under that component's order are chosen, put back in text
+order and hashed together.  Texts that share k-mers in another order therefore
+differ, which plain MinHash can't tell.
 
 The orders are rotations of one order by hash value: component c starts at c/M
 of the hash range and wraps around.  So one sort serves them all, and short
 texts fill every component too.
 
+Letters of scripts that put no spaces between words count as words of their own,
+and so do those of runs longer than any word, so that k-mers are the same again
+behind an edit.
+
 Everything is built-in column functions.  Null texts count as empty; a text
 without k-mers has a fingerprint of its own kind.
 """
@@ -25,7 +29,13 @@ from votestar.operators.keys import assign_dense_ids
 K = 3
 TUPLE = 2  # k-mers of a component
 COMPONENTS = 64
+LONGEST = 64  # letters of a word
 DIGITS = 4  # hexadecimal digits of a component
+# Thai to Myanmar, Khmer, Tai and Balinese, Chinese and Japanese (without Hangul), Javanese, wide forms.
+_UNSPACED = (r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{1950}-\x{1AAF}\x{1B00}-\x{1B7F}\x{2E80}-\x{312F}\x{3190}-\x{A4CF}"
+             r"\x{A980}-\x{A9FF}\x{AA60}-\x{AADF}\x{F900}-\x{FAFF}\x{FF00}-\x{FF9F}\x{1AFF0}-\x{1B16F}\x{20000}-\x{3FFFF}")
+_LETTER = rf"[^\s{_UNSPACED}]"
+_WORD = rf"(?<!{_LETTER}){_LETTER}{{1,{LONGEST}}}+(?!{_LETTER})|\S"
 # A k-mer is one long: 32 bits of hash above 31 bits of position (no text has more words).
 _PLACE_BITS = 31
 
@@ -36,7 +46,7 @@ def _hash_bits(value: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The text's fingerprint: ``COMPONENTS`` groups of hexadecimal digits."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), F.lit(0))
     place_mask = F.lit((1 << _PLACE_BITS) - 1).cast("long")
     pack = lambda value, place: F.shiftleft(F.shiftrightunsigned(value, 32), _PLACE_BITS).bitwiseOR(place)
 
