@@ -1,11 +1,11 @@
 """Classes of nearly equal documents.
 
 Documents are compared by their shingles, runs of five words in lower case.
-ProbMinHash draws a signature from a document's weighted shingles: each shingle
-arrives at random times, the more often the greater its weight (one plus the
-logarithm of its count), and lands in a random register, which keeps the
-earliest.  A shingle stops once it can't be first anywhere.  Two signatures
-agree in a register with the documents' probability Jaccard similarity.
+ProbMinHash draws a signature from a document's different shingles: each shingle
+arrives at random times and lands in a random register, which keeps the earliest.
+A shingle stops once it can't be first anywhere.  All shingles have the same
+weight however often they occur, so two signatures agree in a register with the
+Jaccard similarity of the documents' sets, by which pairs are judged too.
 
 Documents that agree in all registers of a band are candidates; a pair counts
 when the Jaccard similarity of their sets of shingles is ``SIMILARITY`` or more.
@@ -48,8 +48,8 @@ def _mix(value: np.ndarray) -> np.ndarray:
     return value ^ value >> np.uint64(31)
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and count of every text's different shingles, by row and hash."""
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every text's different shingles, by row and hash."""
     words = [text.lower().split() for text in texts]
     sizes = np.array([len(w) for w in words], np.int64)
     padded = np.maximum(sizes, WORDS * (sizes > 0))  # short texts are filled up with zeros
@@ -67,26 +67,24 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row, value = row[order], value[order]
     first = np.ones(len(row), bool)
     first[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    at = np.flatnonzero(first)
-    return row[at], value[at], np.diff(np.append(at, len(row)))
+    return row[first], value[first]
 
 
-def signatures(row: np.ndarray, value: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
-    """ProbMinHash of weighted elements: for each row, the shingle that was first in each register."""
+def signatures(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """ProbMinHash of elements of equal weight: for each row, the shingle that was first in each register."""
     first_time = np.full(rows * _REGISTERS, np.inf)
     winner = np.zeros(rows * _REGISTERS, np.uint64)
-    rate = 1 + np.log(count)
     time, arrival = np.zeros(len(row)), 0
     while len(row):
         arrival += 1
         draw = _mix(value + np.uint64(arrival * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / rate
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
         register = row * _REGISTERS + (_mix(draw) % np.uint64(_REGISTERS)).astype(np.int64)
         np.minimum.at(first_time, register, time)
         won = first_time[register] == time
         winner[register[won]] = value[won]
         going = time < first_time.reshape(rows, _REGISTERS).max(axis=1)[row]
-        row, value, rate, time = row[going], value[going], rate[going], time[going]
+        row, value, time = row[going], value[going], time[going]
     return winner.reshape(rows, _REGISTERS)
 
 
@@ -94,8 +92,8 @@ def _bands(df: DataFrame) -> DataFrame:
     """``node`` and its ``bands``: one number for each, null for a text without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", _BLOCK):
-            row, value, count = shingles([x or "" for x in batch.column(2).to_pylist()])
-            signed = signatures(row, value, count, batch.num_rows).reshape(-1, BANDS, ROWS)
+            row, value = shingles([x or "" for x in batch.column(2).to_pylist()])
+            signed = signatures(row, value, batch.num_rows).reshape(-1, BANDS, ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signed.shape[:2]).copy()
             for step in range(ROWS):
                 band = _mix(band + signed[:, :, step] * np.uint64(2 * step + 3))
@@ -110,7 +108,7 @@ def _bands(df: DataFrame) -> DataFrame:
 def _shingle_sets(df: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", _BLOCK):
-            row, value, _ = shingles([x or "" for x in batch.column(1).to_pylist()])
+            row, value = shingles([x or "" for x in batch.column(1).to_pylist()])
             short = (value >> np.uint64(32)).astype("<u4")
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
             sets = [np.unique(short[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
