@@ -41,6 +41,17 @@ def test_stream_survives_restart(spark, odd, scratch_dir, job, sql):
     assert_same(again, odd, sql)
 
 
+def test_reported_sections_are_a_plain_table(spark, odd, scratch_dir):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    os.makedirs(landing)
+    assert sv.counting_progress(spark, landing, state_dir=state).count() == 0
+    for first in (2, 4):
+        _land(odd, landing, parts=4, first=first)
+        counts = sv.counting_progress(spark, landing, state_dir=state)
+    sections = spark.read.parquet(f"{state}/sections")
+    assert sections.count() == sections.distinct().count() == counts.agg({"SECOES": "sum"}).first()[0] > 0
+
+
 def test_registered_streams(spark, sf0001):
     assert_same(sv.streaming_vote_totals(spark, sf0001), sf0001, sv.STREAMING_VOTE_TOTALS_SQL)
     assert_same(sv.streaming_count_progress(spark, sf0001), sf0001, sv.STREAMING_COUNT_PROGRESS_SQL)

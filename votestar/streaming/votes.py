@@ -2,9 +2,9 @@
 
 The section-vote extract is read as a stream of landed Parquet files, a few
 files per micro-batch.  Every job keeps its state in Spark's state store
-under a checkpoint folder in the shared checkpoint location, and writes its
-changes through an update log, so a restart after a stop neither loses nor
-double-counts rows.  No watermark drops late rows: a re-issued row arriving
+under a checkpoint folder in the shared checkpoint location, so a restart after a stop
+neither loses nor double-counts rows.  Jobs whose results change write them
+through an update log; the one that only appends uses Spark's Parquet sink.  No watermark drops late rows: a re-issued row arriving
 after a newer one still competes on its stamp, not on its arrival.
 """
 
@@ -32,11 +32,11 @@ def vote_stream(spark: SparkSession, source: str, files_per_batch: int = 64) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def _run(stream: DataFrame, mode: str, state_dir: str, log: UpdateLog):
+def _run(stream: DataFrame, state_dir: str, log: UpdateLog):
     """Process every file available now, then stop (a scheduler re-runs the
     job as extracts land; a long-running deployment would use a processing
     time trigger instead)."""
-    query = (stream.writeStream.outputMode(mode)
+    query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .foreachBatch(log.writer()).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -56,7 +56,7 @@ def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None
     totals = (vote_stream(spark, source, files_per_batch)
               .groupBy(*TOTALS_KEY).agg(F.coalesce(F.sum(parse_vote_count()), F.lit(0)).cast("bigint")
                                         .alias("QTDE_VOTOS")))
-    _run(totals, "update", state_dir, log)
+    _run(totals, state_dir, log)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TOTALS_KEY]
                           + [T.StructField("QTDE_VOTOS", T.LongType())])
     log.compact_if_needed(spark, schema, TOTALS_KEY)
@@ -66,15 +66,17 @@ def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None
 def counting_progress(spark: SparkSession, source: str, state_dir: str | None = None,
                       files_per_batch: int = 64) -> DataFrame:
     """Number of sections reported per state, election, office and round.
-    The stream keeps each (contest round, section) once; the log holds each
-    newly seen section exactly once, and the counts are a grouping of it."""
+    The stream keeps each (contest round, section) once and appends it to a
+    Parquet table when first seen; the counts are a grouping of that table."""
     state_dir = _state_dir(spark, "stream_progress", source, state_dir)
-    log = UpdateLog(f"{state_dir}/result")
+    sections = f"{state_dir}/sections"
     key = PROGRESS_KEY + ["NUM_ZONA", "NUM_SECAO"]
     seen = vote_stream(spark, source, files_per_batch).select(*key).dropDuplicates(key)
-    _run(seen, "append", state_dir, log)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in key])
-    return (log.rows(spark, schema).select(*key).distinct()
+    # The table has a checkpoint of its own: one that belongs to another result would skip sections.
+    (seen.writeStream.outputMode("append").format("parquet").option("path", sections)
+     .option("checkpointLocation", f"{state_dir}/sections_checkpoint").trigger(availableNow=True).start()
+     .awaitTermination())
+    return (spark.read.schema(seen.schema).parquet(sections)
             .groupBy(*PROGRESS_KEY).agg(F.count(F.lit(1)).alias("SECOES")))
 
 
@@ -96,7 +98,7 @@ def deduplicated_extract(spark: SparkSession, source: str, state_dir: str | None
     best = (vote_stream(spark, source, files_per_batch)
             .groupBy(*VOTE_KEY).agg(F.min(_preference(VOTE_COLUMNS)).alias("_best"))
             .select(*[F.col("_best")[c].alias(c) for c in VOTE_COLUMNS]))
-    _run(best, "update", state_dir, log)
+    _run(best, state_dir, log)
     log.compact_if_needed(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
     return log.current(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
 
