@@ -13,6 +13,9 @@ it over a whole table:
 - ``near_duplicates`` -- classes of nearly equal documents
 - ``languages`` -- the languages of a document and their shares
 - ``credentials`` -- secrets in texts
+- ``sentence_pieces`` -- SentencePiece ids and their decoding
+- ``fill_in_middle`` -- texts rearranged for filling in a middle part
+- ``manifests`` -- a Merkle tree over a table, with a proof for each row
 
 Nothing outside this package imports it.
 """

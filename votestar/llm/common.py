@@ -36,11 +36,12 @@ def widened(df: DataFrame, added: str) -> StructType:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str, most: int) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``most`` bytes of ``text``
-    (one row at least), which bounds the memory of vectorised work."""
+    """The rows of ``batches`` in slices of about ``most`` bytes, or list
+    elements, of ``text`` (one row at least), which bounds the memory of vectorised work."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        sizes = pc.binary_length(column).fill_null(0).to_pylist()
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        sizes = length(column).fill_null(0).to_pylist()
         start, held = 0, 0
         for row, size in enumerate(sizes):
             if held and held + size > most:
