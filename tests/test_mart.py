@@ -53,10 +53,6 @@ def test_mart_covers_all_years_of_its_offices(spark, odd):
     assert_same(mart.fact_candidatos_build(spark, odd), odd, mart.FACT_CANDIDATOS_SQL)
 
 
-def test_fact_append(spark, sf001):
-    assert_same(mart.fact_append_batch(spark, sf001), sf001, mart.FACT_APPEND_BATCH_SQL)
-
-
 def test_stored_dimension_jobs(spark, sf001):
     assert_same(mart.candidate_name_canonicalization(spark, sf001), sf001,
                 mart.CANDIDATE_NAME_CANONICALIZATION_SQL)

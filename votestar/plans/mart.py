@@ -7,10 +7,9 @@ voter number with canonical names) and the vote total (``dim_votacao``) --
 and a fact table holds one row of surrogate keys per source row.
 
 Every slice (year, office) is read in one scan and each table is computed
-and written once per run.  The source is checkpointed because all four
-tables derive from it.  Dimensions are written before the fact resolves its
-keys against them, and the four tables become visible together through the
-store's commit log.
+and written once per run: first the source, then the dimensions, which one
+reading of it gives, and last the fact, which resolves its keys against them.
+The four tables become visible together through the store's commit log.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from votestar.functions import zero_pad
 from votestar.operators.dimensions import (
     build_fact,
     extract_dimension,
+    extract_dimensions,
     max_per_key,
     merge_dimension,
 )
@@ -41,7 +41,7 @@ TITULO = "NUM_TITULO_ELEITORAL_CANDIDATO"
 INFO_ANO = Dimension("dim_info_ano", CANDIDATE_COLUMNS, "ID_DIM_INFO_ANO",
                      key=("ANO_ELEICAO", "CPF_CANDIDATO", "NUM_TURNO", "SIGLA_UE"))
 CANDIDATO = Dimension("dim_candidato", ("NOME_CANDIDATO", "NOME_URNA_CANDIDATO", TITULO),
-                      "ID_DIM_CANDIDATO", key=(TITULO,))
+                      "ID_DIM_CANDIDATO", key=(TITULO,), greatest=("NOME_CANDIDATO", "NOME_URNA_CANDIDATO"))
 VOTACAO = Dimension("dim_votacao",
                     ("ANO_ELEICAO", "CPF_CANDIDATO", "NUM_TURNO", "TOTAL_VOTACAO", "SIGLA_UE"),
                     "ID_DIM_VOTACAO", key=("ANO_ELEICAO", "CPF_CANDIDATO", "NUM_TURNO", "SIGLA_UE"),
@@ -105,62 +105,50 @@ def canonical_candidates(members: DataFrame) -> DataFrame:
 
 def build_dimensions(source: DataFrame) -> dict[str, DataFrame]:
     """The three mart dimensions of ``source`` (dim_candidato canonicalized)."""
-    return {
-        INFO_ANO.name: extract_dimension(source, INFO_ANO),
-        CANDIDATO.name: canonical_candidates(source.select(*CANDIDATO.columns)),
-        VOTACAO.name: extract_dimension(source, VOTACAO),
-    }
+    return extract_dimensions(source, SCHEMA.dimensions)
 
 
-def _write_mart(store: VersionedStore, source: DataFrame, dims: dict[str, DataFrame],
-                inputs: str | None = None) -> DataFrame:
+def write_dimensions(store: VersionedStore, version: str, source: DataFrame) -> dict[str, DataFrame]:
+    """The mart dimensions of ``source``, stored in ``version``."""
+    return {name: store.write(version, name, df) for name, df in build_dimensions(source).items()}
+
+
+def _write_mart(store: VersionedStore, source: DataFrame, inputs: str | None = None) -> DataFrame:
     """Write source, dimensions and fact as one new version, then commit it."""
+    checkpoint_dir(store.spark)
     version = store.new_version()
-    stored_source = store.write(version, SOURCE_TABLE, source)
-    stored_dims = {name: store.write(version, name, df) for name, df in dims.items()}
-    fact = build_fact(stored_source, stored_dims, SCHEMA)
-    store.write(version, SCHEMA.fact, fact)
+    source = store.write(version, SOURCE_TABLE, source)
+    dims = write_dimensions(store, version, source)
+    fact = store.write(version, SCHEMA.fact, build_fact(source, dims, SCHEMA))
     store.commit(version, [SOURCE_TABLE, *dims, SCHEMA.fact], inputs)
-    return store.read(SCHEMA.fact, version)
+    return fact
 
 
 def build_mart(store: VersionedStore, votes: DataFrame, candidates: DataFrame,
                drop_incomplete: bool = False) -> DataFrame:
     """Build the whole mart from the extracts and replace the stored one.
     ``drop_incomplete`` leaves out source rows with any null."""
-    checkpoint_dir(votes.sparkSession)
     source = mart_source(votes, candidates)
-    source = (source.dropna(how="any") if drop_incomplete else source).checkpoint(eager=True)
-    return _write_mart(store, source, build_dimensions(source), input_files_mark(votes, candidates))
+    return _write_mart(store, source.dropna(how="any") if drop_incomplete else source, input_files_mark(votes, candidates))
+
+
+def other_slices(rows: DataFrame, votes: DataFrame) -> DataFrame:
+    """``rows`` of the slices that ``votes`` doesn't hold."""
+    return rows.join(votes.select(*SLICE).distinct(), SLICE, "left_anti")
 
 
 def refresh_mart(store: VersionedStore, new_votes: DataFrame, new_candidates: DataFrame) -> DataFrame:
     """Merge newly landed slices into the stored mart.
 
-    The stored source keeps its other slices and takes the new slices' rows
-    in place of any earlier copy; every dimension becomes the distinct union
-    of the new members and those that the other slices still hold, renumbered; names are canonicalized again;
-    and the fact is rebuilt for every slice, because IDs move.  The result
-    equals a full rebuild, and repeating a refresh changes nothing.
+    The stored source keeps its other slices and takes the new slices' rows in
+    place of any earlier copy.  Dimensions and fact are built from it for every
+    slice, because IDs move.  The result equals a full rebuild, and repeating a
+    refresh changes nothing.
     """
-    spark = new_votes.sparkSession
-    checkpoint_dir(spark)
-    version = store.current_version()
-    if version is None:
+    if not store.has_current(SOURCE_TABLE):
         return build_mart(store, new_votes, new_candidates)
-    new_source = mart_source(new_votes, new_candidates).checkpoint(eager=True)
-    new_slices = new_source.select(*SLICE).distinct()
-    old_source = store.read(SOURCE_TABLE, version)
-    # The merged source needs no checkpoint: both parts are materialised and it
-    # is written to the store before anything reads it twice.
-    kept = old_source.join(new_slices, SLICE, "left_anti")
-    source = kept.unionByName(new_source)
-    dims = {
-        INFO_ANO.name: merge_dimension(new_source, kept, INFO_ANO),
-        VOTACAO.name: merge_dimension(new_source, kept, VOTACAO),
-        CANDIDATO.name: canonical_candidates(source.select(*CANDIDATO.columns)),
-    }
-    return _write_mart(store, source, dims)
+    kept = other_slices(store.read(SOURCE_TABLE), new_votes)
+    return _write_mart(store, kept.unionByName(mart_source(new_votes, new_candidates)))
 
 
 def _mart_inputs(spark: SparkSession, tables_dir: str):
@@ -227,24 +215,6 @@ def candidate_mart_incremental_refresh(spark: SparkSession, tables_dir: str,
     return refresh_mart(store, votes.where(new), cands.where(new))
 
 
-def fact_append_batch(spark: SparkSession, tables_dir: str, year: str = "2010",
-                      office: str = "6") -> DataFrame:
-    """Append the fact rows of one slice, keys resolved against the current
-    dimensions (built from the whole input on the first run), to the stored
-    fact.  Earlier rows stay; running twice stores the slice twice."""
-    store = mart_store(spark, "candidate_mart_append", tables_dir)
-    votes, cands = _mart_inputs(spark, tables_dir)
-    if not store.built_from(input_files_mark(votes, cands)):
-        build_mart(store, votes, cands)
-    v = store.current_version(SCHEMA.fact)
-    dims = {d.name: store.read(d.name, v) for d in SCHEMA.dimensions}
-    source = store.read(SOURCE_TABLE, v).where(
-        (F.col("ANO_ELEICAO") == str(year)) & (F.col("CODIGO_CARGO") == str(office)))
-    batch = build_fact(source, dims, SCHEMA).checkpoint(eager=True)
-    batch.write.mode("append").parquet(store.path(v, SCHEMA.fact))
-    return batch
-
-
 # --------------------------------------------------------------------------
 # The stored candidate dimension
 # --------------------------------------------------------------------------
@@ -317,7 +287,7 @@ def _candidato_sql(source: str) -> str:
             f"WHERE {TITULO} IS NOT NULL GROUP BY {TITULO})")
 
 
-def _fact_sql(source: str, where: str = "") -> str:
+def fact_sql(source: str, where: str = "") -> str:
     def look(dim, dim_sql, alias):
         key = list(dim.key)
         on = " AND ".join(f"s.{k} = {alias}.{k}" for k in key)
@@ -330,7 +300,7 @@ def _fact_sql(source: str, where: str = "") -> str:
             + look(VOTACAO, _dim_sql(VOTACAO, source), "v") + " " + where)
 
 
-_MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8')")
+MART_SOURCE_SQL = _totals_sql("WHERE CODIGO_CARGO IN ('1','3','5','6','7','8')")
 
 # National vote totals per candidacy and round, with candidate attributes.
 CANDIDATE_VOTE_TOTALS_SQL = _totals_sql()
@@ -339,14 +309,13 @@ CANDIDATE_VOTE_TOTALS_COMPLETE_SQL = (
     f"SELECT * FROM ({CANDIDATE_VOTE_TOTALS_SQL}) t WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in BASE_VOTE_KEY
                    + [c for c in CANDIDATE_COLUMNS if c not in BASE_VOTE_KEY] + ["TOTAL_VOTACAO"]))
-CANDIDATE_MART_COMPLETE_SQL = _fact_sql(
-    f"SELECT * FROM ({_MART_SOURCE_SQL}) WHERE "
+CANDIDATE_MART_COMPLETE_SQL = fact_sql(
+    f"SELECT * FROM ({MART_SOURCE_SQL}) WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in dict.fromkeys([*BASE_VOTE_KEY, *CANDIDATE_COLUMNS])))
-DIM_INFO_ANO_SQL = _dim_sql(INFO_ANO, _MART_SOURCE_SQL)
-DIM_CANDIDATO_SQL = _candidato_sql(_MART_SOURCE_SQL)
-DIM_VOTACAO_SQL = _dim_sql(VOTACAO, _MART_SOURCE_SQL)
-FACT_CANDIDATOS_SQL = _fact_sql(_MART_SOURCE_SQL)
-FACT_APPEND_BATCH_SQL = _fact_sql(_MART_SOURCE_SQL, "WHERE s.ANO_ELEICAO = '2010' AND s.CODIGO_CARGO = '6'")
+DIM_INFO_ANO_SQL = _dim_sql(INFO_ANO, MART_SOURCE_SQL)
+DIM_CANDIDATO_SQL = _candidato_sql(MART_SOURCE_SQL)
+DIM_VOTACAO_SQL = _dim_sql(VOTACAO, MART_SOURCE_SQL)
+FACT_CANDIDATOS_SQL = fact_sql(MART_SOURCE_SQL)
 # The stored candidate dimension collapsed per voter number, as stored.
 CANDIDATE_NAME_CANONICALIZATION_SQL = _candidato_sql("SELECT * FROM dim_candidato_salva")
 # Distinct union of the extract's padded members and the stored ones.

@@ -14,8 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -23,6 +22,8 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
     T.StructField("inputs", T.StringType()),
+    T.StructField("appended", T.ArrayType(T.StringType())),
+    T.StructField("slices", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 
 
@@ -54,40 +55,54 @@ class VersionedStore:
         w.save(self.path(version, name))
         return self.spark.read.format(self.fmt).load(self.path(version, name))
 
-    def commit(self, version: str, tables, inputs: str | None = None) -> None:
+    def commit(self, version: str, tables, inputs: str | None = None, appended=(), slices=None) -> None:
         """Make ``version`` current: one appended record in the commit log.
-        ``inputs`` is a mark of the files that it was built from."""
-        rec = self.spark.createDataFrame([(version, list(tables), inputs)], _COMMIT_SCHEMA)
+        ``inputs`` is a mark of the files that it was built from.  Readers of
+        ``appended`` tables see its rows besides the earlier ones.  ``slices`` names
+        the slices (such as year and office) that the version holds."""
+        record = (version, list(tables), inputs, list(appended), slices and [[str(v) for v in s] for s in slices])
+        rec = self.spark.createDataFrame([record], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("append").json(self._log)
 
-    def current_version(self, table: str | None = None) -> str | None:
-        """Latest committed version (holding ``table``, when given), or None
-        before the first such commit."""
+    def commits(self) -> list[Row]:
+        """The commit records, one small row for each, oldest first."""
         try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-            if table is not None:
-                log = log.where(F.array_contains("tables", table))
-            row = log.agg(F.max("version").alias("v")).collect()
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log).collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return row[0]["v"] if row else None
+            return []
+        return sorted(log, key=lambda commit: commit.version)
 
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        """Table ``name`` of ``version`` (default: its current one)."""
-        version = version or self.current_version(name)
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.format(self.fmt).load(self.path(version, name))
+    def current_version(self, table: str | None = None) -> str | None:
+        """Latest committed version (that wrote ``table`` anew, when given), or None
+        before the first such commit."""
+        found = [c.version for c in self.commits() if table is None or table in c.tables]
+        return found[-1] if found else None
+
+    def parts(self, name: str) -> list[str]:
+        """The versions that hold the current rows of ``name``: the last that wrote
+        it anew and all later ones that appended to it."""
+        found: list[str] = []
+        for commit in self.commits():
+            if name in commit.tables:
+                found = [commit.version]
+            elif name in (commit.appended or ()):
+                found.append(commit.version)
+        return found
 
-    def built_from(self, inputs: str) -> bool:
-        """Whether the latest version was built from the files marked ``inputs``."""
-        version = self.current_version()
-        if version is None:
-            return False
-        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-        return log.where((F.col("version") == version) & (F.col("inputs") == inputs)).limit(1).count() > 0
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """Table ``name`` as it is now, or only what ``version`` wrote of it."""
+        versions = [version] if version else self.parts(name)
+        if not versions:
+            raise FileNotFoundError(f"no committed {name} under {self.root}")
+        return self.spark.read.format(self.fmt).load([self.path(v, name) for v in versions])
+
+    def built_from(self, inputs: str, table: str | None = None) -> bool:
+        """Whether the latest version (that wrote ``table`` anew, when given) was
+        built from the files marked ``inputs``."""
+        marks = [c.inputs for c in self.commits() if table is None or table in c.tables]
+        return marks[-1:] == [inputs]
 
     def has_current(self, table: str | None = None) -> bool:
-        return self.current_version(table) is not None
+        return bool(self.parts(table)) if table else self.current_version() is not None

@@ -15,6 +15,8 @@ class Dimension:
                     first attribute.
     ``order``       sort order for numbering members; defaults to the natural
                     key followed by the remaining attributes.
+    ``greatest``    attributes that never add a member: the others make a member,
+                    which takes the greatest value of each of these.
     """
 
     name: str
@@ -22,6 +24,7 @@ class Dimension:
     id_column: str
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = field(default=())
+    greatest: tuple[str, ...] = ()
 
     def __post_init__(self):
         object.__setattr__(self, "columns", tuple(self.columns))
