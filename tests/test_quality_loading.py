@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 
 from pyspark.sql import functions as F
 
@@ -137,17 +139,29 @@ def test_csv_export_is_split_into_several_gzip_files(spark, odd):
     assert len(files) >= 2
 
 
-def test_csv_extract_read_split_and_whole(spark, odd, scratch_dir):
-    from votestar.columns import VOTE_COLUMNS
-    from votestar.sources import read_votes
+def test_csv_extract_keeps_line_breaks_and_needs_few_jobs(spark, scratch_dir):
     from votestar.sources.csv import read_csv_extract, write_csv
-    votes = read_votes(spark, odd)
-    write_csv(votes.repartition(3), f"{scratch_dir}/csv")
-    whole = read_csv_extract(spark, f"{scratch_dir}/csv", VOTE_COLUMNS)
-    split = read_csv_extract(spark, f"{scratch_dir}/csv", VOTE_COLUMNS, multi_line=False)
-    expected = votes.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in VOTE_COLUMNS])
-    for got in (whole, split):
-        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Made-up rows: fields hold line breaks, quotes, and what looks like a header.
+    rows = [(f"0{i}", f'a "b",\r\n{i}\n', "name,code,note" if i % 3 else None) for i in range(120)]
+    df = spark.createDataFrame(rows, "code string, name string, note string")
+    jobs = {}
+    for files in (4, 40):
+        folders = [f"{scratch_dir}/{files}a", f"{scratch_dir}/{files}b"]
+        write_csv(df.where("code < '050'").repartition(files // 2), folders[0])
+        write_csv(df.where("code >= '050'").select("note", "name", "code").repartition(files // 2), folders[1])
+        spark.sparkContext.setJobGroup(f"read {files}", "reading")
+        found = read_csv_extract(spark, folders, ["code", "name", "note"]).collect()
+        jobs[files] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"read {files}"))
+        spark.sparkContext.setJobGroup("other", "other")
+        assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+    assert jobs[40] <= jobs[4] + 2, jobs  # Spark lists many folders in a job of its own
+
+
+def test_csv_extract_without_a_column(spark, scratch_dir):
+    from votestar.sources.csv import read_csv_extract, write_csv
+    write_csv(spark.createDataFrame([("1", "2")], "a string, bc string"), f"{scratch_dir}/x")
+    with pytest.raises(ValueError):
+        read_csv_extract(spark, f"{scratch_dir}/x", ["a", "b"])
 
 
 def test_csv_export_gets_more_files_with_more_rows(spark, monkeypatch):

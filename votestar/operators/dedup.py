@@ -17,10 +17,11 @@ from votestar.columns import VOTE_KEY
 from votestar.functions import parse_vote_count, stamp
 
 
-def latest_versions(votes: DataFrame, key=VOTE_KEY, keep=None) -> DataFrame:
+def latest_versions(votes: DataFrame, key=VOTE_KEY, keep=None, first: bool = False) -> DataFrame:
     """One row per vote key: the latest stamp (a missing stamp ranks lowest),
     then the greatest parsed count (null lowest), then the smallest row in
     binary text order over all columns, nulls first.  Input order plays no part.
+    With ``first``, the earliest stamp counts in place of the latest.
 
     ``keep`` narrows the result to the key, ``QTDE_VOTOS`` and the listed
     columns, so far less data crosses the shuffle.  Kept values and the
@@ -40,7 +41,8 @@ def latest_versions(votes: DataFrame, key=VOTE_KEY, keep=None) -> DataFrame:
     # Stamp and count are computed once per row in a projection, not inside
     # every sort comparison.
     keyed = votes.select(*out, stamp().alias("_stamp"), parse_vote_count().alias("_count"))
-    order = [F.col("_stamp").desc_nulls_last(), F.col("_count").desc_nulls_last()]
+    stamped = F.col("_stamp")
+    order = [stamped.asc_nulls_first() if first else stamped.desc_nulls_last(), F.col("_count").desc_nulls_last()]
     order += [F.col(c).asc_nulls_first() for c in ties]
     w = Window.partitionBy(*key).orderBy(*order)
     return (keyed.withColumn("_rn", F.row_number().over(w))

@@ -31,7 +31,7 @@ from votestar.operators.joins import left_join_prefer_left
 from votestar.operators.keys import assign_dense_ids
 from votestar.operators.rollups import vote_sum
 from votestar.session import checkpoint_dir, input_files_mark, job_dir
-from votestar.sources import read_candidates, read_votes
+from votestar.sources import read_candidates, read_stored_candidate_dim, read_votes
 from votestar.sources.store import VersionedStore
 from votestar.spec import Dimension, StarSchema
 from votestar.sqltext import VOTE_SUM, cols, pad12
@@ -223,7 +223,6 @@ def candidate_name_canonicalization(spark: SparkSession, tables_dir: str) -> Dat
     """Collapse the stored candidate dimension to one member per voter number
     (as stored) with the greatest names, renumbered; the result replaces the
     stored copy only once complete."""
-    from votestar.sources import read_stored_candidate_dim
     store = mart_store(spark, "candidate_dim_canonical", tables_dir)
     stored = read_stored_candidate_dim(spark, tables_dir)
     version = store.new_version()
@@ -242,7 +241,6 @@ def dimension_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFra
     """Merge the extract's candidate members into the stored candidate
     dimension as a distinct union, renumbering every member by voter number,
     name and ballot name.  Merging the same extract again changes nothing."""
-    from votestar.sources import read_stored_candidate_dim
     store = mart_store(spark, "candidate_dim_merge", tables_dir)
     stored = (store.read(CANDIDATO.name) if store.has_current()
               else read_stored_candidate_dim(spark, tables_dir))
@@ -254,6 +252,24 @@ def dimension_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFra
     return store.read(CANDIDATO.name, version)
 
 
+def stored_key_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The key that each stored candidate member has after the next load, which
+    merges the extract's members and keeps one member per voter number.  The new
+    dimension and the map of keys are stored together; returns the map, with the
+    number of old members that share a new key."""
+    store = mart_store(spark, "candidate_dim_migration", tables_dir)
+    stored = read_stored_candidate_dim(spark, tables_dir)
+    members = new_candidate_members(read_candidates(spark, tables_dir)).unionByName(stored.select(*CANDIDATO.columns))
+    version = store.new_version()
+    merged = store.write(version, CANDIDATO.name, canonical_candidates(members))
+    shared = stored.groupBy(TITULO).agg(F.count(F.lit(1)).alias("REUNIDOS"))
+    keys = merged.select(TITULO, F.col("ID").alias("ID_NOVO")).join(shared, TITULO)
+    moved = stored.select(F.col("ID").alias("ID_ANTIGO"), TITULO).join(keys, TITULO)
+    moved = store.write(version, "key_map", moved.select("ID_ANTIGO", "ID_NOVO", "REUNIDOS"))
+    store.commit(version, [CANDIDATO.name, "key_map"])
+    return moved
+
+
 # --------------------------------------------------------------------------
 # Expected results in SQL
 # --------------------------------------------------------------------------
@@ -318,6 +334,11 @@ DIM_VOTACAO_SQL = _dim_sql(VOTACAO, MART_SOURCE_SQL)
 FACT_CANDIDATOS_SQL = fact_sql(MART_SOURCE_SQL)
 # The stored candidate dimension collapsed per voter number, as stored.
 CANDIDATE_NAME_CANONICALIZATION_SQL = _candidato_sql("SELECT * FROM dim_candidato_salva")
+STORED_KEY_MIGRATION_SQL = (
+    f"SELECT s.ID AS ID_ANTIGO, m.ID AS ID_NOVO, count(*) OVER (PARTITION BY s.{TITULO}) AS REUNIDOS "
+    f"FROM dim_candidato_salva s JOIN (SELECT {TITULO}, row_number() OVER (ORDER BY {TITULO}) AS ID FROM "
+    f"(SELECT {TITULO} FROM dim_candidato_salva UNION SELECT {pad12(TITULO)} FROM candidatos) "
+    f"WHERE {TITULO} IS NOT NULL) m ON s.{TITULO} = m.{TITULO}")
 # Distinct union of the extract's padded members and the stored ones.
 DIMENSION_INCREMENTAL_MERGE_SQL = (
     f"SELECT CAST(row_number() OVER (ORDER BY {TITULO} ASC NULLS FIRST, NOME_CANDIDATO ASC NULLS FIRST, "

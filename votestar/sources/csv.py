@@ -9,6 +9,7 @@ files do not split, so a stored table is kept as several part files.
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,29 @@ _QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _files_by_header(spark: SparkSession, paths) -> dict[str, list[str]]:
-    """The non-empty files below ``paths``, grouped by their header line.  Only
-    names and first lines reach the driver."""
-    files = [row.path for row in spark.read.format("binaryFile").load(paths).select("path").collect()]
+def _files_by_header(spark: SparkSession, paths, columns) -> dict[str, list[str]]:
+    """The files below ``paths`` that aren't empty, by their header line.
+
+    One pass over all files finds them: a header is the first line of a file's first
+    block that names every column.  Only names and first lines reach the driver."""
+    named = reduce(lambda a, b: a & b, [F.contains("value", F.lit(c)) for c in columns])
+    lines = (spark.read.text(paths).where((F.col("_metadata.file_block_start") == 0) & named)
+             .select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("at")))
+    headers = lines.groupBy("path").agg(F.min(F.struct("at", "value"))["value"].alias("header"))
+    files = spark.read.format("binaryFile").load(paths).where("length > 0").select("path")
     found: dict[str, list[str]] = {}
-    for file in files:
-        for line in spark.read.text(file).head(1):
-            found.setdefault(line.value, []).append(file)
+    for file in files.join(headers, "path", "left").collect():
+        if file.header is None or not set(columns) <= set(_names(file.header)):
+            raise ValueError(f"{file.path} lacks some of the columns {list(columns)}")
+        found.setdefault(file.header, []).append(file.path)
     return found
 
 
-def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = True, null_tokens=(),
-                     numbers: dict[str, str] | None = None) -> DataFrame:
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))
+
+
+def read_csv_extract(spark: SparkSession, paths, columns, null_tokens=(), numbers: dict[str, str] | None = None) -> DataFrame:
     """Headered CSV files as text columns bound by name, whatever order each
     file has them in; ``columns`` must all be present and are returned in that
     order.  Header names hold no line breaks.
@@ -41,17 +52,15 @@ def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = Tru
     Values equal to one of ``null_tokens`` become null.  ``numbers`` maps
     columns to the type (``bigint`` or ``double``) that they are then read as.
 
-    Quoted fields may hold line breaks, so by default each file is parsed
-    whole by one task.  A source whose fields never hold line breaks can pass
-    ``multi_line=False`` to let Spark split large files across tasks."""
-    reader = spark.read.options(header=True, inferSchema=False, multiLine=multi_line, **_QUOTING)
+    Quoted fields may hold line breaks, so each file is parsed whole by one task:
+    files should be of moderate size."""
+    reader = spark.read.options(header=True, multiLine=True, **_QUOTING)
     parts = []
-    for files in _files_by_header(spark, paths if isinstance(paths, str) else list(paths)).values():
-        df = reader.csv(files)
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"extract lacks columns {missing}")
-        parts.append(df.select(*[F.col(c).cast("string") for c in columns]))
+    for header, files in _files_by_header(spark, paths if isinstance(paths, str) else list(paths), columns).items():
+        # Names that aren't asked for may repeat; a number keeps them apart.
+        schema = T.StructType([T.StructField(name if name in columns else f"_{i}", T.StringType())
+                               for i, name in enumerate(_names(header))])
+        parts.append(reader.schema(schema).csv(files).select(*columns))
     if not parts:
         raise ValueError("extract has no file with a header")
     df = reduce(DataFrame.unionByName, parts)
@@ -61,9 +70,10 @@ def read_csv_extract(spark: SparkSession, paths, columns, multi_line: bool = Tru
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, quote_all: bool = False,
-              mode: str = "errorifexists") -> None:
-    """Write headered CSV with doubled inner quotes; nulls as empty fields."""
-    w = df.write.mode(mode).options(header=True, quoteAll=quote_all, **_QUOTING)
+              mode: str = "errorifexists", rows_per_file: int = 0) -> None:
+    """Write headered CSV with doubled inner quotes; nulls as empty fields.  With
+    ``rows_per_file``, no file holds more rows."""
+    w = df.write.mode(mode).options(header=True, quoteAll=quote_all, maxRecordsPerFile=rows_per_file, **_QUOTING)
     if compression:
         w = w.option("compression", compression)
     w.csv(path)

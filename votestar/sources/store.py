@@ -53,7 +53,7 @@ class VersionedStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.save(self.path(version, name))
-        return self.spark.read.format(self.fmt).load(self.path(version, name))
+        return self.spark.read.format(self.fmt).schema(df.schema).load(self.path(version, name)).select(df.columns)
 
     def commit(self, version: str, tables, inputs: str | None = None, appended=(), slices=None) -> None:
         """Make ``version`` current: one appended record in the commit log.
