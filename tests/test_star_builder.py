@@ -34,6 +34,7 @@ def test_fact_append_and_rebuild(spark, scratch_dir):
     appended = b.append_fact(src, schema)
     assert appended.count() == 6
     rebuilt = b.rebuild_fact(src, schema)
+    assert b.store.read("fact_k").count() == 3 and b.append_fact(src, schema).count() == 6
     assert sorted((r[0] is None, r[0]) for r in rebuilt.collect()) == [(False, 1), (False, 2), (True, None)]
 
 

@@ -5,6 +5,7 @@
 * ``keys``         dense ordered surrogate keys at scale.
 * ``dimensions``   distinct members, extraction, merging, per-key maxima,
   surrogate-key lookups and fact building.
+* ``inserts``      few new members added to a large numbered dimension.
 * ``star_builder`` the same operations backed by a versioned store.
 * ``dedup``        latest versions, exact repeats, quarantine reasons.
 * ``attribution``  per-number totals and their attribution to parties.

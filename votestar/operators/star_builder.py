@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from votestar.operators.dimensions import build_fact, extract_dimension, merge_dimension
+from votestar.operators.dimensions import build_fact, extract_dimension, extract_dimensions
+from votestar.operators.inserts import insert_members
 from votestar.sources.store import VersionedStore
 from votestar.spec import Dimension, StarSchema
 
@@ -30,19 +31,27 @@ class StarBuilder:
             return None
         return self.store.read(dim.name)
 
+    def _store(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        version = self.store.new_version()
+        stored = {name: self.store.write(version, name, df) for name, df in tables.items()}
+        self.store.commit(version, list(stored))
+        return stored
+
     def create_dimension(self, df: DataFrame, dim: Dimension, overwrite: bool = False) -> DataFrame:
         """Extract ``dim``'s members from ``df`` and store them: merged with the
         stored members unless ``overwrite``.  Returns the stored dimension."""
         stored = None if overwrite else self.dimension(dim)
-        members = extract_dimension(df, dim) if stored is None else merge_dimension(df, stored, dim)
-        version = self.store.new_version()
-        self.store.write(version, dim.name, members)
-        self.store.commit(version, [dim.name])
-        return self.store.read(dim.name, version)
+        members = extract_dimension(df, dim) if stored is None else insert_members(df, stored, dim)
+        return self._store({dim.name: members})[dim.name]
 
     def build_dimensions(self, source: DataFrame, schema: StarSchema) -> dict[str, DataFrame]:
-        """Create (merge) every dimension of ``schema`` from one wide table."""
-        return {dim.name: self.create_dimension(source, dim) for dim in schema.dimensions}
+        """Create (merge) every dimension of ``schema`` from one reading of a wide
+        table; all of them change together."""
+        found = extract_dimensions(source, schema.dimensions)
+        for dim in schema.dimensions:
+            if (stored := self.dimension(dim)) is not None:
+                found[dim.name] = insert_members(found[dim.name], stored, dim)
+        return self._store(found)
 
     def fact_rows(self, source: DataFrame, schema: StarSchema) -> DataFrame:
         """One row of foreign keys per source row, against the current dimensions."""
@@ -51,16 +60,13 @@ class StarBuilder:
 
     def append_fact(self, source: DataFrame, schema: StarSchema) -> DataFrame:
         """Append the fact rows of ``source``; earlier rows stay, and appending
-        the same source twice stores its rows twice."""
-        rows = self.fact_rows(source, schema)
-        path = f"{self.store.root}/facts/{schema.fact}"
-        rows.write.mode("append").format(self.store.fmt).save(path)
-        return self.store.spark.read.format(self.store.fmt).load(path)
-
-    def rebuild_fact(self, source: DataFrame, schema: StarSchema) -> DataFrame:
-        """Replace the fact with the rows of ``source`` (all slices) as a new
-        committed version, for use after dimensions were renumbered."""
+        the same source twice stores its rows twice.  Returns the whole fact."""
         version = self.store.new_version()
         self.store.write(version, schema.fact, self.fact_rows(source, schema))
-        self.store.commit(version, [schema.fact])
-        return self.store.read(schema.fact, version)
+        self.store.commit(version, [], appended=[schema.fact])
+        return self.store.read(schema.fact)
+
+    def rebuild_fact(self, source: DataFrame, schema: StarSchema) -> DataFrame:
+        """Replace the fact with the rows of ``source`` (all slices), for use after
+        dimensions were renumbered."""
+        return self._store({schema.fact: self.fact_rows(source, schema)})[schema.fact]

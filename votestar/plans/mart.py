@@ -27,6 +27,7 @@ from votestar.operators.dimensions import (
     max_per_key,
     merge_dimension,
 )
+from votestar.operators.inserts import insert_members
 from votestar.operators.joins import left_join_prefer_left
 from votestar.operators.keys import assign_dense_ids
 from votestar.operators.rollups import vote_sum
@@ -245,7 +246,9 @@ def dimension_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFra
     stored = (store.read(CANDIDATO.name) if store.has_current()
               else read_stored_candidate_dim(spark, tables_dir))
     dim = Dimension(CANDIDATO.name, CANDIDATO.columns, CANDIDATO.id_column, key=(TITULO,))
-    merged = merge_dimension(new_candidate_members(read_candidates(spark, tables_dir)), stored, dim)
+    # Stored by an earlier run of this job, the members are numbered without gaps.
+    merge = insert_members if store.has_current() else merge_dimension
+    merged = merge(new_candidate_members(read_candidates(spark, tables_dir)), stored, dim)
     version = store.new_version()
     store.write(version, CANDIDATO.name, merged)
     store.commit(version, [CANDIDATO.name])
