@@ -12,7 +12,7 @@ from votestar.functions import parse_vote_count
 from votestar.operators.dimensions import lookup_keys, max_per_key, merge_dimension
 from votestar.operators.graph import connected_components
 from votestar.operators.joins import left_join_prefer_left
-from votestar.plans import mart, regional, results
+from votestar.plans import growing_fact, mart, regional, results
 from votestar.spec import Dimension
 
 
@@ -71,10 +71,10 @@ def test_merge_renumbers_and_is_idempotent(spark):
 
 
 def test_fact_append_doubles_but_mart_build_replaces(spark, sf0001):
-    store = mart.mart_store(spark, "candidate_mart_append", sf0001)
-    batch = mart.fact_append_batch(spark, sf0001).count()
+    store = mart.mart_store(spark, "growing_fact", sf0001)
+    batch = growing_fact.fact_append_batch(spark, sf0001).count()
     before = store.read("fact_candidatos").count()
-    mart.fact_append_batch(spark, sf0001)
+    growing_fact.fact_append_batch(spark, sf0001)
     assert batch > 0 and store.read("fact_candidatos").count() == before + batch
     a = mart.candidate_mart_build(spark, sf0001).count()
     b = mart.candidate_mart_build(spark, sf0001).count()

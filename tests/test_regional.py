@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from votestar.plans import regional
@@ -40,3 +42,17 @@ def test_scans(spark, sf001):
 def test_calendar_rejects_unknown_office(spark, sf001):
     with pytest.raises(ValueError):
         regional.calendar_valid_slices(spark, sf001, offices=(2,))
+
+
+def test_slice_scans_prune_the_landed_copy(spark, odd, capsys):
+    from votestar.plans import loading
+    scans = [(regional.slice_votes_scan, regional.SLICE_VOTES_SCAN_SQL), (regional.slice_candidates_scan, regional.SLICE_CANDIDATES_SCAN_SQL),
+             (regional.slice_coalitions_scan, regional.SLICE_COALITIONS_SCAN_SQL),
+             (regional.multi_office_votes_scan, regional.MULTI_OFFICE_VOTES_SCAN_SQL)]
+    for land in (loading.vote_extract_landing, loading.candidate_extract_landing, loading.coalition_extract_landing):
+        land(spark, odd)
+    for scan, sql in scans:
+        found = scan(spark, odd)
+        assert_same(found, odd, sql)
+        found.explain()
+        assert re.search(r"PartitionFilters: \[[^\]]", capsys.readouterr().out)

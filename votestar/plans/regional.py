@@ -2,7 +2,8 @@
 
 Each job reads the section-level vote extract with an all-text schema, keeps
 the rows it needs with predicates that reach the Parquet scan, and rolls the
-parsed counts up to the requested regional level.
+parsed counts up to the requested regional level.  Slice scans read the landed
+copy of an extract, where there is a current one, and only the slice's folders.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from votestar.calendar import calendar_predicate
 from votestar.columns import MACRO, MICRO, MESO, MUNICIPIO, MUNZONA, SECAO, UF, ZONA, BRASIL
 from votestar.operators.rollups import equals_all, votes_all_levels, votes_by_level
 from votestar.columns import LEVEL_COLUMNS, ALL_LEVEL_COLUMNS
-from votestar.sources import read_candidates, read_coalitions, read_votes
+from votestar.plans.loading import extract_rows
+from votestar.sources import read_votes
 from votestar.sqltext import VOTE_SUM, cols
 
 
@@ -145,7 +147,7 @@ def slice_votes_scan(spark: SparkSession, tables_dir: str, year="2010", office="
     2010 by municipality, first round)."""
     if filters is None:
         filters = {"NUM_TURNO": "1"}
-    return slice_votes(read_votes(spark, tables_dir), year, office, level, state, filters, columns)
+    return slice_votes(extract_rows(spark, tables_dir), year, office, level, state, filters, columns)
 
 
 def slice_rows(df: DataFrame, year, office, filters: dict | None = None,
@@ -161,7 +163,7 @@ def slice_candidates_scan(spark: SparkSession, tables_dir: str, year="2014", off
     """Candidacies of one slice (by default: accepted federal deputies of 2014)."""
     if filters is None:
         filters = {"DES_SITUACAO_CANDIDATURA": "DEFERIDO"}
-    return slice_rows(read_candidates(spark, tables_dir), year, office, filters, columns)
+    return slice_rows(extract_rows(spark, tables_dir, "candidatos"), year, office, filters, columns)
 
 
 def slice_coalitions_scan(spark: SparkSession, tables_dir: str, year="2012", office="13",
@@ -170,13 +172,13 @@ def slice_coalitions_scan(spark: SparkSession, tables_dir: str, year="2012", off
     coalitions for councillor in 2012)."""
     if filters is None:
         filters = {"TIPO_LEGENDA": "COLIGACAO"}
-    return slice_rows(read_coalitions(spark, tables_dir), year, office, filters, columns)
+    return slice_rows(extract_rows(spark, tables_dir, "legendas"), year, office, filters, columns)
 
 
 def multi_office_votes_scan(spark: SparkSession, tables_dir: str,
                             offices=calendar.MART_OFFICES) -> DataFrame:
     """Every vote row of ``offices`` over all their calendar years, in one scan."""
-    return read_votes(spark, tables_dir).where(calendar_predicate(offices))
+    return extract_rows(spark, tables_dir).where(calendar_predicate(offices))
 
 
 def calendar_valid_slices(spark: SparkSession, tables_dir: str,
