@@ -40,3 +40,22 @@ def test_pages_come_back(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), archives.payload_digest(payload))
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload) == payload
     assert archives.read_archives(archives.write_archives(archives.with_revisits(pages.limit(0), "payload"), folder), folder).count() == 0
+
+
+def test_many_members_are_found_through_the_wide_directory():
+    file = Memory()
+    with zipfile.ZipFile(file, "w") as package:
+        for i in range(66_000):
+            package.writestr(str(i), str(i))
+    members = archives.zip_members(file)
+    assert len(members) == 66_000
+    begin, length = members["65999"]
+    assert file.getvalue()[begin:begin + length] == b"65999"
+
+
+def test_packages_are_read_by_several_tasks(spark):
+    pages = spark.range(0, 40, 1, 8).selectExpr("id page_id", "'u' url", "cast(cast(id as string) as binary) payload")
+    folder = shared_folder(spark, "archives")
+    packages = archives.write_archives(archives.with_revisits(pages, "payload").repartition(8, "page_id"), folder)
+    read = archives.read_archives(packages, folder).selectExpr("page_id", "spark_partition_id() task").collect()
+    assert packages.count() > 3 and len({r.task for r in read}) > 2 and len(read) == 40

@@ -30,6 +30,7 @@ from votestar.llm.common import blocks, read_table, shared_folder, stored
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 _PACKAGE = 32 << 20  # bytes of pages in a package
+MOST_TASKS = 20_000  # that read packages
 _TAIL = 1 << 16  # the end record lies within so many bytes and its own length
 _DATE = "2024-01-01T00:00:00Z"
 
@@ -167,7 +168,8 @@ def read_archives(packages: DataFrame, folder: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
                                           names=["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to", "url", "payload"])
 
-    return packages.select("path").repartition(F.col("path")).mapInArrow(
+    tasks = min(max(1, packages.count()), MOST_TASKS)  # a given number, since Spark would merge such short rows
+    return packages.select("path").repartition(tasks, "path").mapInArrow(
         read, "page_id long, record_type string, payload_bytes long, payload_digest string, refers_to long, url string, payload binary")
 
 

@@ -30,6 +30,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
 def widened(df: DataFrame, added: str) -> StructType:
     """The schema of ``df`` followed by the columns declared in ``added``."""
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])

@@ -13,9 +13,13 @@ suffixes nor whole texts are sorted:
    from a sample.  A splitter is a whole anchor, so equal strings never lie on
    both sides of a boundary.  Each range sorts its strings by their leading
    bytes, then by the rest, and compares neighbours.
+4. A phrase that stands in much of the corpus would fill one range.  Strings
+   around such an anchor are dealt by what is next to it: two equal strings also
+   share the 17 bytes before their anchor or the 17 behind it.
 
 Null texts count as empty.  Rows equal in key and text are one document.  A
-null key counts as greater than all others.
+null key counts as greater than all others.  Texts may be as long as Spark holds
+them: their strings are worked out in steps.
 """
 
 from __future__ import annotations
@@ -28,15 +32,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votestar.llm.common import read_table, widened
+from votestar.llm.common import read_table, unused, widened
 
 LENGTH = 50  # bytes of a string that counts as a repeat
 GRAM = 16  # bytes of an anchor
 REACH = LENGTH - GRAM  # an anchor starts at most so far into a string
-SAMPLE_DOCUMENTS = 1000  # the splitters come from so many documents
-_GROUP = 3 << 20  # bytes of text in a group of documents
+SAMPLE_DOCUMENTS = 1000  # the splitters come from about so many documents
+SPLITTERS = 4096  # at most; ranges that need more are split by a hash of the anchor
+COMMON = 40  # an anchor in more groups of documents is dealt by its neighbourhood
+_SIDE = REACH // 2  # bytes beside a common anchor that every string there shares on one side
+_GROUP = 8 << 20  # bytes of text in a group of documents
+_RANGE = 3 << 20  # bytes of text whose strings are compared together, on average
+_STEP = 1 << 20  # strings whose anchors are found at once
 _NO_KEY = (1 << 63) - 1
-_LOW = np.uint64((1 << 28) - 1)
+_LOW = np.uint64(2 * _STEP - 1)
 _RECORD = np.dtype([("key", "<i8"), ("at", "<u4"), ("first", "u1"), ("last", "u1"), ("text", "u1", REACH + LENGTH)])
 
 
@@ -69,30 +78,30 @@ class Texts:
 
     def anchors(self) -> tuple[np.ndarray, ...]:
         """For each anchor: hash, place, first and last place of its strings, and document row."""
-        length = int(self.bounds[-1])
-        strings = length - LENGTH + 1
-        if strings < 1:
-            return tuple(np.zeros(0, kind) for kind in (np.uint64, *[np.int64] * 4))
-        hashed = _mixed(_words(self.data, REACH, length - GRAM + 1), _words(self.data, REACH + 8, length - GRAM + 1))
-        low, width = hashed & ~_LOW | np.arange(len(hashed), dtype=np.uint64), 1
+        strings = int(self.bounds[-1]) - LENGTH + 1
+        parts = [self._anchors(begin, min(_STEP, strings - begin)) for begin in range(0, strings, _STEP)]
+        parts = [np.concatenate(column) for column in zip(*parts)] or [np.zeros(0, kind) for kind in (np.uint64, *[np.int64] * 3)]
+        return *parts, np.searchsorted(self.bounds, parts[2], side="right") - 1
+
+    def _anchors(self, begin: int, strings: int) -> tuple[np.ndarray, ...]:
+        """``anchors`` without rows, for the ``strings`` that start from ``begin`` on."""
+        count = strings + REACH
+        hashed = _mixed(_words(self.data, REACH + begin, count), _words(self.data, REACH + 8 + begin, count))
+        low, width = hashed & ~_LOW | np.arange(count, dtype=np.uint64), 1
         while width * 2 <= REACH + 1:
             low = np.minimum(low[:-width], low[width:])
             width *= 2
-        rest = REACH + 1 - width
-        low = np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
-        anchor = (low & _LOW).astype(np.int64)
-        start = np.concatenate([np.arange(max(a, b - LENGTH + 1), b) for a, b in zip(self.bounds, self.bounds[1:])])
-        whole = np.ones(strings + LENGTH, bool)  # whether a string stays within its document
-        whole[start] = False
-        whole = whole[:strings]
+        low = np.minimum(low[:strings], low[REACH + 1 - width:][:strings])
+        whole = np.ones(strings, bool)  # whether a string stays within its document
+        for end in self.bounds[np.searchsorted(self.bounds, begin, "right"):np.searchsorted(self.bounds, begin + strings + LENGTH)] - begin:
+            whole[max(0, end - LENGTH + 1):end] = False
         place = np.flatnonzero(whole)
-        anchor = anchor[place]
+        anchor = (low[place] & _LOW).astype(np.int64)
         new = np.ones(len(place), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (place[1:] != place[:-1] + 1)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(place))[:len(first)] - 1
-        row = np.searchsorted(self.bounds, place[first], side="right") - 1
-        return hashed[anchor[first]], anchor[first], place[first], place[last], row
+        return hashed[anchor[first]], anchor[first] + begin, place[first] + begin, place[last] + begin
 
 
 def _six(values: np.ndarray) -> bytes:
@@ -160,21 +169,39 @@ def _runs(records: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.column_stack([place[new], place[np.append(new[1:], len(place)) - 1] + LENGTH]).astype(np.int32)
 
 
+def _leads(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The anchors at the places ``at``, as bytes that compare like them."""
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, GRAM)[at]).view(f"S{GRAM}").ravel()
+
+
+def _splitters(docs: DataFrame, key: str, text: str, count: int, most: int) -> np.ndarray:
+    """Anchors that part the texts' anchors evenly.  Tasks send the driver a few
+    anchors from each of about ``SAMPLE_DOCUMENTS`` texts."""
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                texts = Texts(pa.Table.from_batches([batch.slice(row, 1)]), key, text)
+                leads = _leads(texts.data[REACH:], texts.anchors()[1])
+                leads = leads[::len(leads) // 64 + 1]
+                yield pa.RecordBatch.from_arrays([pa.array([x.ljust(GRAM, b"\0") for x in leads.tolist()], pa.binary())], ["lead"])
+
+    part = F.pmod(F.xxhash64(F.lit("splitters"), text), F.lit(1 << 30)) < F.lit(int(min(1, SAMPLE_DOCUMENTS / max(1, count)) * (1 << 30)))
+    sample = docs.select(key, text).where(part & (F.octet_length(text) >= LENGTH))
+    leads = np.sort(np.array(sample.mapInArrow(some, "lead binary").toArrow().column(0).to_pylist(), f"S{GRAM}"))
+    return np.unique(leads[np.linspace(0, len(leads) - 1, most + 1).astype(int)[1:-1]]) if len(leads) else leads
+
+
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``df`` with ``kept`` (the bytes of ``text`` that stay), ``n_removed`` and
-    ``n_spans`` (runs of removed bytes).  Columns of these names, and ``_group``,
-    are replaced."""
-    df = df.drop("kept", "n_removed", "n_spans", "_group")
-    total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    groups = max(1, math.ceil(total / _GROUP))
-    docs = df.withColumn("_group", F.pmod(F.xxhash64(key, text), F.lit(groups)).cast("int"))
-    sample = (df.select(key, text).where(F.octet_length(text) >= LENGTH)
-              .orderBy(F.xxhash64(F.lit("splitters"), text)).limit(SAMPLE_DOCUMENTS).toArrow())
-    some = Texts(sample, key, text)
-    lead = lambda data, at: np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, GRAM)[at]).view(f"S{GRAM}").ravel()
-    leads = np.sort(lead(some.data[REACH:], some.anchors()[1]))
-    splitters = np.unique(leads[np.linspace(0, len(leads) - 1, groups + 1).astype(int)[1:-1]]) if len(leads) else leads
-    del some, sample
+    ``n_spans`` (runs of removed bytes).  Columns of these names are replaced."""
+    df = df.drop("kept", "n_removed", "n_spans")
+    total, count = df.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)), F.count(text)).first()
+    groups, ranges, buckets = (max(1, math.ceil(total / size)) for size in (_GROUP, _RANGE, 2 * _GROUP))
+    own = unused(df, "_group")
+    docs = df.withColumn(own, F.pmod(F.xxhash64(key, text), F.lit(groups)).cast("int"))
+    splitters = _splitters(df, key, text, count, min(ranges, SPLITTERS))
+    parts = max(1, ranges // SPLITTERS)  # of a range between two splitters
+    common, side = COMMON, np.uint64(ranges)
 
     def hashes(table: pa.Table) -> pa.Table:
         texts = Texts(table, key, text)
@@ -185,30 +212,47 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         first = np.flatnonzero(np.diff(short, prepend=np.uint64(1)))
         end = np.append(first[1:], len(short))[:len(first)] - 1
         short = short[first] | (key_of[first] != key_of[end]).astype(np.uint64)
-        group = table.column("_group")[0].as_py()
+        group = table.column(own)[0].as_py()
         return _table([(bucket, group, _six(part)) for bucket, part in
-                       _split((short >> np.uint64(1)).astype(np.int64) % groups, short)], seen_schema)
+                       _split((short >> np.uint64(1)).astype(np.int64) % buckets, short)], seen_schema)
 
     def shared(table: pa.Table) -> pa.Table:
         parts = [_from_six(x) for x in table.column("hashes").to_pylist()]
         short = np.concatenate(parts)
-        bare = np.sort(short >> np.uint64(1))
-        more = np.unique(np.concatenate([bare[1:][bare[1:] == bare[:-1]], short[short & np.uint64(1) > 0] >> np.uint64(1)]))
+        bare, held = np.unique(short >> np.uint64(1), return_counts=True)
+        more = np.union1d(bare[held > 1], short[short & np.uint64(1) > 0] >> np.uint64(1))
+        often = bare[held > common]
         rows = []
         for group, part in zip(table.column("_group").to_pylist(), parts):
-            part = part[np.isin(part >> np.uint64(1), more)]
+            part = part[np.isin(part >> np.uint64(1), more)] >> np.uint64(1)
             if len(part):
-                rows.append((group, _six(part & ~np.uint64(1))))
+                rows.append((group, _six(part << np.uint64(1) | np.isin(part, often).astype(np.uint64))))
         return _table(rows, shared_schema)
 
+    def beside(records: np.ndarray, hashed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ranges of the strings around common anchors: those that reach at least
+        ``_SIDE`` bytes before the anchor, then the others, which reach as far behind it."""
+        for begin, chosen in ((REACH - _SIDE, records["first"] <= REACH - _SIDE), (REACH + GRAM, records["last"] > REACH - _SIDE)):
+            part, mark = records[chosen], hashed[chosen] + np.uint64(begin)
+            if begin < REACH:
+                part["last"] = np.minimum(part["last"], REACH - _SIDE)
+            else:
+                part["first"] = np.maximum(part["first"], REACH - _SIDE + 1)
+            flat = np.concatenate([part["text"].ravel(), np.zeros(8, np.uint8)])
+            for step in (0, 8, _SIDE - 8):
+                mark = _mixed(mark, _words(flat, 0, len(flat) - 7)[np.arange(len(part)) * (REACH + LENGTH) + begin + step])
+            yield (mark % side).astype(np.int64), part
+
     def suffixes(table: pa.Table, wanted: pa.Table) -> pa.Table:
         if not table.num_rows or not wanted.num_rows:
             return _table([], suffix_schema)
         texts = Texts(table, key, text)
         hashed, at, first, last, row = texts.anchors()
         asked = np.sort(np.concatenate([_from_six(x) for x in wanted.column("hashes").to_pylist()]))
-        held = np.isin(_short(hashed), asked)
-        at, first, last, row = at[held], first[held], last[held], row[held]
+        short = _short(hashed)
+        held = np.isin(short, asked & ~np.uint64(1))
+        hashed, at, first, last, row = hashed[held], at[held], first[held], last[held], row[held]
+        often = np.isin(short[held] | np.uint64(1), asked)
         records = np.zeros(len(at), _RECORD)
         records["key"], records["at"] = texts.keys[row], at
         records["first"], records["last"] = first - at + REACH, last - at + REACH
@@ -226,13 +270,15 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         lead_key = records["key"][order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else records["key"]
         later = np.zeros(len(at), bool)
         later[order] = records["key"][order] > lead_key
-        group = table.column("_group")[0].as_py()
+        group = table.column(own)[0].as_py()
         sure = records[later]
         count = sure["last"].astype(np.int64) - sure["first"] + 1
         rows = [(group, group, b"", _runs(sure, np.ones(count.sum(), bool)).tobytes())]
-        records, at = records[~later], at[~later]
-        bucket = np.searchsorted(splitters, lead(texts.data[REACH:], at))
-        rows += [(b, group, part.tobytes(), b"") for b, part in _split(bucket, records)]
+        records, at, hashed, often = records[~later], at[~later], hashed[~later], often[~later]
+        bucket = np.searchsorted(splitters, _leads(texts.data[REACH:], at)) * parts + (hashed % np.uint64(parts)).astype(np.int64)
+        for of, part in (((bucket, records),) if not often.any() else
+                         ((bucket[~often], records[~often]), *beside(records[often], hashed[often]))):
+            rows += [(b, group, chosen.tobytes(), b"") for b, chosen in _split(of, part)]
         return _table(rows, suffix_schema)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -273,7 +319,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     shared_schema = "_group int, hashes binary"
     suffix_schema = "bucket int, _group int, suffixes binary, removed binary"
     removed_schema = "_group int, removed binary"
-    by_group = docs.groupBy("_group")
+    by_group = docs.groupBy(own)
     wanted = by_group.applyInArrow(hashes, seen_schema).groupBy("bucket").applyInArrow(shared, shared_schema)
     found = by_group.cogroup(wanted.groupBy("_group")).applyInArrow(suffixes, suffix_schema)
     removed = found.groupBy("bucket").applyInArrow(compare, removed_schema)
