@@ -219,14 +219,19 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     def shared(table: pa.Table) -> pa.Table:
         parts = [_from_six(x) for x in table.column("hashes").to_pylist()]
         short = np.concatenate(parts)
-        bare, held = np.unique(short >> np.uint64(1), return_counts=True)
-        more = np.union1d(bare[held > 1], short[short & np.uint64(1) > 0] >> np.uint64(1))
-        often = bare[held > common]
-        rows = []
+        bare = short >> np.uint64(1)
+        order = np.argsort(bare)
+        first = np.flatnonzero(np.diff(bare[order], prepend=~bare[order[:1]]))
+        held = np.diff(first, append=len(bare))  # groups of documents that hold the anchor
+        several = (held > 1) | (np.bitwise_or.reduceat(short[order], first) & np.uint64(1) > 0)
+        keep, often = np.zeros(len(bare), bool), np.zeros(len(bare), np.uint64)
+        keep[order], often[order] = np.repeat(several, held), np.repeat(held > common, held)
+        short, rows, at = bare << np.uint64(1) | often, [], 0
         for group, part in zip(table.column("_group").to_pylist(), parts):
-            part = part[np.isin(part >> np.uint64(1), more)] >> np.uint64(1)
-            if len(part):
-                rows.append((group, _six(part << np.uint64(1) | np.isin(part, often).astype(np.uint64))))
+            chosen = short[at:at + len(part)][keep[at:at + len(part)]]
+            at += len(part)
+            if len(chosen):
+                rows.append((group, _six(chosen)))
         return _table(rows, shared_schema)
 
     def beside(records: np.ndarray, hashed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
