@@ -21,12 +21,12 @@ from pyspark.sql import SparkSession
 
 
 def available_jobs() -> dict:
-    from votestar.plans import (builder, codebook, estimates, growing_fact, joined, loading, mart, members, municipal_mart,
-                                people, quality, races, regional, results, stored_totals)
+    from votestar.plans import (audits, builder, codebook, estimates, growing_fact, joined, loading, mart, members,
+                                municipal_mart, party_mart, people, quality, races, regional, results, stored_totals)
     from votestar.streaming import votes
     jobs = {}
-    for module in (builder, codebook, estimates, growing_fact, joined, loading, mart, members, municipal_mart, people,
-                   quality, races, regional, results, stored_totals, votes):
+    for module in (audits, builder, codebook, estimates, growing_fact, joined, loading, mart, members, municipal_mart,
+                   party_mart, people, quality, races, regional, results, stored_totals, votes):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from votestar.functions import voter_number
+from votestar.columns import CONTEST
+from votestar.functions import cpf_normalize, voter_number
 from votestar.operators.attribution import with_person
 from votestar.operators.dimensions import lookup_keys
 from votestar.session import job_dir
@@ -86,6 +87,37 @@ def stored_dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("dim_candidato", version)
 
 
+def recover_voter_numbers(candidates: DataFrame) -> DataFrame:
+    """Candidacies with ``ORIGEM``: one without a voter number takes the only number
+    of the rows with its taxpayer number (``CPF``), or else of those with its name
+    and date of birth (``NOME``), or none (``NENHUMA``).  ``ORIGEM`` is null for
+    rows that have a number, which alone give one to others."""
+    number, cpf = voter_number(), cpf_normalize("CPF_CANDIDATO")
+    born = F.col("DATA_NASCIMENTO")
+    keyed = candidates.select("*", number.alias("_number"), F.when(cpf.rlike(r"^[0-9]{11}\z"), cpf).alias("_cpf"),
+                              plain_name("NOME_CANDIDATO").alias("_name"),
+                              F.when(born.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), born).alias("_born"))
+    known, lacking = keyed.where("_number IS NOT NULL"), keyed.where("_number IS NULL")
+    for key, found in ((("_cpf",), "_by_cpf"), (("_name", "_born"), "_by_name")):
+        only = (known.dropna(subset=list(key)).groupBy(*key).agg(F.min("_number").alias("ID"), F.max("_number").alias("_other"))
+                .where(F.col("ID") == F.col("_other")).drop("_other"))
+        lacking = lookup_keys(lacking, only, Dimension("numbers", key, found, key=key))
+    origin = F.when(F.col("_by_cpf").isNotNull(), "CPF").when(F.col("_by_name").isNotNull(), "NOME").otherwise("NENHUMA")
+    filled = lacking.withColumn(TITULO, F.coalesce("_by_cpf", "_by_name")).withColumn("ORIGEM", origin)
+    return (known.withColumn("ORIGEM", F.lit(None).cast("string")).select(*candidates.columns, "ORIGEM")
+            .unionByName(filled.select(*candidates.columns, "ORIGEM")))
+
+
+def voter_number_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the candidate extract with recovered voter numbers, all rows kept, and
+    return the rows that lacked one."""
+    store = VersionedStore(spark, job_dir(spark, "recovered_candidates", tables_dir))
+    version = store.new_version()
+    rows = store.write(version, "candidatos", recover_voter_numbers(read_candidates(spark, tables_dir)))
+    store.commit(version, ["candidatos"])
+    return rows.where("ORIGEM IS NOT NULL").select(*CONTEST, "NUMERO_CANDIDATO", "NOME_CANDIDATO", "CPF_CANDIDATO", TITULO, "ORIGEM")
+
+
 # Expected results in SQL ---------------------------------------------------
 
 _VALUES = ", ".join(TRACKED)
@@ -113,3 +145,14 @@ SELECT ID, NOME_CANDIDATO, NOME_URNA_CANDIDATO, COALESCE(n, {TITULO}) AS {TITULO
        CASE WHEN {TITULO} <> '{BROKEN}' THEN 'INTACTO' WHEN n IS NULL THEN 'PENDENTE' ELSE 'REPARADO' END AS SITUACAO
 FROM (SELECT *, {_TWO} FROM dim_candidato_salva) d
 LEFT JOIN u ON u.a = d.a AND u.b = d.b AND {TITULO} = '{BROKEN}'"""
+
+VOTER_NUMBER_RECOVERY_SQL = f"""
+WITH k AS (SELECT *, CASE WHEN regexp_full_match({TITULO}, '[0-9]+') THEN {pad12(TITULO)} END AS n,
+                  regexp_extract(regexp_replace(CPF_CANDIDATO, '[.\\-\\s]', '', 'g'), '^[0-9]{{11}}$') AS c,
+                  {_plain_sql('NOME_CANDIDATO')} AS a, regexp_extract(DATA_NASCIMENTO, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') AS b
+           FROM candidatos),
+u AS (SELECT c, min(n) AS n FROM k WHERE c <> '' GROUP BY c HAVING count(DISTINCT n) = 1),
+w AS (SELECT a, b, min(n) AS n FROM k WHERE b <> '' GROUP BY a, b HAVING count(DISTINCT n) = 1)
+SELECT {', '.join(f'k.{c}' for c in CONTEST)}, NUMERO_CANDIDATO, NOME_CANDIDATO, CPF_CANDIDATO, COALESCE(u.n, w.n) AS {TITULO},
+       CASE WHEN u.n IS NOT NULL THEN 'CPF' WHEN w.n IS NOT NULL THEN 'NOME' ELSE 'NENHUMA' END AS ORIGEM
+FROM k LEFT JOIN u ON k.c = u.c LEFT JOIN w ON k.a = w.a AND k.b = w.b WHERE k.n IS NULL"""

@@ -9,7 +9,7 @@ included, as the extract's own totals do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votestar import calendar
@@ -257,20 +257,29 @@ def dhondt(party_votes: DataFrame, seats: DataFrame, contest) -> DataFrame:
                     F.coalesce(F.col("_won"), F.lit(0)).cast("int").alias("CADEIRAS")))
 
 
-def proportional_seat_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """D'Hondt allocation of each first-round proportional contest's seats;
-    the seat count is the number of candidacies officially elected."""
+def first_round_proportional() -> Column:
+    """Rows of the contests that share out seats among parties."""
+    return F.col("CODIGO_CARGO").isin(_offices(calendar.PROPORTIONAL_OFFICES)) & (F.col("NUM_TURNO") == "1")
+
+
+def allocated_seats(totals: DataFrame, cands: DataFrame) -> DataFrame:
+    """D'Hondt allocation of each first-round proportional contest's seats, from
+    per-number totals; as many seats as candidacies were officially elected."""
     prop = F.col("CODIGO_CARGO").isin(_offices(calendar.PROPORTIONAL_OFFICES))
-    votes, cands = _inputs(spark, tables_dir, where=prop & (F.col("NUM_TURNO") == "1"))
     contest = ["ANO_ELEICAO", "CODIGO_CARGO", "SIGLA_UE"]
     # Party totals are read twice (quotients and the final list): materialise once.
-    checkpoint_dir(spark)
-    pv = party_totals(number_totals(votes), cands.where(prop), contest).checkpoint(eager=True)
+    checkpoint_dir(totals.sparkSession)
+    pv = party_totals(totals.where(first_round_proportional()), cands.where(prop), contest).checkpoint(eager=True)
     seats = (cands.where(prop & elected_flag()).select(*contest, NUM).dropna().distinct()
              .groupBy(*contest).agg(F.count(F.lit(1)).alias("_seats")))
     return dhondt(pv, seats, contest)
 
 
+def proportional_seat_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seats of each party in every first-round proportional contest."""
+    votes, cands = _inputs(spark, tables_dir, where=first_round_proportional())
+    return allocated_seats(number_totals(votes), cands)
+
 
 # --------------------------------------------------------------------------
 # Expected results in SQL
@@ -324,6 +333,7 @@ def _ranked(tot: str, part: str = _C) -> str:
 
 VOTES_BY_CANDIDATE_SQL = f"SELECT * FROM {_reg_only(_tot(_ALLV))}"
 VOTES_BY_PARTY_SQL = f"SELECT * FROM {_party(_tot(_ALLV))}"
+LATEST_VOTES_BY_PARTY_SQL = f"SELECT * FROM {_party(_tot(_LV))}"
 VOTES_BY_COALITION_SQL = (
     f"SELECT p.ANO_ELEICAO, p.CODIGO_CARGO, p.NUM_TURNO, p.SIGLA_UE, l.S AS SEQUENCIAL_COLIGACAO, "
     f"CAST(SUM(p.QTDE_VOTOS) AS BIGINT) AS QTDE_VOTOS FROM {_party(_tot(_ALLV))} p JOIN "
