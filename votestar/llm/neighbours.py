@@ -34,9 +34,9 @@ from votestar.llm.common import read_table
 SAMPLE = 20_000  # vectors that the bars are taken from, at most
 PART_ROWS = 20_000  # vectors, or queries, in a part
 LEAST_ROWS = 1000  # smaller parts aren't worth a task
-SPREADS = 4.0  # standard deviations by which a candidate may lag and stay
+SPREADS = 4.5  # standard deviations by which a candidate may lag and stay
 FEW = 0.05  # share of candidates that is scored without a look at further blocks
-_COLUMNS = 64  # dimensions in a block
+_COLUMNS = 16  # dimensions in a block
 _QUERIES = 128  # queries that are multiplied at once
 
 
