@@ -5,22 +5,24 @@ the shard with the least room that still holds it.  The capacity, the same for
 every shard, is the smallest found at which the wanted number of shards
 suffices.
 
-The driver packs a bounded number of units.  A group larger than a fixed part
-of a shard is a unit of its own; there can't be more of those than parts.  All
-smaller groups are dealt by their hash into a fixed number of units, most of
-them coarse and the rest fine, so that fine ones are left to fill the gaps.
+Groups of one size fill the same shard until it has no room for another, so the
+driver packs runs of equal sizes.  It gets one row for each distinct size, of
+which there are few: d different sizes need at least d * d / 2 bytes of text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votestar.llm.common import read_table, stored
+from votestar.operators.dimensions import lookup_keys
 from votestar.operators.keys import assign_dense_ids
+from votestar.spec import Dimension
 
-PARTS = 256  # a group above 1/PARTS of a shard is packed on its own
-_COARSE = 15 / 16  # share of the hash range that is dealt to the coarse half of the units
+LARGE = 1000  # a group with more than one in so many rows is joined on its own
 
 
 class RoomTree:
@@ -71,80 +73,90 @@ class RoomTree:
         return high
 
 
+def pack_runs(runs: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """Best fit decreasing of ``runs`` (size and count, sizes falling, none above
+    ``capacity``): size, count and bin of each part of a run."""
+    tree, bins, found = RoomTree(), 0, []
+    for size, count in runs:
+        while count:
+            place = tree.take(size)
+            if place is None:
+                place, bins = (capacity, bins), bins + 1
+            some = min(count, place[0] // size) if size else count
+            tree.add(place[0] - some * size, place[1])
+            found.append((size, some, place[1]))
+            count -= some
+    return found
+
+
 def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     """The bin of each size; ``sizes`` must fall and none exceed ``capacity``."""
-    tree, bins, count = RoomTree(), [], 0
-    for size in sizes:
-        found = tree.take(size)
-        if found is None:
-            found, count = (capacity, count), count + 1
-        tree.add(found[0] - size, found[1])
-        bins.append(found[1])
-    return bins
-
-
-def fewest_bins(sizes: list[int], bins: int) -> list[int]:
-    """Best fit decreasing at the smallest capacity found for which ``bins`` do."""
-    if not sizes:
-        return []
-    low = max(sizes[0], -(-sum(sizes) // bins))
+    runs = [(size, len(list(equal))) for size, equal in groupby(sizes)]
+    return [number for _, count, number in pack_runs(runs, capacity) for _ in range(count)]
+
+
+def fewest_bins(runs: list[tuple[int, int]], bins: int) -> list[tuple[int, int, int]]:
+    """``pack_runs`` at the smallest capacity found for which ``bins`` do.  What is
+    larger than an equal part of the rest has a bin alone."""
+    total, alone = sum(size * count for size, count in runs), []
+    while runs and len(alone) < bins - 1 and runs[0][0] * (bins - len(alone)) > total:
+        (size, count), *rest = runs
+        alone.append((size, 1, len(alone)))
+        total, runs = total - size, [(size, count - 1), *rest] if count > 1 else rest
+    if not runs:
+        return alone
+    bins -= len(alone)
+    used = lambda packed: max(number for *_, number in packed) + 1
+    low = max(runs[0][0], -(-total // bins))
     slack = 0
-    while max(packed := best_fit_decreasing(sizes, low + slack)) >= bins:
+    while used(packed := pack_runs(runs, low + slack)) > bins:
         slack = max(1, low // 65536, slack * 2)
     least = slack // 2
     for _ in range(6):
         middle = (least + slack) // 2
         if middle in (least, slack):
             break
-        tried = best_fit_decreasing(sizes, low + middle)
-        if max(tried) < bins:
+        tried = pack_runs(runs, low + middle)
+        if used(tried) <= bins:
             packed, slack = tried, middle
         else:
             least = middle
-    return packed
+    return alone + [(size, count, number + len(alone)) for size, count, number in packed]
 
 
 def assign_shards(df: DataFrame, group: str, size: str, shards: int = 16) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (the row's place
     there, gapless from 0).  Rows with equal ``group`` share a shard; a group
-    larger than a shard's part makes that shard larger.  Rows without a group
-    (null) form one.  Columns ``shard`` and ``slot`` are replaced."""
+    larger than an equal part has a shard alone.  Rows without a group
+    (null) form one; a row without a size counts nothing.  Columns ``shard`` and
+    ``slot`` are replaced."""
     df = df.drop("shard", "slot")
-    names = df.columns
-    units = shards * PARTS // 2
-
-    def unit(column: str) -> Column:
-        spread = F.pmod(F.xxhash64(F.lit("unit"), F.col(column)), F.lit(1 << 30)) / (1 << 30)
-        return (F.when(spread < _COARSE, F.floor(spread / _COARSE * units))
-                .otherwise(units + F.floor((spread - _COARSE) / (1 - _COARSE) * units)).cast("int"))
-
-    groups = stored(df.groupBy(F.col(group).alias("_group"))
-                    .agg(F.sum(size).alias("_bytes"), F.count(F.lit(1)).alias("_rows")), "groups")
-    total = groups.agg(F.sum("_bytes")).first()[0] or 0
-    large = F.col("_bytes") > total // (shards * PARTS)
-    packed = (groups.groupBy(large.alias("_large"), F.when(large, F.col("_group")).alias("_group"), F.when(~large, unit("_group")).alias("_unit"))
-              .agg(F.sum("_bytes").alias("_bytes"), F.sum("_rows").alias("_rows")).collect())
-    packed.sort(key=lambda r: (-r["_bytes"], r["_unit"] if r["_unit"] is not None else -1, str(r["_group"])))
-    bins = fewest_bins([r["_bytes"] for r in packed], shards)
     spark = df.sparkSession
-    kind = df.schema[group].dataType.simpleString()
-    found = spark.createDataFrame([(r["_large"], r["_group"], r["_unit"], b) for r, b in zip(packed, bins)],
-                                  f"_large boolean, _group {kind}, _unit int, shard int")
-    own = F.broadcast(found.where("_large").select(F.col("_group"), F.col("shard").alias("_own")))
-    rest = F.broadcast(found.where("not _large").select("_unit", F.col("shard").alias("_rest")))
-    dealt = (df.withColumn("_unit", unit(group))
-             .join(own, F.col(group).eqNullSafe(F.col("_group")), "left").join(rest, "_unit", "left")
-             .select(*names, F.coalesce("_own", "_rest").alias("shard")))
-    before, offsets = 0, []
-    rows = [0] * shards
-    for r, b in zip(packed, bins):
-        rows[b] += r["_rows"]
-    for shard, count in enumerate(rows):
-        offsets.append((shard, before))
+    rows = df.select(F.struct(*(F.col(c) for c in df.columns)).alias("row"), F.col(group).alias("key"),
+                     F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
+    groups = stored(rows.groupBy("key").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")), "groups")
+    runs = sorted(map(tuple, groups.groupBy("size").count().collect()), reverse=True)
+    parts, at = [], 0
+    for length, count, shard in fewest_bins(runs, shards):
+        parts.append((length, at, at := at + count, shard))
+    # Groups stand as they were packed, so each part of a run takes the next ones.
+    ordered = assign_dense_ids(groups, [F.col("size").desc(), "key"])
+    dealt = (ordered.join(spark.createDataFrame(parts, "size long, begin long, end long, shard int"), "size")
+             .where("ID > begin AND ID <= end").select("key", "rows", "shard"))
+    total, first, before = groups.agg(F.sum("rows")).first()[0] or 0, [], 0
+    for shard, count in sorted(map(tuple, dealt.groupBy("shard").agg(F.sum("rows")).collect())):
+        first.append((shard, before))
         before += count
-    first = F.broadcast(spark.createDataFrame(offsets, "shard int, _first long"))
-    return (assign_dense_ids(dealt, ["shard", *names], "_place").join(first, "shard")
-            .select(*names, "shard", (F.col("_place") - 1 - F.col("_first")).alias("slot")))
+    # Large groups, of which there are few, meet their rows by broadcast, and so does that of nulls.
+    large = F.col("key").isNull() | (F.col("rows") > total // LARGE)
+    few = F.broadcast(dealt.where(large).select(F.col("key").alias("large"), F.col("shard").alias("theirs")))
+    rows = (rows.join(few, F.col("key").eqNullSafe(F.col("large")), "left")
+            .select("row", "theirs", F.when(F.col("theirs").isNull(), F.col("key")).alias("key")))
+    others = dealt.where(~large).select("key", F.col("shard").alias("ID"))
+    rows = lookup_keys(rows, others, Dimension("groups", ("key",), "own", key=("key",)))
+    placed = assign_dense_ids(rows.select(F.coalesce("theirs", "own").alias("shard"), "row"), ["shard", "row"])
+    return (placed.join(F.broadcast(spark.createDataFrame(first, "shard int, before long")), "shard")
+            .select("row.*", "shard", (F.col("ID") - 1 - F.col("before")).alias("slot")))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
