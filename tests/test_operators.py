@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -121,3 +122,16 @@ def test_long_chain_is_one_component(spark):
 def test_numbers_end_where_the_text_ends(spark):
     df = spark.createDataFrame([("12",), ("12\n",), (" 7 ",)], "c string")
     assert [r[0] for r in df.select(parse_vote_count("c")).collect()] == [12, None, 7]
+
+
+def test_rows_without_a_key_are_spread(spark):
+    fact = spark.range(2000).selectExpr("id", "if(id % 100 = 0, id, null) k")
+    members = spark.range(200).selectExpr("id * 100 k", "id ID")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = lookup_keys(fact, members, Dimension("d", ("k",), "ID_D"))
+        assert len(re.findall(r"hashpartitioning\(k#\d+L, _spread", _plan(found))) == 2
+        assert found.where("ID_D IS NOT NULL").count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)

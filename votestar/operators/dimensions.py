@@ -102,15 +102,16 @@ def lookup_keys(fact: DataFrame, dim_df: DataFrame, dim: Dimension) -> DataFrame
     per key, so the left join cannot multiply rows)."""
     key = list(dim.key)
     ids = (dim_df.dropna(how="any", subset=key)
-           .groupBy(*key).agg(F.max("ID").alias(dim.id_column)))
+           .groupBy(*key).agg(F.max("ID").alias(dim.id_column), F.min(F.lit(0).cast("bigint")).alias("_spread")))
     if dim.id_column in fact.columns:
         fact = fact.drop(dim.id_column)
     # Rows with a null key part never match and can be a large share; a hash of
     # the row as a further join column spreads them over all partitions.
+    # The other side's 0 is an aggregate, as Spark would drop a constant from the join.
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     spread = F.when(complete, F.lit(0).cast("bigint")).otherwise(F.xxhash64(*fact.columns))
     return (fact.withColumn("_spread", spread)
-            .join(ids.withColumn("_spread", F.lit(0).cast("bigint")), on=[*key, "_spread"], how="left").drop("_spread"))
+            .join(ids, on=[*key, "_spread"], how="left").drop("_spread"))
 
 
 def project_fact(fact: DataFrame, schema: StarSchema) -> DataFrame:
