@@ -41,7 +41,7 @@ SAMPLE_DOCUMENTS = 1000  # the splitters come from about so many documents
 SPLITTERS = 4096  # at most; ranges that need more are split by a hash of the anchor
 COMMON = 40  # an anchor in more groups of documents is dealt by its neighbourhood
 _SIDE = REACH // 2  # bytes beside a common anchor that every string there shares on one side
-_GROUP = 8 << 20  # bytes of text in a group of documents
+_GROUP = 3 << 20  # bytes of text in a group of documents
 _RANGE = 3 << 20  # bytes of text whose strings are compared together, on average
 _STEP = 1 << 20  # strings whose anchors are found at once
 _NO_KEY = (1 << 63) - 1
@@ -196,7 +196,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ``n_spans`` (runs of removed bytes).  Columns of these names are replaced."""
     df = df.drop("kept", "n_removed", "n_spans")
     total, count = df.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0)), F.count(text)).first()
-    groups, ranges, buckets = (max(1, math.ceil(total / size)) for size in (_GROUP, _RANGE, 2 * _GROUP))
+    groups, ranges, buckets = (max(1, math.ceil(total / size)) for size in (_GROUP, _RANGE, 5 * _GROUP))
     own = unused(df, "_group")
     docs = df.withColumn(own, F.pmod(F.xxhash64(key, text), F.lit(groups)).cast("int"))
     splitters = _splitters(df, key, text, count, min(ranges, SPLITTERS))
@@ -262,8 +262,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         records["key"], records["at"] = texts.keys[row], at
         records["first"], records["last"] = first - at + REACH, last - at + REACH
         column = np.arange(REACH + LENGTH)
-        around = np.lib.stride_tricks.sliding_window_view(texts.data, REACH + LENGTH)[at]
-        records["text"] = np.where((column >= records["first"][:, None]) & (column < records["last"][:, None] + LENGTH), around, 0)
+        records["text"] = np.lib.stride_tricks.sliding_window_view(texts.data, REACH + LENGTH)[at]
+        records["text"][(column < records["first"][:, None]) | (column >= records["last"][:, None] + LENGTH)] = 0
         # Of equal surroundings within the group, those of the smallest key speak for all.
         mark = records["first"].astype(np.uint64) << np.uint64(8) | records["last"]
         flat = np.concatenate([records["text"].ravel(), np.zeros(8, np.uint8)])
@@ -308,7 +308,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
             runs = np.frombuffer(runs, np.int32).reshape(-1, 2)
             np.add.at(change, runs[:, 0], 1)
             np.add.at(change, runs[:, 1], -1)
-        gone = np.cumsum(change[:-1]) > 0
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
         kept, n_removed, n_spans = [], [], []
         for data, a, b in zip(texts.texts, texts.bounds, texts.bounds[1:]):
             part = gone[a:b]
