@@ -40,12 +40,12 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 class Remembered(dict):
     """Results of ``make`` by key; starts afresh when it holds too many."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = _REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         value = self.make(key)
         if len(key) < 64:
@@ -60,10 +60,10 @@ class TextEncoder:
     a space that follows another character than white space, so the parts
     between such places are encoded once and remembered."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], most: int = _REMEMBERED):
         pack = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
-        self.part = Remembered(lambda part: pack(encode(part)))
-        self.word = Remembered(lambda word: pack(encode(" " + word)))
+        self.part = Remembered(lambda part: pack(encode(part)), most)
+        self.word = Remembered(lambda word: pack(encode(" " + word)), most)
 
     def ids(self, text: str) -> bytes:
         if _TWO_SPACES.search(text):

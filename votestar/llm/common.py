@@ -44,7 +44,8 @@ def widened(df: DataFrame, added: str) -> StructType:
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str, most: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most`` bytes, or list
-    elements, of ``text`` (one row at least), which bounds the memory of vectorised work."""
+    elements, of ``text`` (one row at least), which bounds the memory of vectorised work.
+    At the end the process, which later tasks use again, gives free memory back."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
@@ -57,3 +58,4 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, most: int) -> Iterator[
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()

@@ -39,7 +39,7 @@ BANDS, ROWS = 16, 4
 BLOCK_ROWS = 1000  # members of a bucket that are compared at once
 _REGISTERS = BANDS * ROWS
 _BLOCK = 3 << 20
-_word = Remembered(lambda word: xxhash.xxh3_64_intdigest(word))
+_word = Remembered(lambda word: xxhash.xxh3_64_intdigest(word), 50_000)
 
 
 def _mix(value: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ def _tokenizer(path: str) -> tuple[TextEncoder, np.ndarray]:
     coder = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     ends = np.zeros(max(ranks.values()) + 1, bool)
     ends[[number for token, number in ranks.items() if token.strip()[-1:] in b".!?" or b"\n" in token]] = True
-    return TextEncoder(coder.encode_ordinary), ends
+    return TextEncoder(coder.encode_ordinary, 100_000), ends
 
 
 def best_cuts(places: np.ndarray, penalties: np.ndarray, width: int) -> np.ndarray:
