@@ -58,13 +58,18 @@ def test_registered_streams(spark, sf0001):
     assert_same(sv.streaming_extract_dedup(spark, sf0001), sf0001, sv.STREAMING_EXTRACT_DEDUP_SQL)
 
 
-def test_compaction_keeps_result(spark, odd, scratch_dir):
-    from votestar.streaming.update_log import UpdateLog
+def test_batch_that_runs_again_changes_nothing(spark, odd, scratch_dir):
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
-    _land(odd, landing, parts=4, first=2)
-    sv.running_vote_totals(spark, landing, state_dir=state)
-    schema = sv.running_vote_totals(spark, landing, state_dir=state).schema
-    log = UpdateLog(f"{state}/result")
-    assert log.compact(spark, schema, sv.TOTALS_KEY) is not None
     _land(odd, landing, parts=4)
+    sv.running_vote_totals(spark, landing, state_dir=state, files_per_batch=1)
+    changes = spark.read.parquet(f"{state}/changes")
+    last = changes.agg({"_batch": "max"}).first()[0]
+    assert last == 3
+    # The last commit is missing, as after a failure between the write and the commit.
+    commits = f"{state}/changes_checkpoint/commits"
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
     assert_same(sv.running_vote_totals(spark, landing, state_dir=state), odd, sv.STREAMING_VOTE_TOTALS_SQL)
+    again = spark.read.parquet(f"{state}/changes").where(f"_batch = {last}")
+    assert again.count() == 2 * again.distinct().count()

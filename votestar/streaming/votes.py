@@ -3,22 +3,23 @@
 The section-vote extract is read as a stream of landed Parquet files, a few
 files per micro-batch.  Every job keeps its state in Spark's state store
 under a checkpoint folder in the shared checkpoint location, so a restart after a stop
-neither loses nor double-counts rows.  Jobs whose results change write them
-through an update log; the one that only appends uses Spark's Parquet sink.  No watermark drops late rows: a re-issued row arriving
-after a newer one still competes on its stamp, not on its arrival.
+neither loses nor double-counts rows.  Jobs whose results change append each
+micro-batch's changed rows with the batch's number, and a key's current row is
+that of its last batch.  A batch that runs again after a failure has the same
+input and state, so it appends equal rows, which change nothing.  No watermark
+drops late rows: a re-issued row arriving after a newer one still competes on
+its stamp, not on its arrival.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from votestar.columns import VOTE_COLUMNS, VOTE_KEY
 from votestar.functions import parse_vote_count, stamp
 from votestar.session import job_dir
 from votestar.sources.tables import VOTES, table_path, text_schema
-from votestar.streaming.update_log import UpdateLog
 
 _LONG_MAX = (1 << 63) - 1
 TOTALS_KEY = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "SIGLA_UE", "NUMERO_CANDIDATO"]
@@ -32,15 +33,24 @@ def vote_stream(spark: SparkSession, source: str, files_per_batch: int = 64) ->
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def _run(stream: DataFrame, state_dir: str, log: UpdateLog):
+def _kept_current(changes: DataFrame, state_dir: str, key: list[str]) -> DataFrame:
     """Process every file available now, then stop (a scheduler re-runs the
     job as extracts land; a long-running deployment would use a processing
-    time trigger instead)."""
-    query = (stream.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(log.writer()).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    time trigger instead).  Returns the current row of every key."""
+    result = f"{state_dir}/changes"
+    stored = changes.withColumn("_batch", F.lit(0).cast("long")).schema
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(result)
+
+    spark = changes.sparkSession
+    spark.createDataFrame([], stored).write.mode("append").parquet(result)
+    (changes.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/changes_checkpoint")
+     .foreachBatch(append).trigger(availableNow=True).start().awaitTermination())
+    rest = [c for c in changes.columns if c not in key]
+    last = spark.read.schema(stored).parquet(result).groupBy(*key).agg(
+        F.max_by(F.struct(*rest), "_batch").alias("_last"))
+    return last.select(*(c if c in key else F.col("_last")[c].alias(c) for c in changes.columns))
 
 
 def _state_dir(spark: SparkSession, job: str, source: str, state_dir: str | None) -> str:
@@ -52,15 +62,10 @@ def running_vote_totals(spark: SparkSession, source: str, state_dir: str | None
     """Keep vote totals per contest, round and ballot number current as files
     arrive; returns the current totals."""
     state_dir = _state_dir(spark, "stream_vote_totals", source, state_dir)
-    log = UpdateLog(f"{state_dir}/result")
     totals = (vote_stream(spark, source, files_per_batch)
               .groupBy(*TOTALS_KEY).agg(F.coalesce(F.sum(parse_vote_count()), F.lit(0)).cast("bigint")
                                         .alias("QTDE_VOTOS")))
-    _run(totals, state_dir, log)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in TOTALS_KEY]
-                          + [T.StructField("QTDE_VOTOS", T.LongType())])
-    log.compact_if_needed(spark, schema, TOTALS_KEY)
-    return log.current(spark, schema, TOTALS_KEY)
+    return _kept_current(totals, state_dir, TOTALS_KEY)
 
 
 def counting_progress(spark: SparkSession, source: str, state_dir: str | None = None,
@@ -94,13 +99,10 @@ def deduplicated_extract(spark: SparkSession, source: str, state_dir: str | None
     """Keep one row per vote key current as files arrive: the preferred
     version seen so far replaces older ones whatever the arrival order."""
     state_dir = _state_dir(spark, "stream_dedup", source, state_dir)
-    log = UpdateLog(f"{state_dir}/result")
     best = (vote_stream(spark, source, files_per_batch)
             .groupBy(*VOTE_KEY).agg(F.min(_preference(VOTE_COLUMNS)).alias("_best"))
             .select(*[F.col("_best")[c].alias(c) for c in VOTE_COLUMNS]))
-    _run(best, state_dir, log)
-    log.compact_if_needed(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
-    return log.current(spark, text_schema(VOTE_COLUMNS), VOTE_KEY)
+    return _kept_current(best, state_dir, VOTE_KEY)
 
 
 def _landed(tables_dir: str) -> str:
