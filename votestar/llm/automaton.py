@@ -29,6 +29,7 @@ class Automaton:
     byte_class: np.ndarray
     classes: int
     found: np.ndarray
+    dead: int  # the state that no match leaves; -1 if matches may start anywhere
 
     def scan(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions (of a match's last byte) and their rule bits, in order.
@@ -80,11 +81,31 @@ class Automaton:
         flags = np.concatenate([b for _, b in found])
         return at[at < len(data)], flags[at < len(data)]
 
+    def longest(self, data: np.ndarray, start: int) -> tuple[int, int]:
+        """Ends (exclusive) of the shortest and the longest match that start at
+        ``start``, for an automaton without free starts; -1 if there is none."""
+        state, at, first, last = 0, start, -1, -1
+        while at < len(data):
+            row = self.step[state * self.classes:(state + 1) * self.classes]
+            to = int(row[self.byte_class[data[at]]])
+            if to == state:  # a repeat: leap to the byte that ends it
+                near = row[self.byte_class[data[at:at + WIDTH]]] != state
+                at += int(near.argmax()) if near.any() else len(near)
+            else:
+                state, at = to, at + 1
+            if self.found[state]:
+                first, last = at if first < 0 else first, at
+            elif state == self.dead:
+                break
+        return first, last
+
 
 class _Graph:
-    """Nondeterministic automaton: edges on sets of bytes, and free moves."""
+    """Nondeterministic automaton: edges on sets of bytes, and free moves.
+    If ``backward``, expressions are added from their ends to their starts."""
 
-    def __init__(self):
+    def __init__(self, backward: bool = False):
+        self.backward = backward
         self.edges: list[list[tuple[frozenset, int]]] = []
         self.free: list[list[int]] = []
 
@@ -95,7 +116,7 @@ class _Graph:
 
     def add(self, parsed, at: int, fold: bool) -> int:
         """Append ``parsed`` behind node ``at``; returns the last node."""
-        for kind, value in parsed:
+        for kind, value in reversed(list(parsed)) if self.backward else parsed:
             kind = str(kind)
             if kind in ("LITERAL", "IN"):
                 end = self.node()
@@ -159,9 +180,11 @@ def _bytes(kind: str, value, fold: bool) -> frozenset:
     return frozenset(chars)
 
 
-def compile_rules(patterns: list[str]) -> Automaton:
-    """The automaton that finds every one of ``patterns`` in one pass."""
-    graph = _Graph()
+def compile_rules(patterns: list[str], anywhere: bool = True, backward: bool = False) -> Automaton:
+    """The automaton that finds every one of ``patterns`` in one pass, wherever
+    they start or, if not ``anywhere``, at the first byte only.  If ``backward``,
+    it finds them in reversed text."""
+    graph = _Graph(backward)
     start = graph.node()
     final: dict[int, int] = {}
     for rule, pattern in enumerate(patterns):
@@ -178,9 +201,10 @@ def compile_rules(patterns: list[str]) -> Automaton:
     classes = len(numbers)
     members = {chars: {int(byte_class[c]) for c in chars} for chars in sets}
 
-    # Subset construction; the start is always alive, so matches begin anywhere.
-    base = graph.closure([start])
-    states, table, todo = {base: 0}, [], [base]
+    # Subset construction; where matches begin anywhere, the start is always alive.
+    first = graph.closure([start])
+    base = first if anywhere else frozenset()
+    states, table, todo = {first: 0}, [], [first]
     for state in todo:
         moves: list[set] = [set() for _ in range(classes)]
         for node in state:
@@ -207,5 +231,6 @@ def compile_rules(patterns: list[str]) -> Automaton:
     order = np.concatenate([[0], order[order != order[group[0]]]])  # the start comes first
     rank = np.empty(len(order), np.int64)
     rank[group[order]] = np.arange(len(order))
+    dead = -1 if anywhere else int(rank[group[states[base]]])
     return Automaton(rank[group[step[order]]].astype(np.int32).ravel(), byte_class, classes,
-                     found[order].astype(np.int32))
+                     found[order].astype(np.int32), dead)

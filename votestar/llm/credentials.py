@@ -1,9 +1,10 @@
 """Credentials in texts, found by one automaton for all rules.
 
-``scan_secrets`` runs every text's UTF-8 bytes once through the automaton of
-all rules.  It tells which rules match in which document; the exact spans are
-then read off with a rule's own expression, only in documents where that rule
-matched.
+``scan_secrets`` runs every text's UTF-8 bytes once, from the last to the first,
+through the automaton of all rules.  It marks where matches start.  From the
+leftmost mark of a rule, that rule's own small automaton walks to the match's end,
+and marks before that end are passed over.  Only the rule for private keys then
+reads on with an expression, because its last line repeats the first one's name.
 
 Null texts count as empty.  Spans are in code points, the end exclusive, and do
 not overlap within a kind.  Repeated rows get equal results, and every input
@@ -29,66 +30,93 @@ from votestar.llm.common import blocks, read_table, widened
 # missing, it ends with its base64 lines: those of 20 characters or more and one
 # shorter piece. Line breaks may be escaped, and lines quoted.
 _GAP = r"(?:\s|\\[nr]|[\"'>#,])+"
-_PRIVATE_KEY = (
+_PRIVATE_KEY = re.compile((
     r"-----BEGIN ((?:[A-Z]+ )?)PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
-    rf"|(?:{_GAP}[A-Z][A-Za-z]*-[A-Za-z]+:\s?\S+)*(?:(?:{_GAP}[A-Za-z0-9+/]{{20,}}=*)+(?:{_GAP}[A-Za-z0-9+/]+=*)?)?)")
+    rf"|(?:{_GAP}[A-Z][A-Za-z]*-[A-Za-z]+:\s?\S+)*(?:(?:{_GAP}[A-Za-z0-9+/]{{20,}}=*)+(?:{_GAP}[A-Za-z0-9+/]+=*)?)?)").encode())
 
-# kind: what the automaton looks for, the expression of a span, and the group
-# with its least length (shorter ones are dropped after matching). The first
-# leaves out long counted tails: counting several at once would multiply states.
+# kind: the rule, where its length is counted from ("match": its start, "value": the
+# end of the shortest match, less one), and the least length; shorter matches are
+# dropped. Least lengths aren't written into the rules: several at once would multiply states.
 RULES = {
-    "assign": (
-        r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{2}",
-        r"(?ai:(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+))", 2, 6),
-    "access": (r"AKIA[A-Z0-9]{2}", r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]{24}", r"[0-9a-f]+", 0, 24),
-    "github": (r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    "slack": (r"xox[abprs]-[0-9A-Za-z-]", r"xox[abprs]-[0-9A-Za-z-]+", 0, 15),
-    "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", _PRIVATE_KEY, 0, 1),
+    "assign": (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]+", "value", 6),
+    "access": (r"AKIA[A-Z0-9]+", "match", 20),
+    "hex": (r"[0-9a-f]+", "match", 24),
+    "github": (r"gh[pousr]_[A-Za-z0-9]+", "match", 40),
+    "slack": (r"xox[abprs]-[0-9A-Za-z-]+", "match", 15),
+    "key": (r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----", "match", 1),
 }
+# Nearly every text holds short runs of these letters, so marks need the least length here.
+_MARKS = {"hex": r"[0-9a-f]{24}"}
 BASE = ("assign", "access", "hex")
 _BLOCK = 16 << 20
 
 
 @cache
-def _automaton() -> Automaton:
-    return compile_rules([look for look, *_ in RULES.values()])
+def _starts() -> Automaton:
+    return compile_rules([_MARKS.get(kind, rule) for kind, (rule, *_) in RULES.items()], backward=True)
 
 
-def text_spans(text: str, kinds) -> list[tuple[str, int, int]]:
-    """Spans (kind, start, end) of ``kinds`` in one text, by start, then kind as listed."""
-    out = []
-    for rank, (kind, (_, span, group, least)) in enumerate(RULES.items()):
-        if kind in kinds:
-            out += [(m.start(), rank, kind, m.end()) for m in re.finditer(span, text)
-                    if m.end(group) - m.start(group) >= least]
-    return [(kind, start, end) for start, _, kind, end in sorted(out)]
-
-
-def documents_spans(texts: pa.Array, automaton: Automaton, wanted=tuple(RULES)) -> dict[int, list[tuple[str, int, int]]]:
-    """Spans of the ``wanted`` kinds by row, for the rows that hold any secret."""
+@cache
+def _ends(kind: str) -> Automaton:
+    return compile_rules([RULES[kind][0]], anywhere=False)
+
+
+def _kind_spans(data: np.ndarray, marks: np.ndarray, kind: str) -> Iterator[tuple[int, int]]:
+    """Spans of ``kind`` in the bytes ``data``, given the places where matches start."""
+    _, counted, least = RULES[kind]
+    at = 0
+    while at < len(marks):
+        start = int(marks[at])
+        shortest, end = _ends(kind).longest(data, start)
+        if kind == "key":
+            end = _PRIVATE_KEY.match(data, start).end()
+        if end - (start if counted == "match" else shortest - 1) >= least:
+            yield start, end
+        at = int(np.searchsorted(marks, end))
+
+
+def documents_spans(texts: pa.Array, wanted=tuple(RULES)) -> dict[int, list[tuple[str, int, int]]]:
+    """Spans (kind, start, end) of the ``wanted`` kinds by row, for the rows that
+    hold any; in order of their starts, then of the kinds as listed."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False) + 1)
     data = np.frombuffer(b"\0".join([*(x or b"" for x in texts.cast(pa.binary()).to_pylist()), b""]), np.uint8)
-    at, bits = automaton.scan(data)
+    at, bits = _starts().scan(data[::-1])
+    at, bits = len(data) - 1 - at[::-1], bits[::-1]
     rows = np.searchsorted(ends, at, side="right")
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    flags = np.bitwise_or.reduceat(bits, first) if len(first) else []
-    kinds = list(RULES)
-    return {int(row): text_spans(texts[int(row)].as_py(), {k for i, k in enumerate(kinds) if flag >> i & 1 and k in wanted})
-            for row, flag in zip(rows[first], flags)}
+    cuts = np.flatnonzero(np.diff(rows, prepend=-1))
+    found = {}
+    for low, high in zip(cuts, [*cuts[1:], len(rows)]):
+        row = int(rows[low])
+        begin = int(ends[row - 1]) if row else 0
+        own, marks, flags = data[begin:ends[row] - 1], at[low:high] - begin, bits[low:high]
+        spans = sorted((start, rank, end) for rank, kind in enumerate(RULES) if kind in wanted
+                       for start, end in _kind_spans(own, marks[flags >> rank & 1 > 0], kind))
+        if spans:
+            place = _code_points(own, {x for start, _, end in spans for x in (start, end)})
+            found[row] = [(list(RULES)[rank], place[start], place[end]) for start, rank, end in spans]
+    return found
+
+
+def _code_points(data: np.ndarray, places: set[int]) -> dict[int, int]:
+    """The number of code points before each of ``places`` in UTF-8 bytes."""
+    found, before, count = {}, 0, 0
+    for place in sorted(places):
+        count += int(np.count_nonzero(data[before:place] & 0xC0 != 0x80))
+        found[place] = count
+        before = place
+    return found
 
 
 def scan_secrets(df: DataFrame, text: str = "text", spans: str = "secret_spans", kinds=tuple(RULES)) -> DataFrame:
     """``df`` with a column ``spans``: array of (kind, start, end), empty where
     a text holds no secret of ``kinds``.  A column of that name is replaced."""
     df = df.drop(spans)
-    automaton = _automaton()
     names = df.columns
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in blocks(batches, text, _BLOCK):
-            found = documents_spans(batch.column(names.index(text)), automaton, kinds)
+            found = documents_spans(batch.column(names.index(text)), kinds)
             column = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in found.get(row, [])]
                                for row in range(batch.num_rows)], kind)
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*names, spans])
