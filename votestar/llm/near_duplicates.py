@@ -1,14 +1,16 @@
 """Classes of nearly equal documents.
 
 Documents are compared by their shingles, runs of five words in lower case.
-ProbMinHash draws a signature from a document's different shingles: each shingle
-arrives at random times and lands in a random register, which keeps the earliest.
-A shingle stops once it can't be first anywhere.  All shingles have the same
-weight however often they occur, so two signatures agree in a register with the
-Jaccard similarity of the documents' sets, by which pairs are judged too.
+ProbMinHash draws a signature from a document's shingles, weighted by one plus the
+logarithm of their count: each shingle arrives at random times, the oftener the
+greater its weight, and lands in a random register, which keeps the earliest.
+A shingle stops once it can't be first anywhere.  Two signatures agree in a register
+with the probability Jaccard similarity of the weighted shingles.
 
 Documents that agree in all registers of a band are candidates; a pair counts
 when the Jaccard similarity of their sets of shingles is ``SIMILARITY`` or more.
+Bands are short enough to find such pairs even if one text repeats half of its
+shingles fifty times, which lowers the weighted similarity to about 0.55.
 A class holds all documents that such pairs connect.
 
 A bucket of candidates never yields all its pairs.  First its members are
@@ -30,12 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votestar.llm.byte_bpe import Remembered
-from votestar.llm.common import blocks, read_table, stored
+from votestar.llm.common import blocks, read_table, stored, unused
 from votestar.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 24, 3
 BLOCK_ROWS = 1000  # members of a bucket that are compared at once
 _REGISTERS = BANDS * ROWS
 _BLOCK = 3 << 20
@@ -48,8 +50,8 @@ def _mix(value: np.ndarray) -> np.ndarray:
     return value ^ value >> np.uint64(31)
 
 
-def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every text's different shingles, by row and hash."""
+def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and count of every text's different shingles, by row and hash."""
     words = [text.lower().split() for text in texts]
     sizes = np.array([len(w) for w in words], np.int64)
     padded = np.maximum(sizes, WORDS * (sizes > 0))  # short texts are filled up with zeros
@@ -67,24 +69,25 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     row, value = row[order], value[order]
     first = np.ones(len(row), bool)
     first[1:] = (row[1:] != row[:-1]) | (value[1:] != value[:-1])
-    return row[first], value[first]
+    places = np.flatnonzero(first)
+    return row[places], value[places], np.diff(places, append=len(row))
 
 
-def signatures(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
-    """ProbMinHash of elements of equal weight: for each row, the shingle that was first in each register."""
+def signatures(row: np.ndarray, value: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+    """ProbMinHash of weighted elements: for each row, the one that was first in each register."""
     first_time = np.full(rows * _REGISTERS, np.inf)
     winner = np.zeros(rows * _REGISTERS, np.uint64)
     time, arrival = np.zeros(len(row)), 0
     while len(row):
         arrival += 1
         draw = _mix(value + np.uint64(arrival * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53))
+        time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)) / weight
         register = row * _REGISTERS + (_mix(draw) % np.uint64(_REGISTERS)).astype(np.int64)
         np.minimum.at(first_time, register, time)
         won = first_time[register] == time
         winner[register[won]] = value[won]
         going = time < first_time.reshape(rows, _REGISTERS).max(axis=1)[row]
-        row, value, time = row[going], value[going], time[going]
+        row, value, weight, time = row[going], value[going], weight[going], time[going]
     return winner.reshape(rows, _REGISTERS)
 
 
@@ -92,8 +95,8 @@ def _bands(df: DataFrame) -> DataFrame:
     """``node`` and its ``bands``: one number for each, null for a text without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", _BLOCK):
-            row, value = shingles([x or "" for x in batch.column(2).to_pylist()])
-            signed = signatures(row, value, batch.num_rows).reshape(-1, BANDS, ROWS)
+            row, value, count = shingles([x or "" for x in batch.column(2).to_pylist()])
+            signed = signatures(row, value, 1 + np.log(count), batch.num_rows).reshape(-1, BANDS, ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), signed.shape[:2]).copy()
             for step in range(ROWS):
                 band = _mix(band + signed[:, :, step] * np.uint64(2 * step + 3))
@@ -108,7 +111,7 @@ def _bands(df: DataFrame) -> DataFrame:
 def _shingle_sets(df: DataFrame) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text", _BLOCK):
-            row, value = shingles([x or "" for x in batch.column(1).to_pylist()])
+            row, value, _ = shingles([x or "" for x in batch.column(1).to_pylist()])
             short = (value >> np.uint64(32)).astype("<u4")
             cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
             sets = [np.unique(short[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
@@ -198,10 +201,11 @@ def duplicate_classes(df: DataFrame, key: str = "doc_id", text: str = "text", le
     if more.limit(1).count():
         labels = connected_components(chosen.select("node", F.col("node").alias("label")), links.unionByName(more))
 
+    node = unused(df, "_node")
     classes = nodes.select("node", "id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least_id = classes.groupBy("label").agg(F.min("id").alias("class_id"))
-    class_of = classes.join(least_id, "label").select(F.col("node").alias("_node"), "class_id", F.col("label").alias("class_key"))
-    return df.withColumn("_node", F.md5(words)).join(class_of, "_node").drop("_node")
+    class_of = classes.join(least_id, "label").select(F.col("node").alias(node), "class_id", F.col("label").alias("class_key"))
+    return df.withColumn(node, F.md5(words)).join(class_of, node).drop(node)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
