@@ -4,10 +4,11 @@ Every query is held against all vectors, part by part.  A sample of the vectors
 gives each query a bar first: as many products as a result needs reach it, so
 whatever lies below can't be among the nearest.  Vectors are rotated at random
 and scanned in blocks of dimensions.  After each block a test asks whether the
-inner product can still reach the bar: of randomly rotated vectors, the rest of
-the product is close to normal with a spread that follows from the rests'
-lengths.  Candidates that fail are abandoned.  Those that remain are scored on
-the original vectors, in double precision.
+inner product can still reach the bar.  Of a product that does, the blocks so far
+hold the same share as of the query's squared length, give or take what the part
+of the candidate across the query adds: close to normal, and the smaller the more
+alike the two are.  Candidates that lag further behind are abandoned.  Those that
+remain are scored on the original vectors, in double precision.
 
 Vectors aren't kept in lists of which a query sees only the nearest: where they
 form no clusters, true neighbours lie in all lists.  The work grows with the
@@ -45,28 +46,30 @@ def rotation(width: int) -> np.ndarray:
 
 
 class Part:
-    """Vectors rotated and kept by blocks of columns, with the length of what follows each block."""
+    """Vectors rotated and kept by blocks of columns, with their lengths."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors, self.turn = vectors, rotation(vectors.shape[1])
         turned = vectors @ self.turn
         self.cuts = range(0, vectors.shape[1], _COLUMNS)
         self.blocks = [np.ascontiguousarray(turned[:, at:at + _COLUMNS].T) for at in self.cuts]
-        self.rest = [np.linalg.norm(turned[:, at + _COLUMNS:], axis=1) for at in self.cuts]
-        self.longest = np.linalg.norm(vectors, axis=1).max()
+        self.lengths = np.linalg.norm(vectors, axis=1)
 
     def reaching(self, queries: np.ndarray, bars: np.ndarray) -> np.ndarray:
         """For each query, which vectors can have an inner product of its bar or more."""
         width, turned = queries.shape[1], queries @ self.turn
-        bars = (bars - 1e-12 * self.longest * np.linalg.norm(queries, axis=1))[:, None]  # products are rounded
+        lengths = np.linalg.norm(queries, axis=1)
+        bars = (bars - 1e-12 * self.lengths.max() * lengths)[:, None]  # products are rounded
+        tested = np.where(bars < 0, -np.inf, bars)  # below 0 a greater product may begin with less
+        across = np.sqrt(np.maximum(np.outer(lengths, self.lengths) ** 2 - tested ** 2, 0))
         part = np.zeros((len(queries), len(self.vectors)))
-        for at, block, rest in zip(self.cuts, self.blocks, self.rest):
+        for at, block in zip(self.cuts, self.blocks):
             part += turned[:, at:at + _COLUMNS] @ block
-            left = width - at - _COLUMNS
-            if left <= 0:
+            if at + _COLUMNS >= width:
                 return part >= bars
-            lag = SPREADS * np.linalg.norm(turned[:, at + _COLUMNS:], axis=1) / np.sqrt(left)
-            stay = part + np.outer(lag, rest) >= bars
+            share = (np.linalg.norm(turned[:, :at + _COLUMNS], axis=1) / lengths)[:, None] ** 2
+            lag = SPREADS * np.sqrt(np.maximum(share * (1 - share), 0) / (width - 1))
+            stay = part >= share * tested - lag * across
             part[~stay] = -np.inf
             if stay.mean() < FEW:
                 break
