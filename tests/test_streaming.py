@@ -8,6 +8,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from votestar.columns import VOTE_KEY
+from votestar.sources.store import VersionedStore
 from votestar.streaming import votes as sv
 from tests.oracle import assert_same
 
@@ -58,6 +60,20 @@ def test_registered_streams(spark, sf0001):
     assert_same(sv.streaming_extract_dedup(spark, sf0001), sf0001, sv.STREAMING_EXTRACT_DEDUP_SQL)
 
 
+def test_deduplicated_rows_are_a_plain_table(spark, odd, scratch_dir):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    os.makedirs(landing)
+    assert sv.deduplicated_extract(spark, landing, state_dir=state).count() == 0
+    for first in (2, 4):
+        _land(odd, landing, parts=4, first=first)
+        sv.deduplicated_extract(spark, landing, state_dir=state, files_per_batch=1)
+        stored = VersionedStore(spark, f"{state}/latest")
+        assert len(stored.parts(sv.LATEST)) == 1
+        rows = stored.read(sv.LATEST)
+        assert rows.count() == rows.select(*VOTE_KEY).distinct().count() > 0
+    assert_same(rows, odd, sv.STREAMING_EXTRACT_DEDUP_SQL)
+
+
 def test_batch_that_runs_again_changes_nothing(spark, odd, scratch_dir):
     landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     _land(odd, landing, parts=4)

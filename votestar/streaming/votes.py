@@ -1,14 +1,17 @@
 """Streaming vote totals, counting progress and extract deduplication.
 
 The section-vote extract is read as a stream of landed Parquet files, a few
-files per micro-batch.  Every job keeps its state in Spark's state store
-under a checkpoint folder in the shared checkpoint location, so a restart after a stop
-neither loses nor double-counts rows.  Jobs whose results change append each
-micro-batch's changed rows with the batch's number, and a key's current row is
-that of its last batch.  A batch that runs again after a failure has the same
-input and state, so it appends equal rows, which change nothing.  No watermark
-drops late rows: a re-issued row arriving after a newer one still competes on
-its stamp, not on its arrival.
+files per micro-batch.  Every job keeps its progress and state under a folder in
+the shared checkpoint location, so a restart after a stop neither loses nor
+double-counts rows.  Totals and progress have their state in Spark's state store.
+Totals append each micro-batch's changed rows with the batch's number, and a key's
+current row is that of its last batch.  A batch that runs again after a failure has
+the same input and state, so it appends equal rows, which change nothing.
+
+Deduplication has nearly as many keys as rows, each with a whole row, which is more
+than a state store holds in memory.  Its state is a stored table with one row for
+each vote key.  No watermark drops late rows: a re-issued row arriving after a newer
+one still competes on its stamp, not on its arrival.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votestar.columns import VOTE_COLUMNS, VOTE_KEY
-from votestar.functions import parse_vote_count, stamp
+from votestar.functions import parse_vote_count
+from votestar.operators.dedup import latest_versions
 from votestar.session import job_dir
+from votestar.sources.store import VersionedStore
 from votestar.sources.tables import VOTES, table_path, text_schema
 
-_LONG_MAX = (1 << 63) - 1
+LATEST = "votos_atuais"
 TOTALS_KEY = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "SIGLA_UE", "NUMERO_CANDIDATO"]
 PROGRESS_KEY = ["ANO_ELEICAO", "CODIGO_CARGO", "NUM_TURNO", "UF"]
 
@@ -85,24 +90,33 @@ def counting_progress(spark: SparkSession, source: str, state_dir: str | None =
             .groupBy(*PROGRESS_KEY).agg(F.count(F.lit(1)).alias("SECOES")))
 
 
-def _preference(cols) -> F.Column:
-    """Sort key whose minimum is the preferred version of a vote row: latest
-    stamp (missing last), greatest parsed count (null last), then the
-    smallest row in binary text order, nulls first."""
-    s = F.coalesce(-stamp(), F.lit(_LONG_MAX))
-    c = F.coalesce(-parse_vote_count(), F.lit(_LONG_MAX))
-    return F.struct(s.alias("_s"), c.alias("_c"), *[F.col(x) for x in cols])
-
-
 def deduplicated_extract(spark: SparkSession, source: str, state_dir: str | None = None,
                          files_per_batch: int = 64) -> DataFrame:
     """Keep one row per vote key current as files arrive: the preferred
-    version seen so far replaces older ones whatever the arrival order."""
+    version seen so far replaces older ones whatever the arrival order.
+
+    Each micro-batch adds its preferred rows to the stored table.  At the end they
+    are merged with the rows from before, once for all batches of the run.  Rows of
+    a batch that runs again, or of a run that stopped before it merged, only meet
+    their equals there."""
     state_dir = _state_dir(spark, "stream_dedup", source, state_dir)
-    best = (vote_stream(spark, source, files_per_batch)
-            .groupBy(*VOTE_KEY).agg(F.min(_preference(VOTE_COLUMNS)).alias("_best"))
-            .select(*[F.col("_best")[c].alias(c) for c in VOTE_COLUMNS]))
-    return _kept_current(best, state_dir, VOTE_KEY)
+    store = VersionedStore(spark, f"{state_dir}/latest")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        version = store.new_version()
+        store.write(version, LATEST, latest_versions(batch))
+        store.commit(version, [], appended=[LATEST])
+
+    (vote_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", f"{state_dir}/latest_checkpoint")
+     .foreachBatch(add).trigger(availableNow=True).start().awaitTermination())
+    parts = store.parts(LATEST)
+    if not parts:
+        return spark.createDataFrame([], text_schema(VOTE_COLUMNS))
+    if len(parts) > 1:
+        version = store.new_version()
+        store.write(version, LATEST, latest_versions(store.read(LATEST)))
+        store.commit(version, [LATEST])
+    return store.read(LATEST)
 
 
 def _landed(tables_dir: str) -> str:
