@@ -10,10 +10,12 @@ import re
 from pyspark.sql import functions as F
 
 from votestar.functions import parse_vote_count
+from votestar.operators.dedup import latest_versions
 from votestar.operators.dimensions import lookup_keys, max_per_key, merge_dimension
 from votestar.operators.graph import connected_components
 from votestar.operators.joins import left_join_prefer_left
 from votestar.plans import growing_fact, mart, regional, results
+from votestar.sources import read_votes
 from votestar.spec import Dimension
 
 
@@ -135,3 +137,10 @@ def test_rows_without_a_key_are_spread(spark):
         assert found.where("ID_D IS NOT NULL").count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_latest_versions_sort_after_the_shuffle(spark, sf0001):
+    """A sort before it would hold a whole input file in one task."""
+    plan = latest_versions(read_votes(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "Sort" in above and "Sort" not in below
