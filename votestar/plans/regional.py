@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from votestar import calendar
 from votestar.calendar import calendar_predicate
 from votestar.columns import MACRO, MICRO, MESO, MUNICIPIO, MUNZONA, SECAO, UF, ZONA, BRASIL
-from votestar.operators.rollups import equals_all, votes_all_levels, votes_by_level
+from votestar.operators.rollups import deal_for_levels, equals_all, votes_all_levels, votes_by_level
 from votestar.columns import LEVEL_COLUMNS, ALL_LEVEL_COLUMNS
 from votestar.plans.loading import extract_rows
 from votestar.sources import read_votes
@@ -112,7 +112,7 @@ def votes_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All nine regional roll-ups in one result, tagged with ``NIVEL``."""
-    return votes_all_levels(read_votes(spark, tables_dir))
+    return votes_all_levels(deal_for_levels(read_votes(spark, tables_dir)))
 
 
 def busiest_state(votes: DataFrame) -> str | None:
