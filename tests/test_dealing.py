@@ -4,7 +4,10 @@ size, whatever the input files hold."""
 from __future__ import annotations
 
 
+from votestar.operators.dedup import latest_versions
+from votestar.operators.rollups import deal_for_levels, votes_all_levels
 from votestar.plans import regional
+from votestar.sources import read_votes
 
 
 def _exchanges(df) -> list[str]:
@@ -14,3 +17,8 @@ def _exchanges(df) -> list[str]:
 
 def test_levels_within_a_state_need_no_further_shuffle(spark, odd):
     assert not [line for line in _exchanges(regional.all_levels(spark, odd)) if "NUM_ZONA" in line]
+
+
+def test_levels_of_first_versions_need_no_further_shuffle(spark, odd):
+    first = latest_versions(deal_for_levels(read_votes(spark, odd)), first=True, dealt=True)
+    assert not [line for line in _exchanges(votes_all_levels(first)) if "NUM_ZONA" in line]

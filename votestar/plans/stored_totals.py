@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from votestar.columns import ALL_LEVEL_COLUMNS
 from votestar.operators.dedup import latest_versions
-from votestar.operators.rollups import votes_all_levels
+from votestar.operators.rollups import deal_for_levels, votes_all_levels
 from votestar.plans.quality import FIRST_EXTRACT_VERSIONS_SQL, LATEST_EXTRACT_VERSIONS_SQL
 from votestar.plans.regional import VOTES_ALL_LEVELS_SQL
 from votestar.session import job_dir
@@ -32,10 +32,10 @@ _SCHEMA = T.StructType([T.StructField("NIVEL", T.IntegerType()), *text_schema(AL
 def land_slices(store: VersionedStore, votes: DataFrame, slices=None) -> None:
     """Store the totals of the slices in ``votes``, in place of any earlier ones.
     ``slices`` may name them; one without votes then loses its totals."""
-    if slices is None:
-        slices = [tuple(row) for row in votes.select(*SLICE).distinct().collect()]  # at most the election calendar's
     version = store.new_version()
-    store.write(version, TOTALS, votes_all_levels(votes), partition_by=SLICE)
+    stored = store.write(version, TOTALS, votes_all_levels(votes), partition_by=SLICE)
+    if slices is None:
+        slices = [tuple(row) for row in stored.select(*SLICE).distinct().collect()]  # at most the election calendar's
     store.commit(version, [], appended=[TOTALS], slices=slices)
 
 
@@ -60,8 +60,9 @@ def regional_totals_refresh(spark: SparkSession, tables_dir: str, corrected_year
     of ``corrected_year`` landed again by their latest versions."""
     store = VersionedStore(spark, job_dir(spark, "regional_totals", tables_dir))
     votes = read_votes(spark, tables_dir)
-    land_slices(store, latest_versions(votes, first=True))
-    land_slices(store, latest_versions(votes.where(F.col("ANO_ELEICAO") == corrected_year)))
+    again = votes.where(F.col("ANO_ELEICAO") == corrected_year)
+    land_slices(store, latest_versions(deal_for_levels(votes), first=True, dealt=True))
+    land_slices(store, latest_versions(deal_for_levels(again), dealt=True))
     return current_totals(store)
 
 
