@@ -4,9 +4,10 @@ size, whatever the input files hold."""
 from __future__ import annotations
 
 
-from votestar.operators.dedup import latest_versions
+from votestar.operators import dedup
+from votestar.operators.dedup import exact_repeats, latest_versions
 from votestar.operators.rollups import deal_for_levels, votes_all_levels
-from votestar.plans import regional
+from votestar.plans import quality, regional
 from votestar.sources import read_votes
 
 
@@ -22,3 +23,16 @@ def test_levels_within_a_state_need_no_further_shuffle(spark, odd):
 def test_levels_of_first_versions_need_no_further_shuffle(spark, odd):
     first = latest_versions(deal_for_levels(read_votes(spark, odd)), first=True, dealt=True)
     assert not [line for line in _exchanges(votes_all_levels(first)) if "NUM_ZONA" in line]
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark, odd):
+    plan = quality.vote_extract_duplicates(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan.split("Exchange hashpartitioning")[1]
+
+
+def test_repeats_are_told_apart_by_their_columns(spark, monkeypatch):
+    rows = [("a", None), (None, "a"), ("b", None), ("b", None), (None, None), (None, None), (None, None), ("c", "d")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    for held in (dedup.DIGESTS_HELD, 0):
+        monkeypatch.setattr(dedup, "DIGESTS_HELD", held)
+        assert set(map(tuple, exact_repeats(df).collect())) == {("b", None, 2), (None, None, 3)}
