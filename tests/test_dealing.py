@@ -3,12 +3,14 @@ size, whatever the input files hold."""
 
 from __future__ import annotations
 
+import os
 
-from votestar.operators import dedup
+from votestar.operators import dealing, dedup
 from votestar.operators.dedup import exact_repeats, latest_versions
 from votestar.operators.rollups import deal_for_levels, votes_all_levels
-from votestar.plans import quality, regional
+from votestar.plans import loading, quality, regional
 from votestar.sources import read_votes
+from votestar.sources.store import VersionedStore
 
 
 def _exchanges(df) -> list[str]:
@@ -25,6 +27,17 @@ def test_levels_of_first_versions_need_no_further_shuffle(spark, odd):
     assert not [line for line in _exchanges(votes_all_levels(first)) if "NUM_ZONA" in line]
 
 
+def test_landing_tasks_have_a_bounded_number_of_rows(spark, sf0001, scratch_dir, monkeypatch):
+    votes = read_votes(spark, sf0001)
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", votes.count() // 20)
+    store = VersionedStore(spark, scratch_dir)
+    landed = loading.land_votes(store, votes)
+    assert landed.count() == votes.count()
+    tasks = {name.split("-")[1] for _, _, names in os.walk(store.path(store.current_version(), "votacao_secao"))
+             for name in names if name.startswith("part-")}
+    assert len(tasks) > 15
+
+
 def test_only_repeated_rows_are_shuffled_whole(spark, odd):
     plan = quality.vote_extract_duplicates(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "LeftSemi" in plan.split("Exchange hashpartitioning")[1]
