@@ -6,9 +6,10 @@ from __future__ import annotations
 import os
 
 from votestar.operators import dealing, dedup
+from votestar.operators.attribution import number_totals
 from votestar.operators.dedup import exact_repeats, latest_versions
 from votestar.operators.rollups import deal_for_levels, votes_all_levels
-from votestar.plans import loading, quality, regional
+from votestar.plans import loading, quality, regional, results
 from votestar.sources import read_votes
 from votestar.sources.store import VersionedStore
 
@@ -27,6 +28,13 @@ def test_levels_of_first_versions_need_no_further_shuffle(spark, odd):
     assert not [line for line in _exchanges(votes_all_levels(first)) if "NUM_ZONA" in line]
 
 
+def test_totals_of_all_versions_are_held_after_the_shuffle(spark, odd):
+    votes, _ = results._inputs(spark, odd, latest=False)
+    plan = number_totals(votes)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+
+
 def test_landing_tasks_have_a_bounded_number_of_rows(spark, sf0001, scratch_dir, monkeypatch):
     votes = read_votes(spark, sf0001)
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", votes.count() // 20)

@@ -25,6 +25,7 @@ from votestar.operators.attribution import (
     with_valid_totals,
 )
 from votestar.functions import parse_vote_count
+from votestar.operators.dealing import deal
 from votestar.operators.dedup import latest_versions
 from votestar.session import checkpoint_dir
 from votestar.sources import read_candidates, read_coalitions, read_votes
@@ -38,12 +39,16 @@ def _offices(offices) -> list[str]:
 
 def _inputs(spark: SparkSession, tables_dir: str, latest: bool = True, where=None, keep=()):
     """Votes (the latest version of each row, narrowed to the key, the count
-    and ``keep``, unless ``latest`` is false) and candidacies."""
+    and ``keep``, unless ``latest`` is false) and candidacies.  Votes of all versions
+    are dealt by ballot number, so the totals that a task holds don't grow with its
+    input file."""
     votes = read_votes(spark, tables_dir)
     if where is not None:
         votes = votes.where(where)
     if latest:
         votes = latest_versions(votes, keep=list(keep))
+    else:
+        votes = deal(votes, [*CONTEST, NUM])
     return votes, read_candidates(spark, tables_dir)
 
 
