@@ -9,7 +9,7 @@ from votestar.operators import dealing, dedup
 from votestar.operators.attribution import number_totals
 from votestar.operators.dedup import exact_repeats, latest_versions
 from votestar.operators.rollups import deal_for_levels, votes_all_levels
-from votestar.plans import loading, quality, regional, results
+from votestar.plans import estimates, loading, quality, regional, results
 from votestar.sources import read_votes
 from votestar.sources.store import VersionedStore
 
@@ -28,6 +28,10 @@ def test_levels_of_first_versions_need_no_further_shuffle(spark, odd):
     assert not [line for line in _exchanges(votes_all_levels(first)) if "NUM_ZONA" in line]
 
 
+def test_section_totals_are_shuffled_once(spark, odd):
+    assert len(_exchanges(estimates.section_totals(read_votes(spark, odd)))) == 1
+
+
 def test_totals_of_all_versions_are_held_after_the_shuffle(spark, odd):
     votes, _ = results._inputs(spark, odd, latest=False)
     plan = number_totals(votes)._jdf.queryExecution().executedPlan().toString()
