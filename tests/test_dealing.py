@@ -5,6 +5,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from votestar.columns import CANDIDATE_COLUMNS, VOTE_COLUMNS
 from votestar.operators import dealing, dedup
 from votestar.operators.attribution import number_totals
 from votestar.operators.dedup import exact_repeats, latest_versions
@@ -61,3 +65,27 @@ def test_repeats_are_told_apart_by_their_columns(spark, monkeypatch):
     for held in (dedup.DIGESTS_HELD, 0):
         monkeypatch.setattr(dedup, "DIGESTS_HELD", held)
         assert set(map(tuple, exact_repeats(df).collect())) == {("b", None, 2), (None, None, 3)}
+
+
+@pytest.mark.parametrize("job", [
+    results.proportional_seat_allocation,
+])
+def test_versions_are_compared_in_tasks_of_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch, job):
+    contest = {"ANO_ELEICAO": "2010", "CODIGO_CARGO": "6", "NUM_TURNO": "1", "SIGLA_UE": "AA", "NUMERO_CANDIDATO": "1010"}
+
+    def write(name, columns, rows, **values):
+        rows.select(*[values.get(c, F.lit(contest.get(c, "10"))).cast("string").alias(c) for c in columns]
+                    ).write.parquet(f"{scratch_dir}/{name}.parquet")
+
+    write("votacao_secao", VOTE_COLUMNS, spark.range(2000), NUM_SECAO=F.col("id"))
+    write("candidatos", CANDIDATE_COLUMNS, spark.range(1))
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, job.__name__)
+    try:
+        job(spark, scratch_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(scratch_dir) for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) > 20
