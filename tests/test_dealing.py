@@ -70,6 +70,7 @@ def test_repeats_are_told_apart_by_their_columns(spark, monkeypatch):
 @pytest.mark.parametrize("job", [
     results.proportional_seat_allocation,
     people.candidate_vote_swing,
+    results.effective_number_of_parties,
 ])
 def test_versions_are_compared_in_tasks_of_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch, job):
     contest = {"ANO_ELEICAO": "2010", "CODIGO_CARGO": "6", "NUM_TURNO": "1", "SIGLA_UE": "AA", "NUMERO_CANDIDATO": "1010"}
