@@ -13,7 +13,7 @@ from votestar.operators import dealing, dedup
 from votestar.operators.attribution import number_totals
 from votestar.operators.dedup import exact_repeats, latest_versions
 from votestar.operators.rollups import deal_for_levels, votes_all_levels
-from votestar.plans import estimates, loading, people, quality, regional, results
+from votestar.plans import estimates, loading, people, quality, races, regional, results
 from votestar.sources import read_votes
 from votestar.sources.store import VersionedStore
 
@@ -71,6 +71,7 @@ def test_repeats_are_told_apart_by_their_columns(spark, monkeypatch):
     results.proportional_seat_allocation,
     people.candidate_vote_swing,
     results.effective_number_of_parties,
+    races.extract_correction_impact,
 ])
 def test_versions_are_compared_in_tasks_of_a_bounded_number_of_rows(spark, scratch_dir, monkeypatch, job):
     contest = {"ANO_ELEICAO": "2010", "CODIGO_CARGO": "6", "NUM_TURNO": "1", "SIGLA_UE": "AA", "NUMERO_CANDIDATO": "1010"}

@@ -15,6 +15,7 @@ from votestar.calendar import RUNOFF_OFFICES
 from votestar.columns import BLANK_VOTE, CONTEST, NULL_VOTE, SECTION, VOTE_KEY
 from votestar.functions import parse_vote_count, stamp
 from votestar.operators.attribution import NUM, registered_numbers, with_valid_totals
+from votestar.operators.dealing import deal
 from votestar.operators.dedup import latest_versions
 from votestar.operators.rollups import vote_sum
 from votestar.plans.quality import LATEST_EXTRACT_VERSIONS_SQL
@@ -71,7 +72,7 @@ def correction_impact(votes: DataFrame) -> DataFrame:
     never = -(1 << 62)
     at = F.coalesce(stamp(), F.lit(never))
     count = F.coalesce(parse_vote_count(), F.lit(-1))
-    versions = (votes.select(*VOTE_KEY, at.alias("_at"), count.alias("_count"))
+    versions = (deal(votes.select(*VOTE_KEY, at.alias("_at"), count.alias("_count")), VOTE_KEY)
                 .groupBy(*VOTE_KEY).agg(
                     F.max(F.struct((-F.col("_at")).alias("at"), "_count"))["_count"].alias("_first"),
                     F.max(F.struct("_at", "_count"))["_count"].alias("_last")))
