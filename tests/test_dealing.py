@@ -67,6 +67,13 @@ def test_repeats_are_told_apart_by_their_columns(spark, monkeypatch):
         assert set(map(tuple, exact_repeats(df).collect())) == {("b", None, 2), (None, None, 3)}
 
 
+def test_large_tables_are_written_straight_to_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(dealing, "MOST_ROWS_PER_TASK", 100)
+    counts = {rows: dealing.task_count(spark.range(rows)) for rows in (1_000, 5_000, 20_000, 50_000)}
+    assert counts == {1_000: 101, 5_000: 200, 20_000: 201, 50_000: 501}
+
+
 @pytest.mark.parametrize("job", [
     results.proportional_seat_allocation,
     people.candidate_vote_swing,
