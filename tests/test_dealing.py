@@ -74,6 +74,23 @@ def test_large_tables_are_written_straight_to_their_tasks(spark, monkeypatch):
     assert counts == {1_000: 101, 5_000: 200, 20_000: 201, 50_000: 501}
 
 
+def test_swing_compares_many_versions_in_tasks_written_straight(spark, scratch_dir, monkeypatch):
+    row = {"ANO_ELEICAO": "2010", "CODIGO_CARGO": "6", "NUM_TURNO": "1", "NUMERO_CANDIDATO": "1010"}
+    for name, columns, rows in (("votacao_secao", VOTE_COLUMNS, 2000), ("candidatos", CANDIDATE_COLUMNS, 1)):
+        values = [(F.col("id") if c == "NUM_SECAO" else F.lit(row.get(c, "10"))).cast("string").alias(c) for c in columns]
+        spark.range(rows).select(*values).write.parquet(f"{scratch_dir}/{name}.parquet")
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 5)
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "swing")
+    try:
+        people.candidate_vote_swing(spark, scratch_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup(scratch_dir) for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == 200
+
+
 @pytest.mark.parametrize("job", [
     results.proportional_seat_allocation,
     people.candidate_vote_swing,
